@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrofeed.sinks.storage import filesystem, join_path
+from hydrofeed.sinks.storage import ensure_on_executors, filesystem, join_path
 
 MANIFEST_SCHEMA = "zip_name string, member_name string, rows long, bytes long"
 COMMITTED = "_committed"
@@ -133,6 +133,7 @@ def write_archives(df: DataFrame, target: str, zip_name: Column, member_name: Co
     run can be resumed. The manifest lists the archives written by this call.
     """
     spark = df.sparkSession
+    ensure_on_executors(spark)
     staging = join_path(target, f"_staging-{uuid.uuid4().hex[:12]}")
     rows = df.withColumn("_zip_name", zip_name).withColumn("_member_name", member_name)
     if skip_committed:
@@ -168,6 +169,7 @@ def read_archives(spark: SparkSession, target: str, columns: Sequence[str]) -> D
     Archives are spread over tasks and each is read as a stream; an empty
     field reads as NULL.
     """
+    ensure_on_executors(spark)
     paths = list_archives(target)
     names = list(columns)
     schema = "path string, member_name string, " + ", ".join(f"`{c}` string" for c in names)
@@ -202,6 +204,7 @@ def read_archives(spark: SparkSession, target: str, columns: Sequence[str]) -> D
 
 def archive_line_counts(spark: SparkSession, target: str) -> DataFrame:
     """``path, rows``: data lines (header excluded) of every archive under ``target``."""
+    ensure_on_executors(spark)
     paths = list_archives(target)
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
     listing = listing.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism)))

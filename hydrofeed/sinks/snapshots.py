@@ -34,10 +34,12 @@ def refresh_snapshot(mart: DataFrame, keys: Iterable[str], target: str, table: s
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in mart.schema.fields)
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY (ref_date) LOCATION '{target}'")
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous_mode = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "dynamic")
     try:
         present = {r.ref_date for r in chosen.select("ref_date").distinct().collect()}
-        (chosen.select(*columns, "ref_date").write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(name, overwrite=True))
+        chosen.select(*columns, "ref_date").write.insertInto(name, overwrite=True)
         view = f"hydrofeed_refresh_rows_{uuid.uuid4().hex[:12]}"
         chosen.select(*columns, "ref_date").createOrReplaceTempView(view)
         for k in keys:
@@ -47,6 +49,7 @@ def refresh_snapshot(mart: DataFrame, keys: Iterable[str], target: str, table: s
                           f"SELECT {cols} FROM {view} WHERE ref_date = '{k}'")
         spark.catalog.dropTempView(view)
     finally:
+        spark.conf.set(mode_key, previous_mode)
         if table is None:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
 

@@ -54,3 +54,33 @@ def filesystem(path: str):
 
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_on_executors(spark: SparkSession) -> None:
+    """Make the ``hydrofeed`` package importable by executor Python workers.
+
+    Steps that run Python on executors (the archive writer and readers) need
+    it. The package is zipped once per application into the shared folder and
+    added with ``addPyFile``; installing it on the cluster makes this a no-op
+    in effect.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+    from pathlib import Path
+
+    package = Path(__file__).resolve().parents[1]
+    folder = tempfile.mkdtemp(prefix="hydrofeed-pkg-") if "://" in shared_root(spark) else None
+    archive_dir = folder or scratch_path(spark, "package")
+    os.makedirs(archive_dir, exist_ok=True)
+    archive = os.path.join(archive_dir, "hydrofeed.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*")):
+            if path.is_file() and "__pycache__" not in path.parts:
+                zf.write(path, path.relative_to(package.parent).as_posix())
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
