@@ -2,11 +2,13 @@
 
 from hydrofeed.functions.columns import (
     BUCKET_ORIGIN,
+    bucket_offset,
     NETWORKS,
     SENSOR_PREFIX,
     add_micros,
     clamp_negative,
     exact_mean,
+    grid_floor,
     micros_since,
     instant_to_ntz,
     ntz_literal,
@@ -20,12 +22,13 @@ from hydrofeed.functions.columns import (
     sensor_label,
     snapshot_key,
     time_bucket,
+    units_value,
     width_micros,
 )
 
 __all__ = [
-    "BUCKET_ORIGIN", "NETWORKS", "SENSOR_PREFIX", "add_micros", "clamp_negative", "exact_mean", "micros_since",
+    "BUCKET_ORIGIN", "bucket_offset", "NETWORKS", "SENSOR_PREFIX", "add_micros", "clamp_negative", "exact_mean", "grid_floor", "micros_since",
     "instant_to_ntz", "ntz_literal", "ntz_to_instant", "parse_period", "period_missing",
     "point_id_from_tag", "previous_month", "reading_units", "seconds_between", "sensor_label",
-    "snapshot_key", "time_bucket", "width_micros",
+    "snapshot_key", "time_bucket", "units_value", "width_micros",
 ]

@@ -23,9 +23,9 @@ SENSOR_PREFIX = "SEN_"
 # The two networks that are exported: water and sewage.
 NETWORKS = ("AGUA", "ESGOTO")
 
-# Readings are summed as decimals with this scale, which makes means exact and
-# independent of how the rows are partitioned.
-READING_DECIMAL = "decimal(24,6)"
+# Readings are summed as whole micro-units (six decimals) in 64-bit integers,
+# which makes sums exact and independent of how the rows are partitioned.
+READING_SCALE = 1_000_000
 
 _UNITS = {
     "microsecond": 1,
@@ -78,18 +78,39 @@ def add_micros(ts: Column, micros: Column | int) -> Column:
     return F.timestamp_add("MICROSECOND", micros, ts)
 
 
+def bucket_offset(width: str | int | _dt.timedelta, origin: str = BUCKET_ORIGIN) -> int:
+    """Offset in microseconds of the bucket grid from 1970-01-01, for Spark's ``window``."""
+    origin_micros = int((_dt.datetime.fromisoformat(origin) - _dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    return origin_micros % width_micros(width)
+
+
+def grid_floor(ts: Column | str, width: str | int | _dt.timedelta,
+               origin: str = BUCKET_ORIGIN) -> Column:
+    """The latest instant of the grid ``origin + k * width`` at or before ``ts``.
+
+    Same value as :func:`time_bucket`, in plain arithmetic, for expressions that
+    need several grid points at once (Spark allows one ``window`` per operator).
+    """
+    if isinstance(ts, str):
+        ts = F.col(ts)
+    w = width_micros(width)
+    offset = micros_since(ts, origin)
+    return add_micros(ntz_literal(origin), offset - F.pmod(offset, F.lit(w)))
+
+
 def time_bucket(ts: Column | str, width: str | int | _dt.timedelta = "2 minutes",
                 origin: str = BUCKET_ORIGIN) -> Column:
     """Start of the fixed-width bucket ``[start, start + width)`` holding ``ts``.
 
     ``start = origin + floor((ts - origin) / width) * width``; times before the
-    origin floor downwards.
+    origin floor downwards. Built on Spark's tumbling ``window`` with its start
+    shifted onto the origin's grid, which compiles to plain long arithmetic;
+    use it once per projection or grouping (see :func:`grid_floor`).
     """
     if isinstance(ts, str):
         ts = F.col(ts)
-    w = width_micros(width)
-    offset = micros_since(ts, origin)
-    return add_micros(ntz_literal(origin), offset - F.pmod(offset, F.lit(w)))
+    w = f"{width_micros(width)} microseconds"
+    return F.window(ts, w, w, f"{bucket_offset(width, origin)} microseconds").start
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -106,13 +127,21 @@ def clamp_negative(value: Column | str) -> Column:
 
 
 def reading_units(value: Column) -> Column:
-    """A reading as an exact decimal, for sums that do not depend on row order."""
-    return value.cast(READING_DECIMAL)
+    """A reading in whole micro-units, for sums that do not depend on row order.
+
+    A sum overflows (and fails, in ANSI mode) only beyond 9.2e12 units.
+    """
+    return F.round(value * F.lit(float(READING_SCALE))).cast("long")
+
+
+def units_value(total: Column) -> Column:
+    """A micro-unit sum back as a reading value."""
+    return total.cast("double") / F.lit(float(READING_SCALE))
 
 
 def exact_mean(total: Column, n: Column) -> Column:
-    """Mean from an exact decimal total and a count; NULL when nothing was counted."""
-    return F.try_divide(total.cast("double"), n.cast("double"))
+    """Mean from a micro-unit total and a count; NULL when nothing was counted."""
+    return F.try_divide(units_value(total), n.cast("double"))
 
 
 def point_id_from_tag(tag: Column | str) -> Column:

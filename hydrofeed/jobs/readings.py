@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrofeed.functions import time_bucket as bucket_expr
+from hydrofeed.functions import units_value
 from hydrofeed.jobs import params as P
 from hydrofeed.jobs.tables import Tables
 from hydrofeed.operators import filters, joins, ordering, rollup
@@ -92,7 +93,7 @@ def bucket_stats(spark: SparkSession, tables_dir: str, start=P.EXPORT_START, end
     stats = rollup.bucket_stats(counted, width, keys=("pointconfig_id", "equipment_name",
                                                       "equipmentinstallation_id"))
     return stats.select(F.col("pointconfig_id").alias("point_id"), "equipment_name",
-                        "equipmentinstallation_id", "bucket", "n", F.col("total").cast("double").alias("total"))
+                        "equipmentinstallation_id", "bucket", "n", units_value(F.col("total")).alias("total"))
 
 
 def merge_stats(spark: SparkSession, tables_dir: str, width="2 minutes") -> DataFrame:

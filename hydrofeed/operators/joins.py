@@ -1,10 +1,9 @@
 """Joins of readings to the asset hierarchy: reading -> point -> equipment.
 
 Dimensions are joined to each other first and the fact table meets the
-result once. Spark picks the join: the dimension side is broadcast when the
-planner's size estimate (or the runtime size under adaptive execution) is
-below ``spark.sql.autoBroadcastJoinThreshold``; beyond that it falls back to a
-sort-merge join, with skewed keys split by adaptive skew handling.
+result once. The joined dimension is broadcast only after its row count is
+checked (:mod:`hydrofeed.operators.sizing`); beyond the limit Spark's
+sort-merge join is used, with skewed keys split by adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydrofeed.operators.sizing import broadcast_if_small
+
 
 def point_attributes(points: DataFrame) -> DataFrame:
     return points.select(F.col("id").alias("pointconfig_id"), F.col("name").alias("point_name"),
@@ -24,13 +25,13 @@ def equipped_points(points: DataFrame, equipment: DataFrame) -> DataFrame:
     A point with NULL or unknown equipment is absent.
     """
     eq = equipment.select(F.col("id").alias("equipmentinstallation_id"), F.col("name").alias("equipment_name"))
-    return point_attributes(points).join(eq, "equipmentinstallation_id", "inner").select(
-        "pointconfig_id", "point_name", "equipmentinstallation_id", "equipment_name")
+    return broadcast_if_small(point_attributes(points).join(eq, "equipmentinstallation_id", "inner").select(
+        "pointconfig_id", "point_name", "equipmentinstallation_id", "equipment_name"))
 
 
 def join_points(measure: DataFrame, points: DataFrame) -> DataFrame:
     """Attach ``point_name`` and ``equipmentinstallation_id``; readings of unknown points drop."""
-    return measure.join(point_attributes(points), "pointconfig_id", "inner").select(
+    return measure.join(broadcast_if_small(point_attributes(points)), "pointconfig_id", "inner").select(
         *measure.columns, "point_name", "equipmentinstallation_id")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import add_micros, seconds_between, time_bucket, width_micros
+from hydrofeed.functions import add_micros, grid_floor, seconds_between, time_bucket, width_micros
 
 
 def duplicate_readings(measure: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def silence_gaps(measure: DataFrame, threshold="1 hour", slice_width="1 day") ->
 
 def first_run_after(ts, every="30 minutes"):
     """The first polling instant at or after ``ts``; runs are aligned to midnight."""
-    floor = time_bucket(ts, every)
+    floor = grid_floor(ts, every)
     return F.when(floor == ts, floor).otherwise(add_micros(floor, width_micros(every)))
 
 

@@ -1,7 +1,7 @@
 """Time-bucket rollups of readings: mergeable partials, their merge, coverage.
 
 A bucket's statistics are a count ``n`` of non-NULL readings and an exact
-decimal ``total`` of the readings with negatives counted as 0. Partials from
+micro-unit ``total`` of the readings with negatives counted as 0. Partials from
 separate runs (per arrival day, per chunk, per file) merge by adding both, and
 the mean is ``total / n``: weighted by count, never a mean of means. Spark
 aggregates them in two phases (map-side partial, then final), so a hot point

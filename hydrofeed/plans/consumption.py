@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrofeed.functions import (parse_period, period_missing, previous_month, reading_units,
-                                 snapshot_key)
+                                 snapshot_key, units_value)
 from hydrofeed.operators.filters import TimeLike, as_datetime
 
 DELIVERY_COLUMNS = ("datetime", "tag", "value", "profit", "connections")
@@ -77,14 +77,14 @@ def missing_periods(mart: DataFrame, requests: DataFrame) -> DataFrame:
 def snapshot_totals(mart: DataFrame) -> DataFrame:
     """Size and totals per snapshot, to reconcile before delivery.
 
-    Sums are exact decimals turned to double at the end, so they do not depend
+    Sums are exact micro-unit integers turned to double at the end, so they do not depend
     on how the mart is partitioned.
     """
     return mart.groupBy("ref_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("tag").alias("tags"),
-        F.sum(reading_units(F.col("value"))).cast("double").alias("value_sum"),
-        F.sum(reading_units(F.col("profit"))).cast("double").alias("profit_sum"),
+        units_value(F.sum(reading_units(F.col("value")))).alias("value_sum"),
+        units_value(F.sum(reading_units(F.col("profit")))).alias("profit_sum"),
         F.count_if(F.col("connections").isNull()).alias("connections_null"),
         F.min("datetime").alias("first_day"),
         F.max("datetime").alias("last_day"))

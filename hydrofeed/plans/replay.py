@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import add_micros, ntz_literal, time_bucket, width_micros
+from hydrofeed.functions import add_micros, grid_floor, ntz_literal, width_micros
 from hydrofeed.operators.filters import TimeLike, as_datetime
 from hydrofeed.operators.quality import first_run_after
 from hydrofeed.plans.telemetry import export_targets, feed_rows
@@ -29,7 +29,7 @@ def expand_runs(measure: DataFrame, from_ts: TimeLike, to_ts: TimeLike, every="3
     lo = F.greatest(F.col("received_at"), F.col("measure_datetime"), ntz_literal(as_datetime(from_ts)))
     hi = F.least(add_micros(F.col("measure_datetime"), width_micros(lookback)), ntz_literal(as_datetime(to_ts)))
     first = first_run_after(lo, every)
-    last = time_bucket(hi, every)
+    last = grid_floor(hi, every)
     count = F.floor(F.timestamp_diff("MICROSECOND", first, last) / F.lit(step)) + 1
     runs = F.when(count > 0, F.sequence(F.lit(0), (count - 1).cast("int")))
     expanded = measure.withColumn("_k", F.explode(runs))

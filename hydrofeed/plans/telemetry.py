@@ -30,6 +30,7 @@ from hydrofeed.operators.filters import (TimeLike, filter_received_by, filter_ti
 from hydrofeed.operators.joins import equipped_points
 from hydrofeed.operators.registry import registered_points
 from hydrofeed.operators.rollup import bucket_stats
+from hydrofeed.operators.sizing import broadcast_if_small
 
 FEED_COLUMNS = ("type", "name", "timestamp", "Value")
 
@@ -38,7 +39,8 @@ def export_targets(points: DataFrame, equipment: DataFrame, registry: DataFrame,
                    networks: Sequence[str] = NETWORKS) -> DataFrame:
     """``(type, pointconfig_id)`` of every registered point configured on existing equipment."""
     targets = registered_points(registry, networks).select("type", F.col("point_id").alias("pointconfig_id"))
-    return targets.join(equipped_points(points, equipment).select("pointconfig_id"), "pointconfig_id", "inner")
+    equipped = equipped_points(points, equipment).select("pointconfig_id")
+    return broadcast_if_small(targets.join(equipped, "pointconfig_id", "inner"))
 
 
 def feed_rows(readings: DataFrame, targets: DataFrame, width="2 minutes",
@@ -48,7 +50,7 @@ def feed_rows(readings: DataFrame, targets: DataFrame, width="2 minutes",
     ``extra_keys`` (for example ``chunk`` or ``run_ts``) are carried through the
     aggregation, so several deliveries come out of one pass.
     """
-    point_ids = targets.select("pointconfig_id").distinct()
+    point_ids = broadcast_if_small(targets.select("pointconfig_id").distinct())
     wanted = readings.join(point_ids, "pointconfig_id", "left_semi")
     stats = bucket_stats(wanted, width, keys=("pointconfig_id", *extra_keys), bucket="timestamp")
     rows = stats.join(targets, "pointconfig_id", "inner")

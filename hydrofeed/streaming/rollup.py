@@ -13,17 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import (clamp_negative, exact_mean, instant_to_ntz, ntz_to_instant,
-                                 reading_units, width_micros)
+from hydrofeed.functions import (bucket_offset, clamp_negative, exact_mean, instant_to_ntz,
+                                 ntz_to_instant, reading_units, width_micros)
 from hydrofeed.operators.joins import equipped_points
 
-# Microseconds from 1970-01-01 to the bucket origin, Monday 2000-01-03.
-_ORIGIN_MICROS = 946_857_600 * 1_000_000
-
-
 def window_offset(width) -> str:
     """``startTime`` that aligns Spark's windows with buckets counted from the origin."""
-    return f"{_ORIGIN_MICROS % width_micros(width)} microseconds"
+    return f"{bucket_offset(width)} microseconds"
 
 
 def with_event_time(readings: DataFrame) -> DataFrame:
