@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import exact_mean, instant_to_ntz, ntz_to_instant, sensor_label
+from hydrofeed.functions import (exact_mean, instant_to_ntz, micros_since, ntz_to_instant, sensor_label,
+                                 time_bucket, width_micros)
 from hydrofeed.operators.registry import registered_points
 from hydrofeed.sinks import archives, naming
 from hydrofeed.sinks.ingest import with_day
@@ -92,30 +93,39 @@ def stream_measure_ingest(readings: DataFrame, target: str, checkpoint: str, tri
             .trigger(**(trigger or {"processingTime": "30 minutes"})).start(target))
 
 
-def late_drop_writer(target: str, lateness_micros: int) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function recording the readings a watermark of ``lateness`` drops.
+def late_drop_writer(target: str, lateness_micros: int, width="2 minutes") -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function recording the readings the streaming rollup drops as late.
 
-    The watermark in force for a batch is the latest event time of all
-    earlier batches minus the lateness bound; a reading at or before it is
-    late. The running maximum is kept per batch id next to the report, so a
-    restarted or re-run batch sees the same watermark.
+    It follows Spark's rule for a windowed aggregation with a watermark: in
+    batch ``k`` a reading is dropped when its bucket ends at or before the
+    watermark of batch ``k - 1``, that is the latest event time of batches up
+    to ``k - 2`` minus the lateness bound. Both queries must read the same
+    source with the same batch limits. The latest event time after every batch
+    is recorded next to the report, so a restarted or re-run batch uses the
+    same watermark.
     """
     fs, base = filesystem(target)
     marks = join_path(base, "_watermark")
+    w = width_micros(width)
 
     def mark_path(batch_id: int) -> str:
         return join_path(marks, f"{batch_id:012d}.json")
 
+    def read_mark(batch_id: int):
+        if batch_id < 0:
+            return None
+        with fs.open_input_stream(mark_path(batch_id)) as f:
+            return json.loads(f.read().decode("utf-8"))["max_event_micros"]
+
     def record(batch: DataFrame, batch_id: int) -> None:
         fs.create_dir(marks, recursive=True)
-        previous = None
-        if batch_id > 0:
-            with fs.open_input_stream(mark_path(batch_id - 1)) as f:
-                previous = json.loads(f.read().decode("utf-8"))["max_event_micros"]
+        previous = read_mark(batch_id - 1)
+        in_force = read_mark(batch_id - 2)
         timed = batch.withColumn("_event", F.unix_micros(ntz_to_instant(F.col("measure_datetime"))))
         top = timed.agg(F.max("_event").alias("m")).first().m
-        if previous is not None:
-            late = timed.where(F.col("_event") <= F.lit(previous - lateness_micros)).drop("_event")
+        if in_force is not None:
+            bucket_end = micros_since(time_bucket("measure_datetime", width), "1970-01-01 00:00:00") + F.lit(w)
+            late = timed.where(bucket_end <= F.lit(in_force - lateness_micros)).drop("_event")
         else:
             late = timed.where(F.lit(False)).drop("_event")
         late.write.mode("overwrite").parquet(join_path(target, f"batch_id={batch_id}"))
