@@ -1,13 +1,22 @@
 """ZIP deliveries: one deflated archive per delivery holding one delimited file.
 
-Spark has no ZIP codec, so executors write the containers. Rows are
-shuffled by delivery and sorted inside each task, then streamed into the
-archive batch by batch (Arrow batches rendered to text with pandas), so a
-task holds one batch at a time, never a whole delivery. Each archive is
-written under a temporary name and renamed into place when complete, and a
-small commit record is written after it; a retried or speculative task can
-only ever replace an archive with an identical one, and a partial archive is
-never visible under its final name.
+Spark has no ZIP codec, so executors build the archives, in two steps:
+
+1. Rows are range-sorted by delivery and delivery order, so every task holds a
+   contiguous slice of one or more deliveries. Each task renders its slice as
+   text and deflates it into an independent, byte-aligned fragment (its own
+   compressor, flushed without a final block), recording CRC and lengths. A
+   large delivery is therefore compressed by as many tasks as it spans.
+2. One small task per delivery lays the fragments end to end behind a header,
+   closes the stream with an empty final block and writes the ZIP directory;
+   the member CRC is combined from the fragment CRCs. It only copies
+   compressed bytes.
+
+Archives are written under a temporary name and renamed into place when
+complete, then a commit record (with the fragment offsets) is written; a
+retried task can only ever replace an archive with an identical one, and a
+partial archive is never visible under its final name. The offsets let a
+reader inflate the fragments of one archive in parallel.
 """
 
 from __future__ import annotations
@@ -16,7 +25,8 @@ import csv
 import io
 import json
 import uuid
-import zipfile
+import zlib
+from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -24,9 +34,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrofeed.sinks.storage import ensure_on_executors, filesystem, join_path
+from hydrofeed.sinks.zipformat import (FINAL_BLOCK, FragmentWriter, central_directory, crc32_combine,
+                                       deflate_fragment, local_header)
 
 MANIFEST_SCHEMA = "zip_name string, member_name string, rows long, bytes long"
+FRAGMENT_SCHEMA = ("zip_name string, member_name string, part int, path string, crc long, raw long, "
+                   "size long, rows long")
 COMMITTED = "_committed"
+_COPY_CHUNK = 8 << 20
 
 
 def _render(frame, columns: Sequence[str]) -> bytes:
@@ -42,70 +57,101 @@ def _header(names: Sequence[str]) -> bytes:
     return buf.getvalue().encode("utf-8")
 
 
-class _Archive:
-    def __init__(self, fs, base: str, staging: str, zip_name: str, member: str, header: bytes):
-        self.fs, self.base, self.zip_name, self.member = fs, base, zip_name, member
-        self.tmp = join_path(staging, f"{zip_name}.{uuid.uuid4().hex}.part")
-        self.stream = fs.open_output_stream(self.tmp)
-        self.zf = zipfile.ZipFile(self.stream, "w", compression=zipfile.ZIP_DEFLATED)
-        self.out = self.zf.open(member, "w", force_zip64=True)
-        self.out.write(header)
-        self.rows = 0
-
-    def write(self, data: bytes, rows: int) -> None:
-        self.out.write(data)
-        self.rows += rows
-
-    def commit(self) -> tuple:
-        self.out.close()
-        self.zf.close()
-        self.stream.close()
-        final = join_path(self.base, self.zip_name)
-        size = self.fs.get_file_info(self.tmp).size
-        self.fs.move(self.tmp, final)
-        record = json.dumps({"zip_name": self.zip_name, "member_name": self.member, "rows": self.rows,
-                             "bytes": size}).encode("utf-8")
-        marker = join_path(self.base, COMMITTED, f"{self.zip_name}.json")
-        with self.fs.open_output_stream(marker + ".part") as f:
-            f.write(record)
-        self.fs.move(marker + ".part", marker)
-        return self.zip_name, self.member, self.rows, size
-
-
-def _zip_writer(target: str, staging: str, columns: Sequence[str], header: Sequence[str]):
-    head = _header(header)
+def _fragment_writer(staging: str, columns: Sequence[str]):
+    """``mapInArrow`` function: deflate each delivery slice of a sorted partition into a fragment."""
 
     def write(batches):
-        fs, base = filesystem(target)
-        _, stage = filesystem(staging)
-        fs.create_dir(stage, recursive=True)
-        fs.create_dir(join_path(base, COMMITTED), recursive=True)
-        done: list[tuple] = []
-        current: _Archive | None = None
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        part, attempt = ctx.partitionId(), ctx.attemptNumber()
+        fs, stage = filesystem(staging)
+        done, current = [], None
+
+        def close(cur):
+            cur["writer"].close()
+            cur["stream"].close()
+            w = cur["writer"]
+            done.append({"zip_name": cur["zip"], "member_name": cur["member"], "part": part,
+                         "path": cur["path"], "crc": w.crc, "raw": w.raw, "size": w.size, "rows": cur["rows"]})
+
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             frame = batch.to_pandas(integer_object_nulls=True, date_as_object=True)
             names = frame["_zip_name"]
-            starts = [0] + [i for i in range(1, len(frame)) if names.iat[i] != names.iat[i - 1]] + [len(frame)]
-            for lo, hi in zip(starts, starts[1:]):
-                part = frame.iloc[lo:hi]
-                name = part["_zip_name"].iat[0]
-                if current is None or current.zip_name != name:
+            cuts = [0] + [i for i in range(1, len(frame)) if names.iat[i] != names.iat[i - 1]] + [len(frame)]
+            for lo, hi in zip(cuts, cuts[1:]):
+                piece = frame.iloc[lo:hi]
+                name = piece["_zip_name"].iat[0]
+                if current is None or current["zip"] != name:
                     if current is not None:
-                        done.append(current.commit())
-                    current = _Archive(fs, base, stage, name, part["_member_name"].iat[0], head)
-                current.write(_render(part, columns), hi - lo)
+                        close(current)
+                    folder = join_path(stage, name)
+                    fs.create_dir(folder, recursive=True)
+                    path = join_path(folder, f"{part:08d}-{attempt}-{uuid.uuid4().hex}.frag")
+                    stream = fs.open_output_stream(path)
+                    current = {"zip": name, "member": piece["_member_name"].iat[0], "path": path,
+                               "stream": stream, "writer": FragmentWriter(stream), "rows": 0}
+                current["writer"].write(_render(piece, columns))
+                current["rows"] += hi - lo
         if current is not None:
-            done.append(current.commit())
-        yield pa.RecordBatch.from_pylist(
-            [dict(zip(("zip_name", "member_name", "rows", "bytes"), d)) for d in done],
-            schema=pa.schema([("zip_name", pa.string()), ("member_name", pa.string()),
-                              ("rows", pa.int64()), ("bytes", pa.int64())]))
+            close(current)
+        yield pa.RecordBatch.from_pylist(done, schema=_arrow_schema(FRAGMENT_SCHEMA))
 
     return write
 
 
+def _arrow_schema(ddl: str) -> pa.Schema:
+    kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64()}
+    return pa.schema([(n, kinds[t]) for n, t in (f.strip().split(" ") for f in ddl.split(","))])
+
+
+def _assembler(target: str, staging: str):
+    """``mapInArrow`` function: join the fragments of each delivery into its archive and commit it."""
+
+    def assemble(batches):
+        fs, base = filesystem(target)
+        _, stage = filesystem(staging)
+        fs.create_dir(join_path(base, COMMITTED), recursive=True)
+        out = []
+        for batch in batches:
+            for plan in batch.column("plan").to_pylist():
+                p = json.loads(plan)
+                header = bytes.fromhex(p["header"])
+                head_frag = deflate_fragment(header)
+                size = len(head_frag) + sum(f["size"] for f in p["fragments"]) + len(FINAL_BLOCK)
+                lhead = local_header(p["member_name"], p["crc"], size, p["raw"])
+                tmp = join_path(stage, f"{p['zip_name']}.{uuid.uuid4().hex}.part")
+                offsets = [[len(lhead), len(head_frag), len(header)]]
+                with fs.open_output_stream(tmp) as sink:
+                    sink.write(lhead)
+                    sink.write(head_frag)
+                    pos = len(lhead) + len(head_frag)
+                    for frag in p["fragments"]:
+                        with fs.open_input_stream(frag["path"]) as src:
+                            while chunk := src.read(_COPY_CHUNK):
+                                sink.write(chunk)
+                        offsets.append([pos, frag["size"], frag["raw"]])
+                        pos += frag["size"]
+                    sink.write(FINAL_BLOCK)
+                    pos += len(FINAL_BLOCK)
+                    sink.write(central_directory(p["member_name"], p["crc"], size, p["raw"], 0, pos))
+                total = fs.get_file_info(tmp).size
+                fs.move(tmp, join_path(base, p["zip_name"]))
+                record = {"zip_name": p["zip_name"], "member_name": p["member_name"], "rows": p["rows"],
+                          "bytes": total, "fragments": offsets}
+                marker = join_path(base, COMMITTED, f"{p['zip_name']}.json")
+                with fs.open_output_stream(marker + ".part") as f:
+                    f.write(json.dumps(record).encode("utf-8"))
+                fs.move(marker + ".part", marker)
+                out.append({"zip_name": p["zip_name"], "member_name": p["member_name"], "rows": p["rows"],
+                            "bytes": total})
+        yield pa.RecordBatch.from_pylist(out, schema=_arrow_schema(MANIFEST_SCHEMA))
+
+    return assemble
+
+
 def committed_archives(spark: SparkSession, target: str) -> DataFrame:
     """Commit records of the archives in ``target``: the deliveries already made."""
     fs, base = filesystem(target)
@@ -131,6 +177,7 @@ def write_archives(df: DataFrame, target: str, zip_name: Column, member_name: Co
     rows sorted by ``order`` inside each archive. With ``skip_committed``,
     deliveries that already have a commit record are left alone, so a stopped
     run can be resumed. The manifest lists the archives written by this call.
+    Only per-fragment and per-delivery bookkeeping reaches the driver.
     """
     spark = df.sparkSession
     ensure_on_executors(spark)
@@ -140,13 +187,33 @@ def write_archives(df: DataFrame, target: str, zip_name: Column, member_name: Co
         done = committed_archives(spark, target).select(F.col("zip_name").alias("_zip_name"))
         rows = rows.join(done, "_zip_name", "left_anti")
     rows = rows.select("_zip_name", "_member_name", *columns, *[c for c in order if c not in columns])
-    laid_out = rows.repartition("_zip_name").sortWithinPartitions("_zip_name", *order)
-    writer = _zip_writer(target, staging, columns, header or columns)
-    written = laid_out.mapInArrow(writer, MANIFEST_SCHEMA).collect()
+    ordered = rows.orderBy("_zip_name", *order)
+    fragments = ordered.mapInArrow(_fragment_writer(staging, columns), FRAGMENT_SCHEMA).collect()
+    head = _header(header or columns)
+    head_crc = zlib.crc32(head)
+    grouped: dict[str, list] = defaultdict(list)
+    for f in fragments:
+        grouped[f.zip_name].append(f)
+    plans = []
+    for name, frags in sorted(grouped.items()):
+        frags.sort(key=lambda f: f.part)
+        crc, raw = head_crc, len(head)
+        for f in frags:
+            crc = crc32_combine(crc, f.crc, f.raw)
+            raw += f.raw
+        plans.append((json.dumps({
+            "zip_name": name, "member_name": frags[0].member_name, "header": head.hex(), "crc": crc, "raw": raw,
+            "rows": sum(f.rows for f in frags),
+            "fragments": [{"path": f.path, "size": f.size, "raw": f.raw} for f in frags]}),))
+    manifest = []
+    if plans:
+        plan_df = spark.createDataFrame(plans, "plan string")
+        plan_df = plan_df.repartition(min(len(plans), spark.sparkContext.defaultParallelism))
+        manifest = plan_df.mapInArrow(_assembler(target, staging), MANIFEST_SCHEMA).collect()
     fs, stage = filesystem(staging)
     if fs.get_file_info(stage).type.name == "Directory":
         fs.delete_dir(stage)
-    return spark.createDataFrame([tuple(r) for r in written], MANIFEST_SCHEMA)
+    return spark.createDataFrame([tuple(r) for r in manifest], MANIFEST_SCHEMA)
 
 
 def list_archives(target: str) -> list[str]:
@@ -163,64 +230,110 @@ def list_archives(target: str) -> list[str]:
     return sorted(out)
 
 
+class _Inflater(io.RawIOBase):
+    """A readable stream of one raw-deflate byte range of a file, inflated on demand."""
+
+    def __init__(self, handle, offset: int, size: int):
+        self.handle, self.pos, self.left = handle, offset, size
+        self.inflate = zlib.decompressobj(-15)
+        self.pending = b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not self.pending and self.left > 0:
+            chunk = self.handle.read_at(min(_COPY_CHUNK, self.left), self.pos)
+            self.pos += len(chunk)
+            self.left -= len(chunk)
+            self.pending = self.inflate.decompress(chunk)
+        n = min(len(buffer), len(self.pending))
+        buffer[:n] = self.pending[:n]
+        self.pending = self.pending[n:]
+        return n
+
+
+def _archive_pieces(target: str) -> list[tuple[str, str, int, int, bool]]:
+    """Units of parallel reading: ``(path, member, offset, size, skip_header)`` per fragment of
+    a committed archive, or ``(path, '', -1, -1, True)`` for a whole archive without a record."""
+    fs, base = filesystem(target)
+    pieces = []
+    for rel in list_archives(target):
+        marker = join_path(base, COMMITTED, f"{rel}.json")
+        record = None
+        if "/" not in rel and fs.get_file_info(marker).type.name == "File":
+            with fs.open_input_stream(marker) as f:
+                record = json.loads(f.read().decode("utf-8"))
+        if record and record.get("fragments"):
+            for offset, size, _raw in record["fragments"][1:]:
+                pieces.append((rel, record["member_name"], offset, size, False))
+        else:
+            pieces.append((rel, "", -1, -1, True))
+    return pieces
+
+
+def _piece_reader(target: str, names: Sequence[str]):
+    schema = pa.schema([("path", pa.string()), ("member_name", pa.string())] + [(c, pa.string()) for c in names])
+
+    def emit(rows):
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+
+    def lines(rel, member, text, skip_header):
+        reader = csv.reader(text, delimiter=";")
+        if skip_header:
+            next(reader, None)
+        rows = []
+        for line in reader:
+            rows.append([rel, member] + [v if v != "" else None for v in line])
+            if len(rows) >= 10_000:
+                yield emit(rows)
+                rows = []
+        if rows:
+            yield emit(rows)
+
+    def read(batches):
+        import zipfile
+
+        fs, base = filesystem(target)
+        for batch in batches:
+            for rel, member, offset, size, skip in zip(*[batch.column(i).to_pylist() for i in range(5)]):
+                with fs.open_input_file(join_path(base, rel)) as handle:
+                    if offset >= 0:
+                        stream = io.BufferedReader(_Inflater(handle, offset, size), _COPY_CHUNK)
+                        yield from lines(rel, member, io.TextIOWrapper(stream, encoding="utf-8", newline=""), skip)
+                        continue
+                    with zipfile.ZipFile(handle) as zf:
+                        for name in zf.namelist():
+                            with zf.open(name) as f:
+                                text = io.TextIOWrapper(f, encoding="utf-8", newline="")
+                                yield from lines(rel, name, text, True)
+
+    return read
+
+
 def read_archives(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
     """Data lines of every archive in ``target``: ``path, member_name`` and ``columns`` as text.
 
-    Archives are spread over tasks and each is read as a stream; an empty
+    Committed archives are read fragment by fragment in parallel (the commit
+    record holds the offsets); other archives are streamed whole. An empty
     field reads as NULL.
     """
     ensure_on_executors(spark)
-    paths = list_archives(target)
     names = list(columns)
     schema = "path string, member_name string, " + ", ".join(f"`{c}` string" for c in names)
-    listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    listing = listing.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism)))
-
-    def read(batches):
-        fs, base = filesystem(target)
-        arrow_schema = pa.schema([("path", pa.string()), ("member_name", pa.string())]
-                                 + [(c, pa.string()) for c in names])
-        for batch in batches:
-            for rel in batch.column("path").to_pylist():
-                with fs.open_input_file(join_path(base, rel)) as raw, zipfile.ZipFile(raw) as zf:
-                    for member in zf.namelist():
-                        with zf.open(member) as f:
-                            text = io.TextIOWrapper(f, encoding="utf-8", newline="")
-                            reader = csv.reader(text, delimiter=";")
-                            next(reader, None)
-                            rows = []
-                            for line in reader:
-                                rows.append([rel, member] + [v if v != "" else None for v in line])
-                                if len(rows) >= 10_000:
-                                    yield pa.RecordBatch.from_pylist(
-                                        [dict(zip(arrow_schema.names, r)) for r in rows], schema=arrow_schema)
-                                    rows = []
-                            if rows:
-                                yield pa.RecordBatch.from_pylist(
-                                    [dict(zip(arrow_schema.names, r)) for r in rows], schema=arrow_schema)
-
-    return listing.mapInArrow(read, schema)
+    pieces = _archive_pieces(target)
+    listing = spark.createDataFrame(pieces, "path string, member string, offset long, size long, skip boolean")
+    listing = listing.repartition(max(1, min(len(pieces), spark.sparkContext.defaultParallelism)))
+    return listing.mapInArrow(_piece_reader(target, names), schema)
 
 
 def archive_line_counts(spark: SparkSession, target: str) -> DataFrame:
     """``path, rows``: data lines (header excluded) of every archive under ``target``."""
     ensure_on_executors(spark)
-    paths = list_archives(target)
-    listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    listing = listing.repartition(max(1, min(len(paths), spark.sparkContext.defaultParallelism)))
-
-    def count(batches):
-        fs, base = filesystem(target)
-        out = []
-        for batch in batches:
-            for rel in batch.column("path").to_pylist():
-                with fs.open_input_file(join_path(base, rel)) as raw, zipfile.ZipFile(raw) as zf:
-                    lines = 0
-                    for member in zf.namelist():
-                        with zf.open(member) as f:
-                            text = io.TextIOWrapper(f, encoding="utf-8", newline="")
-                            lines += max(0, sum(1 for _ in csv.reader(text, delimiter=";")) - 1)
-                out.append({"path": rel, "rows": lines})
-        yield pa.RecordBatch.from_pylist(out, schema=pa.schema([("path", pa.string()), ("rows", pa.int64())]))
-
-    return listing.mapInArrow(count, "path string, rows long")
+    pieces = _archive_pieces(target)
+    listing = spark.createDataFrame(pieces, "path string, member string, offset long, size long, skip boolean")
+    listing = listing.repartition(max(1, min(len(pieces), spark.sparkContext.defaultParallelism)))
+    lines = listing.mapInArrow(_piece_reader(target, ["_line"]), "path string, member_name string, _line string")
+    counted = lines.groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
+    listed = spark.createDataFrame([(p,) for p in list_archives(target)], "path string")
+    return listed.join(counted, "path", "left").select("path", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))

@@ -92,3 +92,38 @@ def test_registry_fallback_never_merges(spark):
     fallback = spark.createDataFrame([("ESGOTO", "SUB_2", "SEN_2")], ddl)
     assert registry_fallback(primary, fallback).collect() == primary.collect()
     assert registry_fallback(primary.limit(0), fallback).collect() == fallback.collect()
+
+
+def test_archive_joined_from_many_fragments(spark, tmp_path: Path):
+    import shutil
+    import subprocess
+    import zipfile
+
+    n = 60_000
+    df = spark.range(n).select(
+        F.lit("AGUA").alias("type"), F.concat(F.lit("SEN_"), (F.col("id") % 7).cast("string")).alias("name"),
+        F.timestamp_add("SECOND", F.col("id"), F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz")).alias("timestamp"),
+        F.when(F.col("id") % 11 == 0, F.lit(None)).otherwise(F.col("id") * 0.25).alias("Value"))
+    target = str(tmp_path / "big")
+    from hydrofeed.plans.deliveries import deliver_run
+
+    # Keep the sorted partitions apart, as advisory-size partitions are at scale.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        [entry] = deliver_run(df.repartition(8), target, dt.datetime(2024, 1, 2), "SRC").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert entry.rows == n
+    path = Path(target) / entry.zip_name
+    with zipfile.ZipFile(path) as zf:
+        assert zf.testzip() is None
+        lines = zf.read("SRC_20240102000000.csv").decode().split("\r\n")
+    assert lines[0] == "name;timestamp;Value" and lines[-1] == "" and len(lines) == n + 2
+    assert lines[1] == "SEN_0;2024-01-01 00:00:00;" and lines[2] == "SEN_1;2024-01-01 00:00:01;0.25"
+    record = (Path(target) / "_committed" / f"{entry.zip_name}.json").read_text()
+    assert record.count("],") >= 2
+    if shutil.which("unzip"):
+        assert subprocess.run(["unzip", "-tq", str(path)], capture_output=True).returncode == 0
+    back = archives.read_archives(spark, target, naming.TELEMETRY_HEADER)
+    assert back.count() == n
+    assert back.where(F.col("Value").isNull()).count() == len(range(0, n, 11))
