@@ -26,86 +26,19 @@ import io
 import json
 import uuid
 import zlib
-from collections import defaultdict
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrofeed.sinks.fragments import (COPY_CHUNK, arrow_schema, header_line, sorted_fragments,
+                                       write_fragments)
 from hydrofeed.sinks.storage import ensure_on_executors, filesystem, join_path
-from hydrofeed.sinks.zipformat import (FINAL_BLOCK, FragmentWriter, central_directory, crc32_combine,
-                                       deflate_fragment, local_header)
+from hydrofeed.sinks.zipformat import FINAL_BLOCK, central_directory, crc32_combine, deflate_fragment, local_header
 
 MANIFEST_SCHEMA = "zip_name string, member_name string, rows long, bytes long"
-FRAGMENT_SCHEMA = ("zip_name string, member_name string, part int, path string, crc long, raw long, "
-                   "size long, rows long")
 COMMITTED = "_committed"
-_COPY_CHUNK = 8 << 20
-
-
-def _render(frame, columns: Sequence[str]) -> bytes:
-    buf = io.StringIO()
-    frame.to_csv(buf, columns=list(columns), sep=";", header=False, index=False, lineterminator="\r\n",
-                 na_rep="", date_format="%Y-%m-%d %H:%M:%S", quoting=csv.QUOTE_MINIMAL, doublequote=True)
-    return buf.getvalue().encode("utf-8")
-
-
-def _header(names: Sequence[str]) -> bytes:
-    buf = io.StringIO()
-    csv.writer(buf, delimiter=";", lineterminator="\r\n").writerow(list(names))
-    return buf.getvalue().encode("utf-8")
-
-
-def _fragment_writer(staging: str, columns: Sequence[str]):
-    """``mapInArrow`` function: deflate each delivery slice of a sorted partition into a fragment."""
-
-    def write(batches):
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        part, attempt = ctx.partitionId(), ctx.attemptNumber()
-        fs, stage = filesystem(staging)
-        done, current = [], None
-
-        def close(cur):
-            cur["writer"].close()
-            cur["stream"].close()
-            w = cur["writer"]
-            done.append({"zip_name": cur["zip"], "member_name": cur["member"], "part": part,
-                         "path": cur["path"], "crc": w.crc, "raw": w.raw, "size": w.size, "rows": cur["rows"]})
-
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            frame = batch.to_pandas(integer_object_nulls=True, date_as_object=True)
-            names = frame["_zip_name"]
-            cuts = [0] + [i for i in range(1, len(frame)) if names.iat[i] != names.iat[i - 1]] + [len(frame)]
-            for lo, hi in zip(cuts, cuts[1:]):
-                piece = frame.iloc[lo:hi]
-                name = piece["_zip_name"].iat[0]
-                if current is None or current["zip"] != name:
-                    if current is not None:
-                        close(current)
-                    folder = join_path(stage, name)
-                    fs.create_dir(folder, recursive=True)
-                    path = join_path(folder, f"{part:08d}-{attempt}-{uuid.uuid4().hex}.frag")
-                    stream = fs.open_output_stream(path)
-                    current = {"zip": name, "member": piece["_member_name"].iat[0], "path": path,
-                               "stream": stream, "writer": FragmentWriter(stream), "rows": 0}
-                current["writer"].write(_render(piece, columns))
-                current["rows"] += hi - lo
-        if current is not None:
-            close(current)
-        yield pa.RecordBatch.from_pylist(done, schema=_arrow_schema(FRAGMENT_SCHEMA))
-
-    return write
-
-
-def _arrow_schema(ddl: str) -> pa.Schema:
-    kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64()}
-    return pa.schema([(n, kinds[t]) for n, t in (f.strip().split(" ") for f in ddl.split(","))])
-
 
 def _assembler(target: str, staging: str):
     """``mapInArrow`` function: join the fragments of each delivery into its archive and commit it."""
@@ -130,7 +63,7 @@ def _assembler(target: str, staging: str):
                     pos = len(lhead) + len(head_frag)
                     for frag in p["fragments"]:
                         with fs.open_input_stream(frag["path"]) as src:
-                            while chunk := src.read(_COPY_CHUNK):
+                            while chunk := src.read(COPY_CHUNK):
                                 sink.write(chunk)
                         offsets.append([pos, frag["size"], frag["raw"]])
                         pos += frag["size"]
@@ -147,7 +80,7 @@ def _assembler(target: str, staging: str):
                 fs.move(marker + ".part", marker)
                 out.append({"zip_name": p["zip_name"], "member_name": p["member_name"], "rows": p["rows"],
                             "bytes": total})
-        yield pa.RecordBatch.from_pylist(out, schema=_arrow_schema(MANIFEST_SCHEMA))
+        yield pa.RecordBatch.from_pylist(out, schema=arrow_schema(MANIFEST_SCHEMA))
 
     return assemble
 
@@ -186,23 +119,19 @@ def write_archives(df: DataFrame, target: str, zip_name: Column, member_name: Co
     if skip_committed:
         done = committed_archives(spark, target).select(F.col("zip_name").alias("_zip_name"))
         rows = rows.join(done, "_zip_name", "left_anti")
-    rows = rows.select("_zip_name", "_member_name", *columns, *[c for c in order if c not in columns])
-    ordered = rows.orderBy("_zip_name", *order)
-    fragments = ordered.mapInArrow(_fragment_writer(staging, columns), FRAGMENT_SCHEMA).collect()
-    head = _header(header or columns)
+    rows = rows.select(F.col("_zip_name").alias("_key"), F.col("_member_name").alias("_member"), *columns,
+                       *[c for c in order if c not in columns])
+    grouped = sorted_fragments(write_fragments(rows, staging, columns, order, compress=True))
+    head = header_line(header or columns)
     head_crc = zlib.crc32(head)
-    grouped: dict[str, list] = defaultdict(list)
-    for f in fragments:
-        grouped[f.zip_name].append(f)
     plans = []
-    for name, frags in sorted(grouped.items()):
-        frags.sort(key=lambda f: f.part)
+    for name, frags in grouped.items():
         crc, raw = head_crc, len(head)
         for f in frags:
             crc = crc32_combine(crc, f.crc, f.raw)
             raw += f.raw
         plans.append((json.dumps({
-            "zip_name": name, "member_name": frags[0].member_name, "header": head.hex(), "crc": crc, "raw": raw,
+            "zip_name": name, "member_name": frags[0].member, "header": head.hex(), "crc": crc, "raw": raw,
             "rows": sum(f.rows for f in frags),
             "fragments": [{"path": f.path, "size": f.size, "raw": f.raw} for f in frags]}),))
     manifest = []
@@ -243,7 +172,7 @@ class _Inflater(io.RawIOBase):
 
     def readinto(self, buffer) -> int:
         while not self.pending and self.left > 0:
-            chunk = self.handle.read_at(min(_COPY_CHUNK, self.left), self.pos)
+            chunk = self.handle.read_at(min(COPY_CHUNK, self.left), self.pos)
             self.pos += len(chunk)
             self.left -= len(chunk)
             self.pending = self.inflate.decompress(chunk)
@@ -299,7 +228,7 @@ def _piece_reader(target: str, names: Sequence[str]):
             for rel, member, offset, size, skip in zip(*[batch.column(i).to_pylist() for i in range(5)]):
                 with fs.open_input_file(join_path(base, rel)) as handle:
                     if offset >= 0:
-                        stream = io.BufferedReader(_Inflater(handle, offset, size), _COPY_CHUNK)
+                        stream = io.BufferedReader(_Inflater(handle, offset, size), COPY_CHUNK)
                         yield from lines(rel, member, io.TextIOWrapper(stream, encoding="utf-8", newline=""), skip)
                         continue
                     with zipfile.ZipFile(handle) as zf:

@@ -21,7 +21,7 @@ def test_delimited_dialect(spark, tmp_path: Path):
     rows = [("AGUA", 'SEN_"1";x', dt.datetime(2024, 1, 1, 0, 2), None), ("AGUA", "SEN_1", dt.datetime(2024, 1, 1), 1.5)]
     target = str(tmp_path / "csv")
     delimited.write_delimited(spark.createDataFrame(rows, FEED), target)
-    [part] = [p for p in (tmp_path / "csv" / "type=AGUA").iterdir() if p.suffix == ".csv"]
+    part = tmp_path / "csv" / "type=AGUA" / "delivery.csv"
     assert part.read_bytes() == (b'name;timestamp;Value\r\nSEN_1;2024-01-01 00:00:00;1.5\r\n'
                                  b'"SEN_""1"";x";2024-01-01 00:02:00;\r\n')
     back = sorted(tuple(r) for r in delimited.feed_files(spark, target).collect())
