@@ -19,14 +19,17 @@ def point_attributes(points: DataFrame) -> DataFrame:
                          "equipmentinstallation_id")
 
 
-def equipped_points(points: DataFrame, equipment: DataFrame) -> DataFrame:
+def equipped_points(points: DataFrame, equipment: DataFrame, checked: bool = True) -> DataFrame:
     """Points whose equipment exists: point id, point and equipment names and ids.
 
-    A point with NULL or unknown equipment is absent.
+    A point with NULL or unknown equipment is absent. With ``checked`` the
+    result is broadcast when its size allows; callers that join it further
+    with other dimensions pass ``False`` and check the final result instead.
     """
     eq = equipment.select(F.col("id").alias("equipmentinstallation_id"), F.col("name").alias("equipment_name"))
-    return broadcast_if_small(point_attributes(points).join(eq, "equipmentinstallation_id", "inner").select(
-        "pointconfig_id", "point_name", "equipmentinstallation_id", "equipment_name"))
+    joined = point_attributes(points).join(eq, "equipmentinstallation_id", "inner").select(
+        "pointconfig_id", "point_name", "equipmentinstallation_id", "equipment_name")
+    return broadcast_if_small(joined) if checked else joined
 
 
 def join_points(measure: DataFrame, points: DataFrame) -> DataFrame:

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (reads at most ``limit + 1`` of them)."""
+    return not df.isStreaming and df.limit(limit + 1).count() <= limit
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
-    if df.isStreaming:
-        return df
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    return F.broadcast(df) if fits_broadcast(df, limit) else df

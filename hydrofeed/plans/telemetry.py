@@ -30,7 +30,7 @@ from hydrofeed.operators.filters import (TimeLike, filter_received_by, filter_ti
 from hydrofeed.operators.joins import equipped_points
 from hydrofeed.operators.registry import registered_points
 from hydrofeed.operators.rollup import bucket_stats
-from hydrofeed.operators.sizing import broadcast_if_small
+from hydrofeed.operators.sizing import fits_broadcast
 
 FEED_COLUMNS = ("type", "name", "timestamp", "Value")
 
@@ -39,18 +39,24 @@ def export_targets(points: DataFrame, equipment: DataFrame, registry: DataFrame,
                    networks: Sequence[str] = NETWORKS) -> DataFrame:
     """``(type, pointconfig_id)`` of every registered point configured on existing equipment."""
     targets = registered_points(registry, networks).select("type", F.col("point_id").alias("pointconfig_id"))
-    equipped = equipped_points(points, equipment).select("pointconfig_id")
-    return broadcast_if_small(targets.join(equipped, "pointconfig_id", "inner"))
+    equipped = equipped_points(points, equipment, checked=False).select("pointconfig_id")
+    return targets.join(equipped, "pointconfig_id", "inner")
 
 
 def feed_rows(readings: DataFrame, targets: DataFrame, width="2 minutes",
-              extra_keys: Sequence[str] = ()) -> DataFrame:
+              extra_keys: Sequence[str] = (), small: bool | None = None) -> DataFrame:
     """Roll filtered readings up into feed rows for the given export targets.
 
     ``extra_keys`` (for example ``chunk`` or ``run_ts``) are carried through the
-    aggregation, so several deliveries come out of one pass.
+    aggregation, so several deliveries come out of one pass. The targets are
+    broadcast when a size check says they are ``small``; the check runs here
+    unless the caller already made it.
     """
-    point_ids = broadcast_if_small(targets.select("pointconfig_id").distinct())
+    if small is None:
+        small = fits_broadcast(targets)
+    point_ids = targets.select("pointconfig_id").distinct()
+    if small:
+        targets, point_ids = F.broadcast(targets), F.broadcast(point_ids)
     wanted = readings.join(point_ids, "pointconfig_id", "left_semi")
     stats = bucket_stats(wanted, width, keys=("pointconfig_id", *extra_keys), bucket="timestamp")
     rows = stats.join(targets, "pointconfig_id", "inner")
