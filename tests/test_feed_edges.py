@@ -21,6 +21,7 @@ def ts(minutes: int, seconds: int = 0) -> dt.datetime:
 
 
 def edge_tables(spark):
+    # Readings, points, equipment and registry rows are made up for the test.
     measure = spark.createDataFrame([
         (1, ts(0), -4.0, ts(1)), (1, ts(1), None, ts(2)), (1, ts(1, 59), 10.0, ts(3)),
         (1, ts(2), 3.0, ts(3)), (1, ts(6), 7.0, ts(7)), (1, ts(6, 1), 100.0, ts(7)),

@@ -11,6 +11,9 @@ from hydrofeed.operators.chunks import chunk_plan
 from hydrofeed.operators.filters import lookback_bounds
 
 
+# Period strings, tags and instants below are made up for the test.
+
+
 def one_column(spark, values, ddl):
     return spark.createDataFrame([(v,) for v in values], ddl)
 

@@ -14,6 +14,7 @@ from hydrofeed.sinks import archives, delimited, ingest, naming
 from hydrofeed.sinks.snapshots import read_snapshots, refresh_snapshot
 from hydrofeed.sources import SchemaError, read_registry, registry_fallback
 
+# Rows, registry files and tags below are made up for the test.
 FEED = "type string, name string, timestamp timestamp_ntz, Value double"
 
 

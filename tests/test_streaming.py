@@ -12,6 +12,7 @@ from hydrofeed.operators.rollup import bucket_means
 from hydrofeed.sources.tables import MEASURE_SCHEMA
 from hydrofeed.streaming import rollup, sinks
 
+# All readings below are made up for the test.
 DDL = "pointconfig_id long, measure_datetime timestamp_ntz, calculated_measure double, received_at timestamp_ntz"
 T0 = dt.datetime(2024, 1, 1, 10, 0)
 
