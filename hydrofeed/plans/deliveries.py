@@ -101,3 +101,34 @@ def publish(staged: dict[str, str], drop: str) -> list[str]:
             published.append(final[len(dbase):].lstrip("/"))
         sfs.delete_dir(sbase)
     return published
+
+
+def deliver_polling_run(measure: DataFrame, points: DataFrame, equipment: DataFrame, registry: DataFrame,
+                        as_of: TimeLike, target: str, source: str, hours: float = 2,
+                        width="2 minutes") -> tuple[DataFrame, DataFrame]:
+    """One polling run end to end: ``(manifest, notices)``.
+
+    Each network with rows gets its archive; a network without rows gets a
+    no-data notice and never stops the other. A failed write raises.
+    """
+    from hydrofeed.plans.telemetry import scheduled_run
+
+    feed = scheduled_run(measure, points, equipment, registry, as_of, hours, width)
+    manifest = deliver_run(feed, target, as_of, source)
+    return manifest, run_notices(measure.sparkSession, manifest, as_of, source)
+
+
+def deliver_requested_periods(mart: DataFrame, requests: DataFrame, target: str,
+                              source: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Consumption requests end to end: ``(manifest, missing, rejected)``.
+
+    One archive per distinct resolved period with rows; ``missing`` lists the
+    requested periods without a snapshot (the no-data notices) and ``rejected``
+    the requests whose period could not be read, which are never defaulted.
+    """
+    from hydrofeed.plans import consumption
+
+    manifest = deliver_consumption(consumption.consumption_feed(mart, requests), target, source)
+    missing = consumption.missing_periods(mart, requests)
+    rejected = consumption.resolve_periods(requests).where(F.col("kind") == "rejected").select("request_id")
+    return manifest, missing, rejected

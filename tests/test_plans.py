@@ -45,3 +45,21 @@ def test_broadcast_needs_a_checked_size(spark):
     assert "broadcast" in plan_text(spark.range(100).join(broadcast_if_small(small), "id")).lower()
     unchecked = broadcast_if_small(small, limit=5)
     assert unchecked is small
+
+
+def test_numbering_across_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from hydrofeed.operators.ordering import number_rows
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(20_000).select(
+            F.when(F.col("id") % 3 == 0, "ESGOTO").otherwise("AGUA").alias("type"),
+            ((F.col("id") * 7919) % 20_000).alias("k")).repartition(13)
+        numbered = number_rows(df, [F.col("k")], "row_no", within=["type"]).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for _, group in numbered.groupby("type"):
+        ordered = group.sort_values("k")
+        assert ordered["row_no"].tolist() == list(range(1, len(group) + 1))

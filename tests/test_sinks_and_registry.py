@@ -128,3 +128,28 @@ def test_archive_joined_from_many_fragments(spark, tmp_path: Path):
     back = archives.read_archives(spark, target, naming.TELEMETRY_HEADER)
     assert back.count() == n
     assert back.where(F.col("Value").isNull()).count() == len(range(0, n, 11))
+
+
+def test_consumption_requests_delivered(spark, tmp_path: Path):
+    import zipfile
+
+    from hydrofeed.plans.deliveries import deliver_requested_periods
+
+    schema = "datetime date, tag string, value double, profit double, connections bigint, ref_date string"
+    mart = spark.createDataFrame([(dt.date(2024, 1, 5), "SUB_1", 1.5, None, 10, "20240101"),
+                                  (dt.date(2024, 1, 5), "SUB_1", 1.5, None, 10, "20240101"),
+                                  (dt.date(2023, 12, 31), "SUB_2", -1.0, 3.0, None, "20240101"),
+                                  (dt.date(2024, 2, 1), "SUB_1", 2.0, 4.0, 11, "20240201")], schema)
+    requests = spark.createDataFrame([(1, dt.datetime(2024, 2, 10), "01/2024"), (2, dt.datetime(2024, 2, 11), None),
+                                      (3, dt.datetime(2024, 2, 12), "31/02/2024"),
+                                      (4, dt.datetime(2024, 2, 13), "2024-03-01")],
+                                     "request_id long, requested_at timestamp_ntz, period string")
+    manifest, missing, rejected = deliver_requested_periods(mart, requests, str(tmp_path / "c"), "SRC")
+    assert {(r.zip_name, r.rows) for r in manifest.collect()} == {("SRC_2024_01_01.zip", 3)}
+    assert [(r.ref_key, r.requests) for r in missing.collect()] == [("20240301", 1)]
+    assert [r.request_id for r in rejected.collect()] == [3]
+    with zipfile.ZipFile(tmp_path / "c" / "SRC_2024_01_01.zip") as zf:
+        assert zf.namelist() == ["SRC_2024_01_01.csv"]
+        text = zf.read("SRC_2024_01_01.csv").decode()
+    assert text == ("datetime;tag;value;profit;connections\r\n2023-12-31;SUB_2;-1.0;3.0;\r\n"
+                    "2024-01-05;SUB_1;1.5;;10\r\n2024-01-05;SUB_1;1.5;;10\r\n")
