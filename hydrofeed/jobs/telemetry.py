@@ -54,3 +54,20 @@ def telemetry_backfill_legacy_bounds(spark: SparkSession, tables_dir: str, start
     t = Tables(spark, tables_dir)
     return plan.telemetry_backfill(t.measure, t.points, t.equipment, t.registry, start, end, days,
                                    width, gapless=False)
+
+
+def feed_delivery_summary(spark: SparkSession, tables_dir: str, start=P.EXPORT_START, end=P.EXPORT_END,
+                          width="2 minutes") -> DataFrame:
+    """Reconcile what the feed delivers, per network and calendar day of the buckets.
+
+    ``rows`` feed rows, ``sensors`` distinct sensors, ``null_values`` rows whose
+    bucket held only NULL readings, and the first and last bucket of the day:
+    the daily view of the "no data" check a delivery runs before sending.
+    """
+    from pyspark.sql import functions as F
+
+    feed = telemetry_feed(spark, tables_dir, start, end, width)
+    return feed.groupBy("type", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("name").alias("sensors"),
+        F.count_if(F.col("Value").isNull()).alias("null_values"),
+        F.min("timestamp").alias("first_bucket"), F.max("timestamp").alias("last_bucket"))
