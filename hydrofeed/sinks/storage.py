@@ -64,8 +64,7 @@ def ensure_on_executors(spark: SparkSession) -> None:
 
     Steps that run Python on executors (the archive writer and readers) need
     it. The package is zipped once per application into the shared folder and
-    added with ``addPyFile``; installing it on the cluster makes this a no-op
-    in effect.
+    added with ``addPyFile``, which ships it to every executor.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
@@ -74,13 +73,12 @@ def ensure_on_executors(spark: SparkSession) -> None:
     from pathlib import Path
 
     package = Path(__file__).resolve().parents[1]
-    folder = tempfile.mkdtemp(prefix="hydrofeed-pkg-") if "://" in shared_root(spark) else None
-    archive_dir = folder or scratch_path(spark, "package")
-    os.makedirs(archive_dir, exist_ok=True)
-    archive = os.path.join(archive_dir, "hydrofeed.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    archive_uri = join_path(scratch_path(spark, "package"), "hydrofeed.zip")
+    fs, archive = filesystem(archive_uri)
+    fs.create_dir(archive.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(archive) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(package.rglob("*")):
             if path.is_file() and "__pycache__" not in path.parts:
                 zf.write(path, path.relative_to(package.parent).as_posix())
-    spark.sparkContext.addPyFile(archive)
+    spark.sparkContext.addPyFile(archive_uri)
     _SHIPPED.add(app)
