@@ -18,7 +18,7 @@ from hydrofeed.plans import deliveries
 from hydrofeed.plans.telemetry import scheduled_run, telemetry_backfill, telemetry_feed
 from hydrofeed.sinks import archives, delimited, ingest
 from hydrofeed.sinks.naming import TELEMETRY_HEADER
-from hydrofeed.sinks.storage import scratch_path
+from hydrofeed.sinks.storage import scratch_path, staging_folder
 
 
 def telemetry_archive_rows(df: DataFrame) -> DataFrame:
@@ -76,15 +76,15 @@ def publish_exports(spark: SparkSession, tables_dir: str, as_of=P.RUN_AS_OF, sou
     """
     t = Tables(spark, tables_dir)
     drop = drop or scratch_path(spark, "drop")
-    telemetry_stage = scratch_path(spark, "staging-telemetry")
-    consumption_stage = scratch_path(spark, "staging-consumption")
     feed = scheduled_run(t.measure, t.points, t.equipment, t.registry, as_of)
-    deliveries.deliver_run(feed, telemetry_stage, as_of, source)
     period = consumption_plan.scheduled_period(as_of)
     snapshot = consumption_plan.consumption_snapshot(t.mart, period.strftime("%Y%m%d")).withColumn(
         "period_date", F.lit(period))
-    deliveries.deliver_consumption(snapshot, consumption_stage, consumption_source)
-    deliveries.publish({telemetry_stage: "", consumption_stage: prefix}, drop)
+    with staging_folder(spark, "staging-telemetry") as telemetry_stage, \
+            staging_folder(spark, "staging-consumption") as consumption_stage:
+        deliveries.deliver_run(feed, telemetry_stage, as_of, source)
+        deliveries.deliver_consumption(snapshot, consumption_stage, consumption_source)
+        deliveries.publish({telemetry_stage: "", consumption_stage: prefix}, drop)
     return archives.archive_line_counts(spark, drop)
 
 

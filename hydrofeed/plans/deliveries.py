@@ -84,13 +84,13 @@ def publish(staged: dict[str, str], drop: str) -> list[str]:
 
     ``staged`` maps a staging folder to its prefix in the drop ('' for the
     root). Each archive is first moved to a temporary name in its destination
-    folder and then renamed, so only complete objects ever appear. The staging
-    folders are removed afterwards; they must be folders this run created.
+    folder and then renamed, so only complete objects ever appear. Staging and
+    drop must be on the same file system. Returns the published paths.
     """
     published = []
     dfs, dbase = filesystem(drop)
     for folder, prefix in staged.items():
-        sfs, sbase = filesystem(folder)
+        _, sbase = filesystem(folder)
         for rel in archives.list_archives(folder):
             dest_dir = join_path(dbase, prefix) if prefix else dbase
             dfs.create_dir(dest_dir, recursive=True)
@@ -99,7 +99,6 @@ def publish(staged: dict[str, str], drop: str) -> list[str]:
             dfs.move(join_path(sbase, rel), tmp)
             dfs.move(tmp, final)
             published.append(final[len(dbase):].lstrip("/"))
-        sfs.delete_dir(sbase)
     return published
 
 

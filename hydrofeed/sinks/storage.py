@@ -82,3 +82,23 @@ def ensure_on_executors(spark: SparkSession) -> None:
                 zf.write(path, path.relative_to(package.parent).as_posix())
     spark.sparkContext.addPyFile(archive_uri)
     _SHIPPED.add(app)
+
+
+class staging_folder:
+    """A new folder under the shared root for one run, removed on leaving the block.
+
+    Only the folder this object created is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.path = scratch_path(spark, name)
+
+    def __enter__(self) -> str:
+        fs, local = filesystem(self.path)
+        fs.create_dir(local, recursive=True)
+        return self.path
+
+    def __exit__(self, *exc) -> None:
+        fs, local = filesystem(self.path)
+        if fs.get_file_info(local).type.name == "Directory":
+            fs.delete_dir(local)
