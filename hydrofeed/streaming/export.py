@@ -51,10 +51,22 @@ def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
 
 
 def stream_telemetry_export(readings: DataFrame, points: DataFrame, equipment: DataFrame,
-                            registry_loader: Callable[[], DataFrame], target: str, checkpoint: str,
+                            registry_loader: Callable[[], DataFrame] | str, target: str, checkpoint: str,
                             source: str, width="2 minutes", lateness="2 hours",
                             trigger: dict | None = None):
-    """Start the export stream: rollup in update mode, one delivery per network and batch."""
+    """Start the export stream: rollup in update mode, one delivery per network and batch.
+
+    ``registry_loader`` is a function returning the current registry, or the
+    path of the delimited registry file, read again for every micro-batch.
+    The trigger defaults to every 30 minutes.
+    """
+    if isinstance(registry_loader, str):
+        from hydrofeed.sources.registry import read_registry
+
+        path, spark = registry_loader, readings.sparkSession
+
+        def registry_loader() -> DataFrame:
+            return read_registry(spark, path)
     stats = stream_bucket_stats(readings, points, equipment, width, lateness)
     writer = (stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "30 minutes"}))
