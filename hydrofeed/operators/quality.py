@@ -26,27 +26,24 @@ def reading_time_faults(measure: DataFrame) -> DataFrame:
             .withColumn("ahead_seconds", seconds_between("received_at", "measure_datetime")))
 
 
-def silence_gaps(measure: DataFrame, threshold="1 hour", slice_width="1 day") -> DataFrame:
-    """Consecutive reading times of a point more than ``threshold`` apart.
-
-    A point's timeline is cut into slices (one day by default), so no task ever
-    holds a whole point: gaps inside a slice come from a window over that slice,
-    gaps across slices from a window over one summary row per point and slice.
+def silence_gaps(measure: DataFrame, threshold="1 hour") -> DataFrame:
+    """Consecutive distinct reading times of a point more than ``threshold`` apart.
+
+    Each point's timeline is cut into slices as wide as the threshold. Two
+    readings in one slice are less than the threshold apart, so every gap to
+    report runs from the last reading of a non-empty slice to the first
+    reading of the next non-empty one. Only the per-slice first and last
+    times are needed: a two-phase aggregation (combined inside each task, so a
+    hot point is no problem) and then a window over one summary row per point
+    and slice, whose size is set by the time range, not by the data.
     """
     limit = width_micros(threshold)
-    times = (measure.select("pointconfig_id", "measure_datetime").distinct()
-             .withColumn("_slice", time_bucket("measure_datetime", slice_width)))
-    inner = Window.partitionBy("pointconfig_id", "_slice").orderBy("measure_datetime")
-    within = (times.withColumn("gap_start", F.lag("measure_datetime").over(inner))
-              .where(F.col("gap_start").isNotNull())
-              .select("pointconfig_id", "gap_start", F.col("measure_datetime").alias("gap_end")))
-    edges = times.groupBy("pointconfig_id", "_slice").agg(F.min("measure_datetime").alias("_first"),
-                                                          F.max("measure_datetime").alias("_last"))
-    across_w = Window.partitionBy("pointconfig_id").orderBy("_slice")
-    across = (edges.withColumn("gap_start", F.lag("_last").over(across_w))
-              .where(F.col("gap_start").isNotNull())
-              .select("pointconfig_id", "gap_start", F.col("_first").alias("gap_end")))
-    gaps = within.unionByName(across)
+    edges = (measure.groupBy("pointconfig_id", time_bucket("measure_datetime", threshold).alias("_slice"))
+             .agg(F.min("measure_datetime").alias("_first"), F.max("measure_datetime").alias("_last")))
+    previous = Window.partitionBy("pointconfig_id").orderBy("_slice")
+    gaps = (edges.withColumn("gap_start", F.lag("_last").over(previous))
+            .where(F.col("gap_start").isNotNull())
+            .select("pointconfig_id", "gap_start", F.col("_first").alias("gap_end")))
     return (gaps.where(F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end")) > F.lit(limit))
             .withColumn("gap_seconds", seconds_between("gap_start", "gap_end")))
 

@@ -78,3 +78,21 @@ def test_gapless_chunks_cover_every_reading_once(spark, offsets, span_days):
         c = plan[r.chunk]
         assert c.start <= r.measure_datetime and (r.measure_datetime < c.end or (c.end_included and
                                                                                   r.measure_datetime == c.end))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(0, 6 * 3600)), min_size=1, max_size=80),
+       st.sampled_from(["1 minute", "7 minutes", "1 hour", "90 minutes"]))
+def test_silence_gaps_equal_brute_force(spark, times, threshold):
+    from hydrofeed.functions import width_micros
+    from hydrofeed.operators.quality import silence_gaps
+
+    rows = [(p, s, None, 0) for p, s in times]
+    got = sorted((r.pointconfig_id, r.gap_start, r.gap_end) for r in silence_gaps(frame(spark, rows), threshold).collect())
+    limit = width_micros(threshold) / 1e6
+    expected = []
+    for point in {p for p, _ in times}:
+        distinct = sorted({s for p, s in times if p == point})
+        expected += [(point, T0 + dt.timedelta(seconds=a), T0 + dt.timedelta(seconds=b))
+                     for a, b in zip(distinct, distinct[1:]) if b - a > limit]
+    assert got == sorted(expected)
