@@ -4,7 +4,8 @@ Numbering rows in a global order is done the distributed way: a range-
 partitioned sort, a count per sorted partition, and an offset per partition
 from a running sum over those counts (one row per partition, never per data
 row). The sorted data are checkpointed first so that the partition each row
-landed in cannot change if a task is re-run.
+landed in cannot change if a task is re-run; they are cached while the
+checkpoint is written, so the sort runs once.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "row_no",
     """Add ``name``: 1, 2, ... in ``order``, restarting for every value of ``within``."""
     ensure_checkpoint_dir(df.sparkSession)
     cols = df.columns
-    ordered = (df.orderBy(*[F.col(c) for c in within], *order)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_seq", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    sorted_rows = (df.orderBy(*[F.col(c) for c in within], *order)
+                   .withColumn("_part", F.spark_partition_id())
+                   .withColumn("_seq", F.monotonically_increasing_id())
+                   .persist())
+    ordered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     counts = ordered.groupBy("_part", *within).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     spec = Window.partitionBy(*within) if within else Window
     before = spec.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
