@@ -131,3 +131,23 @@ def deliver_requested_periods(mart: DataFrame, requests: DataFrame, target: str,
     missing = consumption.missing_periods(mart, requests)
     rejected = consumption.resolve_periods(requests).where(F.col("kind") == "rejected").select("request_id")
     return manifest, missing, rejected
+
+
+def deliver_scheduled_consumption(mart: DataFrame, as_of: TimeLike, target: str,
+                                  source: str) -> tuple[DataFrame, DataFrame]:
+    """The regular consumption export at ``as_of``: ``(manifest, notice)``.
+
+    Delivers the snapshot of the month before ``as_of`` as one archive; a
+    re-run for the same month replaces that archive and no other. ``notice``
+    holds one row (``period_date``, ``ref_key``) when the snapshot is empty.
+    """
+    from hydrofeed.plans import consumption
+
+    period = consumption.scheduled_period(as_of)
+    key = period.strftime("%Y%m%d")
+    rows = consumption.consumption_snapshot(mart, key).withColumn("period_date", F.lit(period))
+    manifest = deliver_consumption(rows, target, source)
+    spark = mart.sparkSession
+    empty = manifest.limit(1).count() == 0
+    notice = spark.createDataFrame([(period, key)] if empty else [], "period_date date, ref_key string")
+    return manifest, notice

@@ -153,3 +153,20 @@ def test_consumption_requests_delivered(spark, tmp_path: Path):
         text = zf.read("SRC_2024_01_01.csv").decode()
     assert text == ("datetime;tag;value;profit;connections\r\n2023-12-31;SUB_2;-1.0;3.0;\r\n"
                     "2024-01-05;SUB_1;1.5;;10\r\n2024-01-05;SUB_1;1.5;;10\r\n")
+
+
+def test_scheduled_consumption_replaces_only_its_month(spark, tmp_path: Path):
+    from hydrofeed.plans.deliveries import deliver_scheduled_consumption
+
+    schema = "datetime date, tag string, value double, profit double, connections bigint, ref_date string"
+    mart = spark.createDataFrame([(dt.date(2024, 1, 5), "SUB_1", 1.5, 2.0, 10, "20240101")], schema)
+    target = tmp_path / "c"
+    other = target / "SRC_2023_12_01.zip"
+    manifest, notice = deliver_scheduled_consumption(mart, "2024-02-10 06:00:00", str(target), "SRC")
+    assert [r.zip_name for r in manifest.collect()] == ["SRC_2024_01_01.zip"] and notice.count() == 0
+    other.write_bytes(b"an earlier delivery, made up for the test")
+    manifest, _ = deliver_scheduled_consumption(mart, "2024-02-28 06:00:00", str(target), "SRC")
+    assert [r.rows for r in manifest.collect()] == [1]
+    assert other.read_bytes() == b"an earlier delivery, made up for the test"
+    _, notice = deliver_scheduled_consumption(mart, "2024-04-01 06:00:00", str(target), "SRC")
+    assert [(r.period_date, r.ref_key) for r in notice.collect()] == [(dt.date(2024, 3, 1), "20240301")]
