@@ -16,7 +16,10 @@ import zlib
 FINAL_BLOCK = b"\x03\x00"
 
 _CRC_POLY = 0xEDB88320  # CRC-32 polynomial (reversed), as used by ZIP and zlib
-_ZIP32_MAX = 0xFFFFFFFF
+# Field value that tells readers to look in the ZIP64 records instead.
+_ZIP64_MARKER = 0xFFFFFFFF
+# Sizes and offsets from this value on need ZIP64 records.
+ZIP64_LIMIT = 0xFFFFFFFF
 _DOS_EPOCH = (0, (1 << 5) | 1)  # 1980-01-01 00:00:00 as DOS time and date
 
 
@@ -94,9 +97,9 @@ def local_header(name: str, crc: int, compressed: int, raw: int) -> bytes:
     """Local file header of a deflated member whose sizes and CRC are known up front."""
     encoded = name.encode("utf-8")
     flags = 0 if encoded.isascii() else 0x800
-    if compressed >= _ZIP32_MAX or raw >= _ZIP32_MAX:
+    if compressed >= ZIP64_LIMIT or raw >= ZIP64_LIMIT:
         extra = struct.pack("<HHQQ", 1, 16, raw, compressed)
-        sizes = (_ZIP32_MAX, _ZIP32_MAX)
+        sizes = (_ZIP64_MARKER, _ZIP64_MARKER)
         version = 45
     else:
         extra, sizes, version = b"", (compressed, raw), 20
@@ -111,13 +114,13 @@ def central_directory(name: str, crc: int, compressed: int, raw: int, offset: in
     flags = 0 if encoded.isascii() else 0x800
     extra_fields = []
     size_fields = [compressed, raw]
-    if raw >= _ZIP32_MAX or compressed >= _ZIP32_MAX:
+    if raw >= ZIP64_LIMIT or compressed >= ZIP64_LIMIT:
         extra_fields += [raw, compressed]
-        size_fields = [_ZIP32_MAX, _ZIP32_MAX]
+        size_fields = [_ZIP64_MARKER, _ZIP64_MARKER]
     offset_field = offset
-    if offset >= _ZIP32_MAX:
+    if offset >= ZIP64_LIMIT:
         extra_fields.append(offset)
-        offset_field = _ZIP32_MAX
+        offset_field = _ZIP64_MARKER
     extra = struct.pack("<HH", 1, 8 * len(extra_fields)) + struct.pack(f"<{len(extra_fields)}Q", *extra_fields) \
         if extra_fields else b""
     version = 45 if extra_fields else 20
@@ -127,12 +130,12 @@ def central_directory(name: str, crc: int, compressed: int, raw: int, offset: in
                         offset_field) + encoded + extra
     cd_size = len(entry)
     tail = b""
-    if cd_offset >= _ZIP32_MAX or extra_fields:
+    if cd_offset >= ZIP64_LIMIT or extra_fields:
         zip64_end = cd_offset + cd_size
         tail += struct.pack("<IQHHIIQQQQ", 0x06064B50, 44, 45, 45, 0, 0, 1, 1, cd_size, cd_offset)
         tail += struct.pack("<IIQI", 0x07064B50, 0, zip64_end, 1)
-        tail += struct.pack("<IHHHHIIH", 0x06054B50, 0, 0, 1, 1, min(cd_size, _ZIP32_MAX),
-                            _ZIP32_MAX if cd_offset >= _ZIP32_MAX else cd_offset, 0)
+        tail += struct.pack("<IHHHHIIH", 0x06054B50, 0, 0, 1, 1, cd_size,
+                            _ZIP64_MARKER if cd_offset >= ZIP64_LIMIT else cd_offset, 0)
     else:
         tail += struct.pack("<IHHHHIIH", 0x06054B50, 0, 0, 1, 1, cd_size, cd_offset, 0)
     return entry + tail
