@@ -32,7 +32,8 @@ def refresh_snapshot(mart: DataFrame, keys: Iterable[str], target: str, table: s
     name = table or f"hydrofeed_refresh_{uuid.uuid4().hex[:12]}"
     if table is None:
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in mart.schema.fields)
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY (ref_date) LOCATION '{target}'")
+        location = target.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY (ref_date) LOCATION '{location}'")
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous_mode = spark.conf.get(mode_key)

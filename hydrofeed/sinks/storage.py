@@ -85,9 +85,11 @@ def ensure_on_executors(spark: SparkSession) -> None:
 
 
 class staging_folder:
-    """A new folder under the shared root for one run, removed on leaving the block.
+    """A new folder under the shared root for one run, removed when the block succeeds.
 
-    Only the folder this object created is ever removed.
+    Only the folder this object created is ever removed, and only after the
+    block completed (its deliveries were committed); after a failure it is
+    kept, so nothing staged is lost.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -98,7 +100,9 @@ class staging_folder:
         fs.create_dir(local, recursive=True)
         return self.path
 
-    def __exit__(self, *exc) -> None:
+    def __exit__(self, exc_type, exc, tb) -> None:
+        if exc_type is not None:
+            return
         fs, local = filesystem(self.path)
         if fs.get_file_info(local).type.name == "Directory":
             fs.delete_dir(local)

@@ -170,3 +170,16 @@ def test_scheduled_consumption_replaces_only_its_month(spark, tmp_path: Path):
     assert other.read_bytes() == b"an earlier delivery, made up for the test"
     _, notice = deliver_scheduled_consumption(mart, "2024-04-01 06:00:00", str(target), "SRC")
     assert [(r.period_date, r.ref_key) for r in notice.collect()] == [(dt.date(2024, 3, 1), "20240301")]
+
+
+def test_staging_kept_when_publishing_fails(spark):
+    from hydrofeed.sinks.storage import filesystem, staging_folder
+
+    with pytest.raises(RuntimeError):
+        with staging_folder(spark, "staging-test") as folder:
+            raise RuntimeError("publication failed")
+    fs, local = filesystem(folder)
+    assert fs.get_file_info(local).type.name == "Directory"
+    with staging_folder(spark, "staging-test") as done:
+        pass
+    assert filesystem(done)[0].get_file_info(filesystem(done)[1]).type.name == "NotFound"
