@@ -81,6 +81,7 @@ def write_delimited(df: DataFrame, path: str, keys: Sequence[str] = ("type",),
     fs, base = filesystem(path)
     if fs.get_file_info(base).type.name != "NotFound":
         raise FileExistsError(f"delivery folder already exists: {path}")
+    fs.create_dir(base, recursive=True)
     columns = [c for c in df.columns if c not in keys]
     staging = join_path(path, f"_staging-{uuid.uuid4().hex[:12]}")
     folder = F.concat_ws("/", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in keys])

@@ -183,3 +183,31 @@ def test_staging_kept_when_publishing_fails(spark):
     with staging_folder(spark, "staging-test") as done:
         pass
     assert filesystem(done)[0].get_file_info(filesystem(done)[1]).type.name == "NotFound"
+
+
+def test_empty_feed_writes_nothing_and_reads_back_empty(spark, tmp_path: Path):
+    empty = spark.createDataFrame([], FEED)
+    target = str(tmp_path / "none")
+    assert delimited.write_delimited(empty, target).count() == 0
+    assert delimited.feed_files(spark, target).count() == 0
+    from hydrofeed.plans.deliveries import deliver_run
+
+    assert deliver_run(empty, str(tmp_path / "zips"), dt.datetime(2024, 1, 1), "SRC").count() == 0
+    assert archives.read_archives(spark, str(tmp_path / "zips"), naming.TELEMETRY_HEADER).count() == 0
+
+
+def test_failed_write_fails_the_run(spark, tmp_path: Path):
+    from hydrofeed.plans.deliveries import deliver_run
+
+    rows = spark.createDataFrame([("AGUA", "SEN_1", dt.datetime(2024, 1, 1), 1.0)], FEED)
+    blocked = tmp_path / "not-a-folder"
+    blocked.write_text("a plain file where the target folder should be")
+    with pytest.raises(Exception):
+        deliver_run(rows, str(blocked / "target"), dt.datetime(2024, 1, 1), "SRC")
+
+
+def test_registry_without_type_is_refused(spark, tmp_path: Path):
+    bad = tmp_path / "no-type.csv"
+    bad.write_text("Subnet;Sensor\nSUB_1;SEN_7\n")
+    with pytest.raises(SchemaError, match="type"):
+        read_registry(spark, str(bad))
