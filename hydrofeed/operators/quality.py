@@ -29,21 +29,31 @@ def reading_time_faults(measure: DataFrame) -> DataFrame:
 def silence_gaps(measure: DataFrame, threshold="1 hour") -> DataFrame:
     """Consecutive distinct reading times of a point more than ``threshold`` apart.
 
-    Each point's timeline is cut into slices as wide as the threshold. Two
-    readings in one slice are less than the threshold apart, so every gap to
-    report runs from the last reading of a non-empty slice to the first
-    reading of the next non-empty one. Only the per-slice first and last
-    times are needed: a two-phase aggregation (combined inside each task, so a
-    hot point is no problem) and then a window over one summary row per point
-    and slice, whose size is set by the time range, not by the data.
+    Each point's timeline is cut into slices as wide as the threshold (at most
+    a day). Two readings in one slice are less than the threshold apart, so
+    every gap to report runs from the last reading of a non-empty slice to the
+    first reading of the next non-empty one, and only per-slice first and last
+    times are needed: a two-phase aggregation, combined inside each task, so a
+    hot point is no problem. Pairs of slices are then found day by day (a
+    window over one point's slices of one day) and across days (a window over
+    one row per point and day), so no window grows with the data.
     """
     limit = width_micros(threshold)
-    edges = (measure.groupBy("pointconfig_id", time_bucket("measure_datetime", threshold).alias("_slice"))
-             .agg(F.min("measure_datetime").alias("_first"), F.max("measure_datetime").alias("_last")))
-    previous = Window.partitionBy("pointconfig_id").orderBy("_slice")
-    gaps = (edges.withColumn("gap_start", F.lag("_last").over(previous))
-            .where(F.col("gap_start").isNotNull())
-            .select("pointconfig_id", "gap_start", F.col("_first").alias("gap_end")))
+    slice_width = min(limit, width_micros("1 day"))
+    slices = (measure.groupBy("pointconfig_id", time_bucket("measure_datetime", slice_width).alias("_slice"))
+              .agg(F.min("measure_datetime").alias("_first"), F.max("measure_datetime").alias("_last"))
+              .withColumn("_day", F.to_date("_slice")))
+    in_day = Window.partitionBy("pointconfig_id", "_day").orderBy("_slice")
+    within = (slices.withColumn("gap_start", F.lag("_last").over(in_day))
+              .where(F.col("gap_start").isNotNull())
+              .select("pointconfig_id", "gap_start", F.col("_first").alias("gap_end")))
+    days = slices.groupBy("pointconfig_id", "_day").agg(F.min("_first").alias("_first"),
+                                                        F.max("_last").alias("_last"))
+    by_day = Window.partitionBy("pointconfig_id").orderBy("_day")
+    across = (days.withColumn("gap_start", F.lag("_last").over(by_day))
+              .where(F.col("gap_start").isNotNull())
+              .select("pointconfig_id", "gap_start", F.col("_first").alias("gap_end")))
+    gaps = within.unionByName(across)
     return (gaps.where(F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end")) > F.lit(limit))
             .withColumn("gap_seconds", seconds_between("gap_start", "gap_end")))
 

@@ -81,7 +81,7 @@ def test_gapless_chunks_cover_every_reading_once(spark, offsets, span_days):
 
 
 @SETTINGS
-@given(st.lists(st.tuples(st.integers(1, 2), st.integers(0, 6 * 3600)), min_size=1, max_size=80),
+@given(st.lists(st.tuples(st.integers(1, 2), st.integers(0, 3 * 86_400)), min_size=1, max_size=80),
        st.sampled_from(["1 minute", "7 minutes", "1 hour", "90 minutes"]))
 def test_silence_gaps_equal_brute_force(spark, times, threshold):
     from hydrofeed.functions import width_micros
