@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import (exact_mean, instant_to_ntz, micros_since, ntz_to_instant, sensor_label,
-                                 time_bucket, width_micros)
+from hydrofeed.functions import (exact_mean, instant_to_ntz, micros_since, ntz_literal, ntz_to_instant,
+                                 sensor_label, time_bucket, width_micros)
 from hydrofeed.operators.registry import registered_points
 from hydrofeed.sinks import archives, naming
 from hydrofeed.sinks.ingest import with_day
@@ -19,6 +20,29 @@ from hydrofeed.streaming.rollup import stream_bucket_stats
 FEED_ARCHIVE_COLUMNS = naming.TELEMETRY_HEADER
 
 
+def _batch_stamps(target: str):
+    """Read and record the delivery stamp of each micro-batch next to the deliveries."""
+    fs, base = filesystem(target)
+    folder = join_path(base, "_batches")
+
+    def path(batch_id: int) -> str:
+        return join_path(folder, f"{batch_id:012d}.json")
+
+    def read(batch_id: int):
+        if batch_id < 0 or fs.get_file_info(path(batch_id)).type.name != "File":
+            return None
+        with fs.open_input_stream(path(batch_id)) as f:
+            return dt.datetime.fromisoformat(json.loads(f.read().decode("utf-8"))["stamp"])
+
+    def write(batch_id: int, stamp: dt.datetime) -> None:
+        fs.create_dir(folder, recursive=True)
+        with fs.open_output_stream(path(batch_id) + ".part") as f:
+            f.write(json.dumps({"stamp": stamp.isoformat()}).encode("utf-8"))
+        fs.move(path(batch_id) + ".part", path(batch_id))
+
+    return read, write
+
+
 def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
                         source: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function delivering the buckets a micro-batch revised.
@@ -26,8 +50,11 @@ def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
     The registry is loaded afresh for every batch, so edits apply from the next
     batch on without restarting the stream. Each network with rows gets one
     archive named like a scheduled run, stamped with the latest arrival time
-    the batch holds; a re-run of the same batch writes the same names.
+    the batch holds (to the second), and always at least a second after the
+    previous batch's stamp, so no two batches share a name. The stamp is
+    recorded per batch id: a re-run of the same batch writes the same names.
     """
+    read_stamp, write_stamp = _batch_stamps(target)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         targets = registered_points(registry_loader()).select("type", F.col("point_id").alias("pointconfig_id"))
@@ -37,12 +64,19 @@ def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
                         exact_mean(F.col("total"), F.col("n")).alias("Value"), "last_received"))
         rows = rows.persist()
         try:
-            stamp_row = rows.agg(F.max("last_received").alias("s")).first()
-            if stamp_row is None or stamp_row.s is None:
-                return
-            stamp = naming.telemetry_stamp(F.lit(stamp_row.s))
-            archives.write_archives(rows, target, naming.telemetry_zip(F.col("type"), source, stamp),
-                                    naming.telemetry_member(source, stamp), columns=FEED_ARCHIVE_COLUMNS,
+            stamp = read_stamp(batch_id)
+            if stamp is None:
+                latest = rows.agg(F.max("last_received").alias("s")).first().s
+                if latest is None:
+                    return
+                stamp = latest.replace(microsecond=0)
+                previous = read_stamp(batch_id - 1)
+                if previous is not None and stamp <= previous:
+                    stamp = previous + dt.timedelta(seconds=1)
+                write_stamp(batch_id, stamp)
+            label = naming.telemetry_stamp(ntz_literal(stamp))
+            archives.write_archives(rows, target, naming.telemetry_zip(F.col("type"), source, label),
+                                    naming.telemetry_member(source, label), columns=FEED_ARCHIVE_COLUMNS,
                                     order=("timestamp", "name"))
         finally:
             rows.unpersist()
