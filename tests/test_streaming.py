@@ -91,3 +91,31 @@ def test_reading_later_than_bound_is_dropped(spark, tmp_path: Path):
     assert (1, at(178)) not in state
     assert state[(1, at(180))] == (1, 6.0)
     assert state[(1, at(250))] == (1, 3.0)
+
+
+def test_export_names_stay_unique_when_arrivals_go_backwards(spark, tmp_path: Path):
+    from hydrofeed.plans.telemetry import telemetry_feed
+    from hydrofeed.streaming import export
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    first = [(1, at(0), 4.0, at(30)), (2, at(0), 2.0, at(30))]
+    second = [(1, at(0.5), 8.0, at(10)), (1, at(4), 1.0, at(10))]
+    release(spark, first, folder, 0)
+    release(spark, second, folder, 1)
+    points, equipment = dims(spark)
+    registry = spark.createDataFrame([("AGUA", "SUB_10", "SEN_1"), ("ESGOTO", "SUB_10", "SEN_2")],
+                                     "type string, Subnet string, Sensor string")
+    target = str(tmp_path / "out")
+    stream = spark.readStream.schema(MEASURE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(folder))
+    q = export.stream_telemetry_export(stream, points, equipment, lambda: registry, target, str(tmp_path / "ck"),
+                                       "SRC", lateness="36500 days", trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
+    names = sorted(p.name for p in (tmp_path / "out").glob("*.zip"))
+    assert names == ["AGUA-SRC_20240101103000.zip", "AGUA-SRC_20240101103001.zip",
+                     "ESGOTO-SRC_20240101103000.zip"]
+    everything = spark.createDataFrame(first + second, DDL)
+    expected = telemetry_feed(everything, points, equipment, registry, at(-60), at(600))
+    got = export.latest_delivered(spark, target)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
