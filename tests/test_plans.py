@@ -63,3 +63,23 @@ def test_numbering_across_many_partitions(spark):
     for _, group in numbered.groupby("type"):
         ordered = group.sort_values("k")
         assert ordered["row_no"].tolist() == list(range(1, len(group) + 1))
+
+
+def test_measure_scan_splits_a_hot_point(spark):
+    from pyspark.sql import functions as F
+
+    from hydrofeed.jobs.readings import measure_scan
+
+    root = data_root() / "sf0.01"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for ranges in (1, 3, 8):
+            df = measure_scan(spark, str(root), ranges)
+            assert df.count() == spark.read.parquet(str(root / "measure_raw.parquet")).count()
+        parts = measure_scan(spark, str(root), 8).groupBy(F.spark_partition_id().alias("p")).agg(
+            F.min("pointconfig_id").alias("lo"), F.max("pointconfig_id").alias("hi"),
+            F.count(F.lit(1)).alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    total = sum(p.n for p in parts)
+    assert max(p.n for p in parts) < total / 3
