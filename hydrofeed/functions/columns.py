@@ -80,7 +80,8 @@ def add_micros(ts: Column, micros: Column | int) -> Column:
 
 def bucket_offset(width: str | int | _dt.timedelta, origin: str = BUCKET_ORIGIN) -> int:
     """Offset in microseconds of the bucket grid from 1970-01-01, for Spark's ``window``."""
-    origin_micros = int((_dt.datetime.fromisoformat(origin) - _dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    since_epoch = _dt.datetime.fromisoformat(origin) - _dt.datetime(1970, 1, 1)
+    origin_micros = int(since_epoch.total_seconds()) * 1_000_000
     return origin_micros % width_micros(width)
 
 
@@ -126,12 +127,23 @@ def clamp_negative(value: Column | str) -> Column:
     return F.when(value < 0, F.lit(0.0)).otherwise(value)
 
 
+def _finite(value: Column) -> Column:
+    return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+
+
 def reading_units(value: Column) -> Column:
-    """A reading in whole micro-units, for sums that do not depend on row order.
+    """A finite reading in whole micro-units, for sums that do not depend on row order.
 
-    A sum overflows (and fails, in ANSI mode) only beyond 9.2e12 units.
+    NaN and infinite readings have no units (NULL); :func:`special_value`
+    carries them. A sum overflows (and fails, in ANSI mode) only beyond 9.2e12
+    units.
     """
-    return F.round(value * F.lit(float(READING_SCALE))).cast("long")
+    return F.when(_finite(value), F.round(value * F.lit(float(READING_SCALE)))).cast("long")
+
+
+def special_value(value: Column) -> Column:
+    """A NaN or infinite reading, else NULL; summed apart so it propagates as in SQL."""
+    return F.when(~_finite(value), value)
 
 
 def units_value(total: Column) -> Column:
@@ -139,9 +151,20 @@ def units_value(total: Column) -> Column:
     return total.cast("double") / F.lit(float(READING_SCALE))
 
 
-def exact_mean(total: Column, n: Column) -> Column:
-    """Mean from a micro-unit total and a count; NULL when nothing was counted."""
-    return F.try_divide(units_value(total), n.cast("double"))
+def exact_total(total: Column, special: Column | None = None) -> Column:
+    """Sum of readings from its micro-unit part and its NaN/infinite part."""
+    value = units_value(total)
+    return value if special is None else F.when(special.isNotNull(), special).otherwise(value)
+
+
+def exact_mean(total: Column, n: Column, special: Column | None = None) -> Column:
+    """Mean from a micro-unit total and a count; NULL when nothing was counted.
+
+    With ``special`` (the sum of NaN and infinite readings) the mean is NaN or
+    infinite whenever such a reading was counted.
+    """
+    mean = F.try_divide(units_value(total), n.cast("double"))
+    return mean if special is None else F.when(special.isNotNull(), special).otherwise(mean)
 
 
 def point_id_from_tag(tag: Column | str) -> Column:

@@ -61,7 +61,7 @@ def feed_rows(readings: DataFrame, targets: DataFrame, width="2 minutes",
     stats = bucket_stats(wanted, width, keys=("pointconfig_id", *extra_keys), bucket="timestamp")
     rows = stats.join(targets, "pointconfig_id", "inner")
     return rows.select(*extra_keys, "type", sensor_label("pointconfig_id").alias("name"), "timestamp",
-                       exact_mean(F.col("total"), F.col("n")).alias("Value"))
+                       exact_mean(F.col("total"), F.col("n"), F.col("special")).alias("Value"))
 
 
 def telemetry_feed(measure: DataFrame, points: DataFrame, equipment: DataFrame, registry: DataFrame,

@@ -265,4 +265,5 @@ def archive_line_counts(spark: SparkSession, target: str) -> DataFrame:
     lines = listing.mapInArrow(_piece_reader(target, ["_line"]), "path string, member_name string, _line string")
     counted = lines.groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
     listed = spark.createDataFrame([(p,) for p in list_archives(target)], "path string")
-    return listed.join(counted, "path", "left").select("path", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+    rows = F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    return listed.join(counted, "path", "left").select("path", rows)

@@ -61,7 +61,8 @@ def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
         rows = (batch.join(targets, "pointconfig_id", "inner")
                 .select("type", sensor_label("pointconfig_id").alias("name"),
                         instant_to_ntz(F.col("window.start")).alias("timestamp"),
-                        exact_mean(F.col("total"), F.col("n")).alias("Value"), "last_received"))
+                        exact_mean(F.col("total"), F.col("n"), F.col("special")).alias("Value"),
+                        "last_received"))
         rows = rows.persist()
         try:
             stamp = read_stamp(batch_id)

@@ -29,7 +29,8 @@ def batch_log_writer(target: str) -> Callable[[DataFrame, int], None]:
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the last batch for every key of an update-mode log."""
     newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
+    ranked = log.withColumn("_rank", F.row_number().over(newest))
+    return ranked.where(F.col("_rank") == 1).drop("_rank", "batch_id")
 
 
 def read_batch_log(spark: SparkSession, target: str, schema: str) -> DataFrame:

@@ -81,7 +81,20 @@ def test_empty_network_still_delivers_the_other(spark, tmp_path: Path):
 
 
 def test_merge_is_count_weighted(spark):
-    partials = spark.createDataFrame([(1, ts(0), 1, 10_000_000), (1, ts(0), 3, 6_000_000)],
-                                     "p long, bucket timestamp_ntz, n long, total long")
+    partials = spark.createDataFrame([(1, ts(0), 1, 10_000_000, None), (1, ts(0), 3, 6_000_000, None)],
+                                     "p long, bucket timestamp_ntz, n long, total long, special double")
     [row] = merge_stats(partials, ["p", "bucket"]).collect()
     assert row.n == 4 and row.mean == 4.0
+
+
+def test_nan_and_infinite_readings_propagate(spark):
+    import math
+
+    measure, points, equipment, registry = edge_tables(spark)
+    odd = spark.createDataFrame([(1, ts(2, 10), float("nan"), ts(3)), (1, ts(6, 30), float("inf"), ts(7)),
+                                 (1, ts(0, 5), float("-inf"), ts(1))], measure.schema)
+    feed = telemetry_feed(measure.unionByName(odd), points, equipment, registry, ts(0), ts(6, 59))
+    got = {(r.type, r.name, r.timestamp): r.Value for r in feed.collect()}
+    assert got[("AGUA", "SEN_1", ts(0))] == 10.0 / 3  # minus infinity clamps to 0 and still counts
+    assert math.isnan(got[("AGUA", "SEN_1", ts(2))])
+    assert got[("AGUA", "SEN_1", ts(6))] == float("inf")
