@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrofeed.jobs import params as P
 from hydrofeed.jobs.tables import Tables
 from hydrofeed.operators import approx, quality
 from hydrofeed.operators.filters import filter_time_range
 from hydrofeed.operators.joins import join_equipment
-from hydrofeed.plans.telemetry import export_targets
+from hydrofeed.plans.telemetry import export_targets, targets_fit
 
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +38,8 @@ def active_sensors_approx(spark: SparkSession, tables_dir: str, start=P.EXPORT_S
     """Estimated distinct reporting sensors per network and day, under the feed rule."""
     t = Tables(spark, tables_dir)
     targets = export_targets(t.points, t.equipment, t.registry)
+    if targets_fit(t.registry):
+        targets = F.broadcast(targets)
     readings = filter_time_range(t.measure, start, end).join(targets, "pointconfig_id", "inner")
     return approx.active_sensors(readings)
 

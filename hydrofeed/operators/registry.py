@@ -40,13 +40,18 @@ def select_registered(measure: DataFrame, registry: DataFrame, network: str | No
     """Readings of registered sensors, one row per reading and network it is registered in.
 
     With ``network`` only that network is kept and the result is a semi-join
-    (no ``type`` column is needed to route it).
+    (no ``type`` column is needed to route it). The targets are broadcast when
+    the registry, which bounds them, is small enough.
     """
+    from hydrofeed.operators.sizing import fits_broadcast
+
+    small = fits_broadcast(registry)
     targets = registered_points(registry, networks)
     if network is not None:
         ids = targets.where(F.col("type") == network).select(F.col("point_id").alias("pointconfig_id"))
-        return measure.join(ids, "pointconfig_id", "left_semi")
+        return measure.join(F.broadcast(ids) if small else ids, "pointconfig_id", "left_semi")
     targets = targets.select("type", F.col("point_id").alias("pointconfig_id"))
+    targets = F.broadcast(targets) if small else targets
     return measure.join(targets, "pointconfig_id", "inner").select("type", *measure.columns)
 
 

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from hydrofeed.functions import add_micros, grid_floor, ntz_literal, width_micros
 from hydrofeed.operators.filters import TimeLike, as_datetime
 from hydrofeed.operators.quality import first_run_after
-from hydrofeed.operators.sizing import fits_broadcast
-from hydrofeed.plans.telemetry import export_targets, feed_rows
+from hydrofeed.plans.telemetry import export_targets, feed_rows, targets_fit
 from hydrofeed.sources.tables import spread_small_scan
 
 # Values of two sendings are the same when their relative difference is at most this.
@@ -43,7 +42,7 @@ def replay_runs(measure: DataFrame, points: DataFrame, equipment: DataFrame, reg
                 width="2 minutes") -> DataFrame:
     """``run_ts, type, name, timestamp, Value`` for every run with ``from_ts <= run_ts <= to_ts``."""
     targets = export_targets(points, equipment, registry)
-    small = fits_broadcast(targets)
+    small = targets_fit(registry)
     point_ids = targets.select("pointconfig_id").distinct()
     wanted = measure.join(F.broadcast(point_ids) if small else point_ids, "pointconfig_id", "left_semi")
     runs = expand_runs(spread_small_scan(wanted), from_ts, to_ts, every, lookback)

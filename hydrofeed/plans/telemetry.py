@@ -37,12 +37,25 @@ FEED_COLUMNS = ("type", "name", "timestamp", "Value")
 
 def export_targets(points: DataFrame, equipment: DataFrame, registry: DataFrame,
                    networks: Sequence[str] = NETWORKS) -> DataFrame:
-    """``(type, pointconfig_id)`` of every registered point configured on existing equipment."""
+    """``(type, pointconfig_id)`` of every registered point configured on existing equipment.
+
+    There are at most as many targets as registry rows (point and equipment
+    ids are unique), so :func:`targets_fit` checks the registry's size.
+    """
     targets = registered_points(registry, networks).select("type", F.col("point_id").alias("pointconfig_id"))
     equipped = equipped_points(points, equipment, checked=False).select("pointconfig_id")
     return targets.join(equipped, "pointconfig_id", "inner")
 
 
+def targets_fit(registry: DataFrame) -> bool:
+    """Whether the export targets built from ``registry`` may be broadcast.
+
+    Counting the registry (one scan of a small table) bounds the targets
+    without running the joins that build them.
+    """
+    return fits_broadcast(registry)
+
+
 def feed_rows(readings: DataFrame, targets: DataFrame, width="2 minutes",
               extra_keys: Sequence[str] = (), small: bool | None = None) -> DataFrame:
     """Roll filtered readings up into feed rows for the given export targets.
@@ -69,7 +82,8 @@ def telemetry_feed(measure: DataFrame, points: DataFrame, equipment: DataFrame,
                    networks: Sequence[str] = NETWORKS) -> DataFrame:
     """Both networks' feed over ``[start, end]``: ``type, name, timestamp, Value``."""
     readings = filter_time_range(measure, start, end)
-    return feed_rows(readings, export_targets(points, equipment, registry, networks), width)
+    targets = export_targets(points, equipment, registry, networks)
+    return feed_rows(readings, targets, width, small=targets_fit(registry))
 
 
 def telemetry_feed_network(measure: DataFrame, points: DataFrame, equipment: DataFrame,
@@ -98,4 +112,4 @@ def telemetry_backfill(measure: DataFrame, points: DataFrame, equipment: DataFra
     """
     chunked = assign_chunks(measure, start, end, days, gapless)
     targets = export_targets(points, equipment, registry)
-    return feed_rows(chunked, targets, width, extra_keys=("chunk",))
+    return feed_rows(chunked, targets, width, extra_keys=("chunk",), small=targets_fit(registry))
