@@ -96,3 +96,43 @@ def test_silence_gaps_equal_brute_force(spark, times, threshold):
         expected += [(point, T0 + dt.timedelta(seconds=a), T0 + dt.timedelta(seconds=b))
                      for a, b in zip(distinct, distinct[1:]) if b - a > limit]
     assert got == sorted(expected)
+
+
+def expected_period(text):
+    """The period rules, written plainly: four formats, no surrounding spaces, real dates only."""
+    import re
+
+    forms = [(r"(\d{4})-(\d{1,2})-(\d{1,2})", (1, 2, 3)),
+             (r"(\d{4})-(\d{1,2})-(\d{1,2}) ([01]\d|2[0-3]):[0-5]\d:[0-5]\d", (1, 2, 3)),
+             (r"(\d{1,2})/(\d{1,2})/(\d{4})", (3, 2, 1)),
+             (r"(\d{1,2})/(\d{4})", (2, 1, None))]
+    for pattern, (y, m, d) in forms:
+        match = re.fullmatch(pattern, text)
+        if match:
+            try:
+                return dt.date(int(match.group(y)), int(match.group(m)), int(match.group(d)) if d else 1)
+            except ValueError:
+                return None
+    return None
+
+
+# Period strings are generated, so they are made up for the test.
+number = st.integers(0, 40).map(str) | st.integers(0, 9).map(lambda v: f"0{v}")
+year = st.integers(1000, 2999).map(str)
+period_text = st.one_of(
+    st.builds(lambda y, m, d: f"{y}-{m}-{d}", year, number, number),
+    st.builds(lambda y, m, d, h: f"{y}-{m}-{d} {h:02d}:30:00", year, number, number, st.integers(0, 25)),
+    st.builds(lambda d, m, y: f"{d}/{m}/{y}", number, number, year),
+    st.builds(lambda m, y: f"{m}/{y}", number, year),
+    st.builds(lambda m, y, pad: f"{pad}{m}/{y}{pad}", number, year, st.sampled_from([" ", "  "])),
+    st.text(alphabet="0123456789/- :x", max_size=12),
+)
+
+
+@SETTINGS
+@given(st.lists(period_text, min_size=1, max_size=40))
+def test_periods_follow_the_rules(spark, texts):
+    from hydrofeed.functions import parse_period
+
+    df = spark.createDataFrame([(t,) for t in texts], "p string").select("p", parse_period("p").alias("d"))
+    assert {r.p: r.d for r in df.collect()} == {t: expected_period(t) for t in texts}
