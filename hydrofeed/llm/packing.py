@@ -8,6 +8,7 @@ Pieces then find their place by their rank among the pieces of the same length.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -75,6 +76,7 @@ class UnitEncoder:
     """Token ids of many texts, from a table of the units that this worker has met."""
 
     def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use all cores already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
