@@ -36,11 +36,14 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     found = secrets.find_secrets(read_table(spark, root, "documents"))
     basic = ("assign", "access", "hex")
 
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     return found.select(
-        "doc_id", *(F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in basic),
+        "doc_id", *(count(k).alias(f"n_{k}") for k in basic),
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"), joined("secrets").alias("spans"))
 
 

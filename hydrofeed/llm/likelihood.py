@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hydrofeed.llm.text import LOWER, from_bytes, slices, text_bytes, word_hashes, word_places, written
 
-FREQUENT_WORDS = 100_000
+FREQUENT_WORDS = 400_000
 SPACE_MARK = "▁"
 
 
@@ -127,8 +127,9 @@ def score_documents(documents: DataFrame, learn: Column, model_file: str, freque
     and score (subword model). Texts are lower-cased (A to Z); a null text is empty and
     has the end alone. Repeated rows are scored each.
 
-    The ``frequent`` most counted words are looked up where the text is read; only the rest
-    are joined, so no word has more than its share of a shuffle.
+    Words that make up at least one in ``frequent`` tokens, at most that many, are looked up
+    where the text is read; only the rest are joined, so no word has more than its share of a
+    shuffle.
     """
     with open(model_file, "rb") as f:
         model = f.read()
@@ -151,7 +152,7 @@ def score_documents(documents: DataFrame, learn: Column, model_file: str, freque
         return np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
 
     words = written(counted.mapInArrow(spell, "hash long, n long, spelled double"), "spelled")
-    top = np.array([(r["hash"], r["n"], r["spelled"]) for r in words.orderBy(F.desc("n"), "hash").limit(frequent).collect()],
+    top = np.array([(r["hash"], r["n"], r["spelled"]) for r in words.where(F.col("n") * frequent >= max(tokens, 1)).collect()],
                    [("hash", "i8"), ("n", "i8"), ("spelled", "f8")])
     table = context.broadcast(np.sort(top, order="hash"))
 

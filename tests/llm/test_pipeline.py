@@ -1,4 +1,5 @@
 import os
+from hashlib import sha256
 
 import pytest
 
@@ -34,4 +35,12 @@ def test_stages_take_odd_rows_and_keep_the_columns(spark, tmp_path):
     jobs.url_verdicts, jobs.near_duplicate_groups, jobs.secret_spans, jobs.quality_verdicts, jobs.text_likelihoods,
     jobs.packed_sequences, jobs.benchmark_passages, jobs.token_counts, jobs.document_languages, jobs.repeated_passages])
 def test_jobs_take_tables_with_odd_rows(spark, tables_root, job):
-    assert job(spark, str(tables_root / "odd")).count() > 0
+    assert len(job(spark, str(tables_root / "odd")).collect()) > 0
+
+
+def test_span_checksums(spark, tmp_path):
+    # Made-up credentials.
+    spark.createDataFrame([(1, "é token=abcdefabcdefabcdef"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: tuple(r)[1:] for r in jobs.secret_spans(spark, str(tmp_path)).collect()}
+    assert found[1] == (1, 0, 1, sha256(b"assign:2:26,hex:8:26").hexdigest(), "assign:2:26,hex:8:26")
+    assert found[2] == (0, 0, 0, sha256(b"").hexdigest(), "")
