@@ -83,14 +83,20 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: t
     input named ``secrets`` is replaced.
     """
     content, spans = free_name(documents, "content"), free_name(documents, "spans")
-    new = written(scan_contents(documents, ledger, rules), "secrets")
-    known = new if ledger is None else ledger.select(new.columns).union(new)
-    kinds = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.version), F.struct(F.lit(i).alias("rank"), F.lit(r.kind).alias("kind")))))
-    found = (known.where(F.size("findings") > 0).select("content", F.explode("findings").alias("found"))
-             .where(F.col("found.version").isin([r.version for r in rules]))
-             .select("content", kinds[F.col("found.version")].alias("rule"), F.explode("found.spans").alias("span"))
-             .groupBy("content").agg(F.array_sort(F.collect_set(F.struct("span.start", "rule.rank", "rule.kind", "span.end"))).alias("spans"))
-             .select(F.col("content").alias(content), F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias(spans)))
+    known = written(scan_contents(documents, ledger, rules), "secrets")
+    if ledger is not None:
+        both = ledger.select(known.columns).union(known).groupBy("content")
+        known = written(both.agg(F.flatten(F.collect_list("findings")).alias("findings")), "secrets")
+
+    def placed(found):
+        """One version's findings in the order and with the kind of its rule; none if the rule isn't asked for."""
+        rank = F.array_position(F.array(*(F.lit(r.version) for r in rules)), found["version"])
+        kind = F.element_at(F.array(F.lit(None), *(F.lit(r.kind) for r in rules)), (rank + 1).cast("int"))
+        return F.when(rank > 0, F.transform(found["spans"], lambda s: F.struct(s["start"].alias("start"), rank.alias("rank"), kind.alias("kind"), s["end"].alias("end")))).otherwise(F.array())
+
+    # One row for each content and nothing between the files and the join, so that Spark can split a content that many documents share.
+    found = known.where(F.size("findings") > 0).select(F.col("content").alias(content), F.transform(
+        F.array_sort(F.array_distinct(F.flatten(F.transform("findings", placed)))), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias(spans))
     address = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
     return (documents.withColumn(content, address).join(found, content, "left")
             .withColumn("secrets", F.coalesce(spans, F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>"))).drop(content, spans))
