@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrofeed.llm.text import LOWER, free_name, run_hashes, slices, text_bytes, windows, word_hashes, word_places, written
+from hydrofeed.llm.tokens import release_copies
 
 SKETCH = 32
 #: Of two sketches' 32 smallest hashes, documents of similarity 0.8 share fewer than 13 with a chance of 2e-7.
@@ -142,6 +143,7 @@ def link_members(members: DataFrame, compare: Callable[[pa.Table], Callable], bl
     pivot. Members that end up apart from the pivot then meet every block.
     """
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_copies()
         for table, edges in whole_groups(batches, "group", "block"):
             nodes, a, b = table["node"].to_numpy(), [], []
             for start, end in zip(edges[:-1], edges[1:], strict=True):
@@ -205,6 +207,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, blo
         raise ValueError("sketches are sized for a similarity of 80 percent or more")
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_copies()
         for batch in slices(batches):
             hashes, first = shingle_sets(batch.column("text"), words)
             counts = np.diff(first)

@@ -84,6 +84,12 @@ def distinct(units: pa.Array) -> tuple[list[str], np.ndarray]:
     return units.take(pa.array(sample)).to_numpy(zero_copy_only=False).tolist(), which
 
 
+def release_copies() -> None:
+    """Free what earlier jobs kept in this worker, before a step that needs the memory."""
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+
+
 class PieceCounter:
     """Token counts of units: a shared table of frequent ones, then this worker's own table."""
 
