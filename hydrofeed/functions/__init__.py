@@ -7,9 +7,8 @@ from hydrofeed.functions.columns import (
     SENSOR_PREFIX,
     add_micros,
     clamp_negative,
-    exact_mean,
-    exact_total,
     grid_floor,
+    mean_of,
     micros_since,
     instant_to_ntz,
     ntz_literal,
@@ -18,20 +17,17 @@ from hydrofeed.functions.columns import (
     period_missing,
     point_id_from_tag,
     previous_month,
-    reading_units,
     seconds_between,
     sensor_label,
     snapshot_key,
-    special_value,
     time_bucket,
-    units_value,
     width_micros,
 )
 
 __all__ = [
     "BUCKET_ORIGIN", "bucket_offset", "NETWORKS", "SENSOR_PREFIX", "add_micros", "clamp_negative",
-    "exact_mean", "exact_total", "grid_floor", "micros_since", "instant_to_ntz", "ntz_literal",
+    "mean_of", "grid_floor", "micros_since", "instant_to_ntz", "ntz_literal",
     "ntz_to_instant", "parse_period", "period_missing", "point_id_from_tag", "previous_month",
-    "reading_units", "seconds_between", "sensor_label", "snapshot_key", "special_value", "time_bucket",
-    "units_value", "width_micros"
+    "seconds_between", "sensor_label", "snapshot_key", "time_bucket",
+    "width_micros"
 ]

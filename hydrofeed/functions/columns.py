@@ -23,10 +23,6 @@ SENSOR_PREFIX = "SEN_"
 # The two networks that are exported: water and sewage.
 NETWORKS = ("AGUA", "ESGOTO")
 
-# Readings are summed as whole micro-units (six decimals) in 64-bit integers,
-# which makes sums exact and independent of how the rows are partitioned.
-READING_SCALE = 1_000_000
-
 _UNITS = {
     "microsecond": 1,
     "millisecond": 1_000,
@@ -127,44 +123,9 @@ def clamp_negative(value: Column | str) -> Column:
     return F.when(value < 0, F.lit(0.0)).otherwise(value)
 
 
-def _finite(value: Column) -> Column:
-    return ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-
-
-def reading_units(value: Column) -> Column:
-    """A finite reading in whole micro-units, for sums that do not depend on row order.
-
-    NaN and infinite readings have no units (NULL); :func:`special_value`
-    carries them. A sum overflows (and fails, in ANSI mode) only beyond 9.2e12
-    units.
-    """
-    return F.when(_finite(value), F.round(value * F.lit(float(READING_SCALE)))).cast("long")
-
-
-def special_value(value: Column) -> Column:
-    """A NaN or infinite reading, else NULL; summed apart so it propagates as in SQL."""
-    return F.when(~_finite(value), value)
-
-
-def units_value(total: Column) -> Column:
-    """A micro-unit sum back as a reading value."""
-    return total.cast("double") / F.lit(float(READING_SCALE))
-
-
-def exact_total(total: Column, special: Column | None = None) -> Column:
-    """Sum of readings from its micro-unit part and its NaN/infinite part."""
-    value = units_value(total)
-    return value if special is None else F.when(special.isNotNull(), special).otherwise(value)
-
-
-def exact_mean(total: Column, n: Column, special: Column | None = None) -> Column:
-    """Mean from a micro-unit total and a count; NULL when nothing was counted.
-
-    With ``special`` (the sum of NaN and infinite readings) the mean is NaN or
-    infinite whenever such a reading was counted.
-    """
-    mean = F.try_divide(units_value(total), n.cast("double"))
-    return mean if special is None else F.when(special.isNotNull(), special).otherwise(mean)
+def mean_of(total: Column, n: Column) -> Column:
+    """Mean from a total and a count; NULL when nothing was counted."""
+    return F.try_divide(total, n.cast("double"))
 
 
 def point_id_from_tag(tag: Column | str) -> Column:
@@ -194,15 +155,15 @@ def instant_to_ntz(ts: Column) -> Column:
 
 
 # Accepted spellings of a requested consumption period.
-_ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-_ISO_DATETIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{2}):(\d{2}):(\d{2})$"
-_DAY_MONTH_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_MONTH_YEAR = r"^(\d{1,2})/(\d{4})$"
+_ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
+_ISO_DATETIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{2}):(\d{2}):(\d{2})\z"
+_DAY_MONTH_YEAR = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_MONTH_YEAR = r"^(\d{1,2})/(\d{4})\z"
 
 
 def _date_of(year: Column, month: Column, day: Column) -> Column:
     text = F.format_string("%04d-%02d-%02d", year.cast("int"), month.cast("int"), day.cast("int"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+    return F.when(year.cast("int") > 0, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_period(text: Column | str) -> Column:

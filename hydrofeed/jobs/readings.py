@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrofeed.functions import time_bucket as bucket_expr
-from hydrofeed.functions import exact_total
 from hydrofeed.jobs import params as P
 from hydrofeed.jobs.tables import Tables
 from hydrofeed.operators import filters, joins, ordering, rollup
@@ -94,7 +93,7 @@ def bucket_stats(spark: SparkSession, tables_dir: str, start=P.EXPORT_START, end
                                                       "equipmentinstallation_id"))
     return stats.select(F.col("pointconfig_id").alias("point_id"), "equipment_name",
                         "equipmentinstallation_id", "bucket", "n",
-                        exact_total(F.col("total"), F.col("special")).alias("total"))
+                        "total")
 
 
 def merge_stats(spark: SparkSession, tables_dir: str, width="2 minutes") -> DataFrame:

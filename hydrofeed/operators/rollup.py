@@ -1,7 +1,7 @@
 """Time-bucket rollups of readings: mergeable partials, their merge, coverage.
 
-A bucket's statistics are a count ``n`` of non-NULL readings and an exact
-micro-unit ``total`` of the readings with negatives counted as 0. Partials from
+A bucket's statistics are a count ``n`` of non-NULL readings and the
+``total`` of the readings with negatives counted as 0. Partials from
 separate runs (per arrival day, per chunk, per file) merge by adding both, and
 the mean is ``total / n``: weighted by count, never a mean of means. Spark
 aggregates them in two phases (map-side partial, then final), so a hot point
@@ -15,29 +15,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import clamp_negative, exact_mean, reading_units, special_value, time_bucket
+from hydrofeed.functions import clamp_negative, mean_of, time_bucket
 
 
 def bucket_stats(readings: DataFrame, width="2 minutes", keys: Sequence[str] = ("pointconfig_id",),
                  ts: str = "measure_datetime", value: str = "calculated_measure",
                  bucket: str = "bucket") -> DataFrame:
-    """Partial statistics per ``keys`` and bucket: ``n``, exact ``total`` and ``special``.
+    """Partial statistics per ``keys`` and bucket: ``n`` and ``total``.
 
-    ``total`` sums finite readings in micro-units, ``special`` sums NaN and
-    infinite ones (NULL when there are none). Buckets with no reading have no
-    row; a bucket whose readings are all NULL has ``n = 0`` and a NULL total.
+    Totals are doubles, so they hold readings of any size, NaN and infinity
+    included. Buckets with no reading have no row; a bucket whose readings are all NULL has ``n = 0`` and a NULL total.
     """
     clamped = clamp_negative(value)
     return (readings.groupBy(*keys, time_bucket(ts, width).alias(bucket))
-            .agg(F.count(clamped).alias("n"), F.sum(reading_units(clamped)).alias("total"),
-                 F.sum(special_value(clamped)).alias("special")))
+            .agg(F.count(clamped).alias("n"), F.sum(clamped).alias("total")))
 
 
 def merge_stats(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge partials per ``keys``: summed ``n``, and ``mean`` = summed total / n (NULL when n is 0)."""
-    merged = stats.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
-                                      F.sum("special").alias("special"))
-    return merged.select(*keys, "n", exact_mean(F.col("total"), F.col("n"), F.col("special")).alias("mean"))
+    merged = stats.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    return merged.select(*keys, "n", mean_of(F.col("total"), F.col("n")).alias("mean"))
 
 
 def bucket_means(readings: DataFrame, width="2 minutes", keys: Sequence[str] = ("pointconfig_id",),
@@ -45,7 +42,7 @@ def bucket_means(readings: DataFrame, width="2 minutes", keys: Sequence[str] = (
                  bucket: str = "bucket") -> DataFrame:
     """Count and clamped mean of readings per ``keys`` and bucket, in one aggregation."""
     stats = bucket_stats(readings, width, keys, ts, value, bucket)
-    return stats.select(*keys, bucket, "n", exact_mean(F.col("total"), F.col("n"), F.col("special")).alias("mean"))
+    return stats.select(*keys, bucket, "n", mean_of(F.col("total"), F.col("n")).alias("mean"))
 
 
 def point_coverage(readings: DataFrame, equipped: DataFrame) -> DataFrame:

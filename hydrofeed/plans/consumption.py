@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import (exact_total, parse_period, period_missing, previous_month,
-                                 reading_units, snapshot_key, special_value)
+from hydrofeed.functions import (parse_period, period_missing, previous_month,
+                                 snapshot_key)
 from hydrofeed.operators.filters import TimeLike, as_datetime
 
 DELIVERY_COLUMNS = ("datetime", "tag", "value", "profit", "connections")
@@ -74,8 +74,8 @@ def missing_periods(mart: DataFrame, requests: DataFrame) -> DataFrame:
                                                                                  "requests")
 
 
-def _exact_sum(column: str):
-    return exact_total(F.sum(reading_units(F.col(column))), F.sum(special_value(F.col(column))))
+def _total(column: str):
+    return F.sum(column).cast("double")
 
 
 def snapshot_totals(mart: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ def snapshot_totals(mart: DataFrame) -> DataFrame:
     return mart.groupBy("ref_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("tag").alias("tags"),
-        _exact_sum("value").alias("value_sum"),
-        _exact_sum("profit").alias("profit_sum"),
+        _total("value").alias("value_sum"),
+        _total("profit").alias("profit_sum"),
         F.count_if(F.col("connections").isNull()).alias("connections_null"),
         F.min("datetime").alias("first_day"),
         F.max("datetime").alias("last_day"))

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import NETWORKS, exact_mean, sensor_label
+from hydrofeed.functions import NETWORKS, mean_of, sensor_label
 from hydrofeed.operators.chunks import assign_chunks
 from hydrofeed.operators.filters import (TimeLike, filter_received_by, filter_time_range,
                                          lookback_bounds)
@@ -74,7 +74,7 @@ def feed_rows(readings: DataFrame, targets: DataFrame, width="2 minutes",
     stats = bucket_stats(wanted, width, keys=("pointconfig_id", *extra_keys), bucket="timestamp")
     rows = stats.join(targets, "pointconfig_id", "inner")
     return rows.select(*extra_keys, "type", sensor_label("pointconfig_id").alias("name"), "timestamp",
-                       exact_mean(F.col("total"), F.col("n"), F.col("special")).alias("Value"))
+                       mean_of(F.col("total"), F.col("n")).alias("Value"))
 
 
 def telemetry_feed(measure: DataFrame, points: DataFrame, equipment: DataFrame, registry: DataFrame,

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import (exact_mean, instant_to_ntz, micros_since, ntz_literal, ntz_to_instant,
+from hydrofeed.functions import (instant_to_ntz, mean_of, micros_since, ntz_literal, ntz_to_instant,
                                  sensor_label, time_bucket, width_micros)
 from hydrofeed.operators.registry import registered_points
 from hydrofeed.sinks import archives, naming
@@ -61,7 +61,7 @@ def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
         rows = (batch.join(targets, "pointconfig_id", "inner")
                 .select("type", sensor_label("pointconfig_id").alias("name"),
                         instant_to_ntz(F.col("window.start")).alias("timestamp"),
-                        exact_mean(F.col("total"), F.col("n"), F.col("special")).alias("Value"),
+                        mean_of(F.col("total"), F.col("n")).alias("Value"),
                         "last_received"))
         rows = rows.persist()
         try:

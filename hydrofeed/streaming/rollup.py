@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import (bucket_offset, clamp_negative, exact_mean, instant_to_ntz,
-                                 ntz_to_instant, reading_units, special_value, width_micros)
+from hydrofeed.functions import (bucket_offset, clamp_negative, instant_to_ntz, mean_of,
+                                 ntz_to_instant, width_micros)
 from hydrofeed.operators.joins import equipped_points
 
 def window_offset(width) -> str:
@@ -28,7 +28,7 @@ def with_event_time(readings: DataFrame) -> DataFrame:
 
 def stream_bucket_stats(readings: DataFrame, points: DataFrame, equipment: DataFrame,
                         width="2 minutes", lateness="2 hours") -> DataFrame:
-    """Per point and bucket: ``n``, exact ``total``, ``special`` and ``last_received``, revised as readings arrive.
+    """Per point and bucket: ``n``, ``total`` and ``last_received``, revised as readings arrive.
 
     Only points configured on existing equipment count (a stream-static join
     with the small dimension). Readings later than ``lateness`` behind the
@@ -41,8 +41,7 @@ def stream_bucket_stats(readings: DataFrame, points: DataFrame, equipment: DataF
     v = clamp_negative("calculated_measure")
     grouped = timed.groupBy("pointconfig_id", F.window("event_time", f"{w} microseconds",
                                                        f"{w} microseconds", window_offset(width)))
-    return grouped.agg(F.count(v).alias("n"), F.sum(reading_units(v)).alias("total"),
-                       F.sum(special_value(v)).alias("special"), F.max("received_at").alias("last_received"))
+    return grouped.agg(F.count(v).alias("n"), F.sum(v).alias("total"), F.max("received_at").alias("last_received"))
 
 
 def stream_bucket_avg(readings: DataFrame, points: DataFrame, equipment: DataFrame, width="2 minutes",
@@ -51,7 +50,7 @@ def stream_bucket_avg(readings: DataFrame, points: DataFrame, equipment: DataFra
     stats = stream_bucket_stats(readings, points, equipment, width, lateness)
     return stats.select(F.col("pointconfig_id").alias("point_id"),
                         instant_to_ntz(F.col("window.start")).alias("bucket"), "n",
-                        exact_mean(F.col("total"), F.col("n"), F.col("special")).alias("mean"))
+                        mean_of(F.col("total"), F.col("n")).alias("mean"))
 
 
 def stream_point_coverage(readings: DataFrame, points: DataFrame, equipment: DataFrame) -> DataFrame:

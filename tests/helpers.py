@@ -60,12 +60,14 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(actual: tuple[list[str], list[tuple]], expected: tuple[list[str], list[tuple]]):
-    a_cols, a_rows = actual
-    e_cols, e_rows = expected
-    assert [c.lower() for c in a_cols] == [c.lower() for c in e_cols], (a_cols, e_cols)
-    a, e = norm_rows(a_rows), norm_rows(e_rows)
-    missing = e - a
-    extra = a - e
-    assert not missing and not extra, (
-        f"{len(a_rows)} rows vs {len(e_rows)} expected; "
-        f"missing {list(missing.items())[:5]}; extra {list(extra.items())[:5]}")
+    """Same columns and rows in any order; sums of doubles may differ by a relative 1e-9."""
+    assert [c.lower() for c in actual[0]] == [c.lower() for c in expected[0]]
+    got, want = norm_rows(actual[1]), norm_rows(expected[1])
+
+    def rest(rows):
+        return sorted(rows.elements(), key=lambda row: ([str(v) for v in row if not isinstance(v, float)], [v for v in row if isinstance(v, float)]))
+
+    left, right = rest(got - want), rest(want - got)
+    assert len(left) == len(right), (left[:3], right[:3])
+    for a, b in zip(left, right, strict=True):
+        assert all(x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a, b, strict=True)), (a, b)

@@ -81,12 +81,19 @@ def test_empty_network_still_delivers_the_other(spark, tmp_path: Path):
 
 
 def test_merge_is_count_weighted(spark):
-    partials = spark.createDataFrame([(1, ts(0), 1, 10_000_000, None), (1, ts(0), 3, 6_000_000, None)],
-                                     "p long, bucket timestamp_ntz, n long, total long, special double")
+    partials = spark.createDataFrame([(1, ts(0), 1, 10.0), (1, ts(0), 3, 6.0)],
+                                     "p long, bucket timestamp_ntz, n long, total double")
     [row] = merge_stats(partials, ["p", "bucket"]).collect()
     assert row.n == 4 and row.mean == 4.0
 
 
+def test_tiny_and_huge_readings_keep_their_values(spark):
+    measure, points, equipment, registry = edge_tables(spark)
+    odd = spark.createDataFrame([(1, ts(2, 10), 4e-7, ts(3)), (1, ts(6, 30), 1e13, ts(7)), (1, ts(6, 40), 3e13, ts(7))], measure.schema)
+    only = telemetry_feed(odd, points, equipment, registry, ts(0), ts(6, 59)).where("type = 'AGUA' and name = 'SEN_1'").collect()
+    assert {r.timestamp: r.Value for r in only} == {ts(2): 4e-7, ts(6): 2e13}
+
+
 def test_nan_and_infinite_readings_propagate(spark):
     import math
 
