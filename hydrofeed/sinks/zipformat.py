@@ -52,6 +52,8 @@ class FragmentWriter:
         self.sink.write(out)
 
 
+# The three functions below follow crc32_combine of zlib (Copyright (C) 1995-2024 Jean-loup Gailly
+# and Mark Adler, zlib licence), rewritten in Python.
 def _gf2_times(matrix: list[int], vector: int) -> int:
     total, row = 0, 0
     while vector:
