@@ -88,8 +88,8 @@ def publish_exports(spark: SparkSession, tables_dir: str, as_of=P.RUN_AS_OF, sou
     return archives.archive_line_counts(spark, drop)
 
 
-def measure_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def measure_ingest(spark: SparkSession, tables_dir: str, target: str | None = None, load: str = "full") -> DataFrame:
     """Land the readings into a day-partitioned table; return the table read back."""
     target = target or scratch_path(spark, "landed")
-    ingest.measure_ingest(Tables(spark, tables_dir).measure, target)
+    ingest.measure_ingest(Tables(spark, tables_dir).measure, target, load)
     return ingest.read_landed(spark, target)

@@ -23,9 +23,13 @@ def filter_time_range(measure: DataFrame, start: TimeLike, end: TimeLike,
     """Readings with ``start <= column <= end``, both ends included.
 
     The predicate is on the raw timestamp, so it reaches the Parquet scan as a
-    pushed filter and prunes row groups.
+    pushed filter and prunes row groups. Readings that carry the ``day`` they were
+    landed under are filtered by it too, so other days' files aren't even listed.
     """
-    return measure.where(F.col(column).between(ntz_literal(as_datetime(start)), ntz_literal(as_datetime(end))))
+    start, end = as_datetime(start), as_datetime(end)
+    if column == "measure_datetime" and "day" in measure.columns:
+        measure = measure.where(F.col("day").between(F.lit(start.date()), F.lit(end.date())))
+    return measure.where(F.col(column).between(ntz_literal(start), ntz_literal(end)))
 
 
 def lookback_bounds(as_of: TimeLike, hours: float = 2) -> tuple[_dt.datetime, _dt.datetime]:

@@ -3,50 +3,55 @@
 A run at ``T`` sees readings received by ``T`` with times in ``[T - 2h, T]``.
 Read the other way round, a reading is sent by the runs at the polling
 instants between ``max(received_at, measure_datetime)`` and
-``measure_datetime + 2h``: at most five. Each reading is expanded to those
-runs (a bounded explode, no join against a run table) and the feed is rolled
-up with ``run_ts`` as one more grouping key.
+``measure_datetime + 2h``: at most five. Readings are first summed per point,
+bucket, first and last run; only these sums are expanded to their runs (a bounded
+explode, no join against a run table) and summed again per run. Both steps use the
+same partitioning by point and bucket, so the readings are shuffled once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import add_micros, grid_floor, ntz_literal, width_micros
-from hydrofeed.operators.filters import TimeLike, as_datetime
+from hydrofeed.functions import add_micros, clamp_negative, grid_floor, ntz_literal, time_bucket, width_micros
+from hydrofeed.operators.filters import TimeLike, as_datetime, filter_received_by, filter_time_range
 from hydrofeed.operators.quality import first_run_after
-from hydrofeed.plans.telemetry import export_targets, feed_rows, targets_fit
-from hydrofeed.sources.tables import spread_small_scan
+from hydrofeed.plans.telemetry import export_targets, label_buckets, targets_fit
 
 # Values of two sendings are the same when their relative difference is at most this.
 RESEND_TOLERANCE = 1e-9
 
 
-def expand_runs(measure: DataFrame, from_ts: TimeLike, to_ts: TimeLike, every="30 minutes",
-                lookback="2 hours") -> DataFrame:
-    """One row per reading and polling run that sees it, with ``run_ts``."""
-    step = width_micros(every)
-    lo = F.greatest(F.col("received_at"), F.col("measure_datetime"), ntz_literal(as_datetime(from_ts)))
-    hi = F.least(add_micros(F.col("measure_datetime"), width_micros(lookback)), ntz_literal(as_datetime(to_ts)))
-    first = first_run_after(lo, every)
-    last = grid_floor(hi, every)
-    count = F.floor(F.timestamp_diff("MICROSECOND", first, last) / F.lit(step)) + 1
-    runs = F.when(count > 0, F.sequence(F.lit(0), (count - 1).cast("int")))
-    expanded = measure.withColumn("_k", F.explode(runs))
-    return expanded.withColumn("run_ts", add_micros(first, F.col("_k").cast("long") * F.lit(step))).drop("_k")
+def with_runs(measure: DataFrame, from_ts: TimeLike, to_ts: TimeLike, every="30 minutes",
+              lookback="2 hours") -> DataFrame:
+    """The readings that any polling run of the period sees, with the ``first_run`` and ``last_run`` that do."""
+    start, end = as_datetime(from_ts), as_datetime(to_ts)
+    reach = dt.timedelta(microseconds=width_micros(lookback))
+    seen = filter_received_by(filter_time_range(measure, start - reach, end), end)
+    lo = F.greatest(F.col("received_at"), F.col("measure_datetime"), ntz_literal(start))
+    hi = F.least(add_micros(F.col("measure_datetime"), width_micros(lookback)), ntz_literal(end))
+    runs = seen.withColumn("first_run", first_run_after(lo, every)).withColumn("last_run", grid_floor(hi, every))
+    return runs.where("first_run <= last_run")
 
 
 def replay_runs(measure: DataFrame, points: DataFrame, equipment: DataFrame, registry: DataFrame,
                 from_ts: TimeLike, to_ts: TimeLike, every="30 minutes", lookback="2 hours",
                 width="2 minutes") -> DataFrame:
     """``run_ts, type, name, timestamp, Value`` for every run with ``from_ts <= run_ts <= to_ts``."""
-    targets = export_targets(points, equipment, registry)
-    small = targets_fit(registry)
-    point_ids = targets.select("pointconfig_id").distinct()
-    wanted = measure.join(F.broadcast(point_ids) if small else point_ids, "pointconfig_id", "left_semi")
-    runs = expand_runs(spread_small_scan(wanted), from_ts, to_ts, every, lookback)
-    return feed_rows(runs, targets, width, extra_keys=("run_ts",), small=small)
+    value, step = clamp_negative("calculated_measure"), width_micros(every)
+    dealt = (with_runs(measure, from_ts, to_ts, every, lookback)
+             .select("pointconfig_id", time_bucket("measure_datetime", width).alias("timestamp"), "first_run", "last_run",
+                     value.alias("value")).repartition("pointconfig_id", "timestamp"))
+    sums = dealt.groupBy("pointconfig_id", "timestamp", "first_run", "last_run").agg(
+        F.count("value").alias("n"), F.sum("value").alias("total"))
+    later = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_run"), F.col("last_run")) / step)
+    runs = sums.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), later)))
+    stats = (runs.withColumn("run_ts", add_micros(F.col("first_run"), F.col("k") * step))
+             .groupBy("pointconfig_id", "timestamp", "run_ts").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    return label_buckets(stats, export_targets(points, equipment, registry), ("run_ts",), targets_fit(registry))
 
 
 def resend_revisions(replayed: DataFrame) -> DataFrame:

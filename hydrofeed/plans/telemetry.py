@@ -10,10 +10,10 @@ Feed rule, shared by every flow here:
   NULLs ignored (an all-NULL bucket gives NULL);
 * the output is ``type, name, timestamp, Value`` with ``name = SEN_<id>``.
 
-Plan shape: the three small dimensions are joined to each other first, the
-readings meet them once (a broadcast join while they are small), the rollup is
-a two-phase hash aggregation on ``(point, bucket[, chunk])``, and only then are
-rows fanned out to the networks a point is registered in.
+Plan shape: readings are rolled up first, by a two-phase hash aggregation on
+``(point, bucket[, chunk])``, so a point with many readings is combined inside each
+task. The three dimensions are joined to each other, and the buckets meet them once,
+which also fans them out to the networks a point is registered in.
 """
 
 from __future__ import annotations
@@ -65,14 +65,16 @@ def feed_rows(readings: DataFrame, targets: DataFrame, width="2 minutes",
     broadcast when a size check says they are ``small``; the check runs here
     unless the caller already made it.
     """
+    stats = bucket_stats(readings, width, keys=("pointconfig_id", *extra_keys), bucket="timestamp")
+    return label_buckets(stats, targets, extra_keys, small)
+
+
+def label_buckets(stats: DataFrame, targets: DataFrame, extra_keys: Sequence[str] = (),
+                  small: bool | None = None) -> DataFrame:
+    """Feed rows from the ``n`` and ``total`` of each point and ``timestamp``."""
     if small is None:
         small = fits_broadcast(targets)
-    point_ids = targets.select("pointconfig_id").distinct()
-    if small:
-        targets, point_ids = F.broadcast(targets), F.broadcast(point_ids)
-    wanted = readings.join(point_ids, "pointconfig_id", "left_semi")
-    stats = bucket_stats(wanted, width, keys=("pointconfig_id", *extra_keys), bucket="timestamp")
-    rows = stats.join(targets, "pointconfig_id", "inner")
+    rows = stats.join(F.broadcast(targets) if small else targets, "pointconfig_id", "inner")
     return rows.select(*extra_keys, "type", sensor_label("pointconfig_id").alias("name"), "timestamp",
                        mean_of(F.col("total"), F.col("n")).alias("Value"))
 

@@ -18,8 +18,11 @@ import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from hydrofeed.sinks.storage import filesystem, join_path
 from hydrofeed.sinks.zipformat import FragmentWriter
@@ -83,7 +86,7 @@ def _fragment_writer(staging: str, columns: Sequence[str], compress: bool):
                 continue
             frame = batch.to_pandas(integer_object_nulls=True, date_as_object=True)
             keys = frame["_key"]
-            cuts = [0] + [i for i in range(1, len(frame)) if keys.iat[i] != keys.iat[i - 1]] + [len(frame)]
+            cuts = [0, *(np.flatnonzero(keys.to_numpy()[1:] != keys.to_numpy()[:-1]) + 1).tolist(), len(frame)]
             for lo, hi in zip(cuts, cuts[1:]):
                 piece = frame.iloc[lo:hi]
                 key = piece["_key"].iat[0]
@@ -113,7 +116,9 @@ def write_fragments(rows: DataFrame, staging: str, columns: Sequence[str], order
     Returns one small row per fragment; their number is bounded by the number
     of sorted partitions plus the number of deliveries.
     """
-    ordered = rows.orderBy("_key", *order)
+    numbers = {f.name for f in rows.schema.fields if isinstance(f.dataType, FractionalType)}
+    # As text, NaN stays apart from NULL.
+    ordered = rows.orderBy("_key", *order).select(*(F.col(c).cast("string") if c in numbers else c for c in rows.columns))
     return ordered.mapInArrow(_fragment_writer(staging, columns, compress), FRAGMENT_SCHEMA).collect()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hydrofeed.sources.tables import MEASURE_SCHEMA, enforce_schema
 
 LANDED_SCHEMA = ("pointconfig_id bigint, measure_datetime timestamp_ntz, calculated_measure double, "
-                 "received_at timestamp_ntz, day date")
+                 "received_at timestamp_ntz, day date, load string")
 
 
 def with_day(measure: DataFrame) -> DataFrame:
@@ -16,18 +16,18 @@ def with_day(measure: DataFrame) -> DataFrame:
     return enforce_schema(measure, MEASURE_SCHEMA).withColumn("day", F.to_date("measure_datetime"))
 
 
-def measure_ingest(measure: DataFrame, target: str) -> None:
-    """Write every reading into ``target`` partitioned by ``day``.
+def measure_ingest(measure: DataFrame, target: str, load: str) -> None:
+    """Write every reading into ``target``, partitioned by ``day`` and, below it, by ``load``.
 
-    Days present in the input are replaced as a whole (dynamic partition
-    overwrite), so re-running over the same input gives the same table and
-    never a second copy; other days are untouched. There is no shuffle: each
-    task writes its own rows of each day, so a hot day is spread over every task.
+    ``load`` names this delivery of readings. Landing the same delivery again replaces
+    its own files; what other loads landed on the same days stays. There is no shuffle:
+    each task writes its own rows of each day, so a hot day is spread over every task.
     """
-    landed = with_day(measure)
+    landed = with_day(measure).withColumn("load", F.lit(load))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(target))
+     .partitionBy("day", "load").parquet(target))
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(target)
+    """The landed readings with their ``day``; time filters on them read only the days they need."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(target).drop("load")

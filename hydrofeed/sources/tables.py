@@ -95,22 +95,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return enforce_schema(df, SCHEMAS[name]) if name in SCHEMAS else df
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than there are cores.
-
-    For steps with heavy per-row work before their first shuffle (such as the
-    replay's expansion of each reading into its polling runs). A large table
-    arrives in many splits and is returned unchanged. A file with a single row
-    group is read by one task, which would then do all that work alone; a
-    round-robin repartition (no key, so no skew) lets every core share it.
-    Filters and column pruning still reach the scan below it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_measure(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "measure_raw")
 

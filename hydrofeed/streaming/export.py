@@ -1,20 +1,21 @@
-"""Continuous telemetry export, landing and late-drop reporting on a readings stream."""
+"""Continuous telemetry export and landing of a readings stream."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import (instant_to_ntz, mean_of, micros_since, ntz_literal, ntz_to_instant,
-                                 sensor_label, time_bucket, width_micros)
+from hydrofeed.functions import instant_to_ntz, mean_of, ntz_literal, sensor_label
 from hydrofeed.operators.registry import registered_points
 from hydrofeed.sinks import archives, naming
-from hydrofeed.sinks.ingest import with_day
+from hydrofeed.sinks.ingest import measure_ingest
 from hydrofeed.sinks.storage import filesystem, join_path
+from hydrofeed.sources.tables import MEASURE_SCHEMA, enforce_schema
 from hydrofeed.streaming.rollup import stream_bucket_stats
 
 FEED_ARCHIVE_COLUMNS = naming.TELEMETRY_HEADER
@@ -52,7 +53,8 @@ def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
     archive named like a scheduled run, stamped with the latest arrival time
     the batch holds (to the second), and always at least a second after the
     previous batch's stamp, so no two batches share a name. The stamp is
-    recorded per batch id: a re-run of the same batch writes the same names.
+    recorded per batch id: a re-run of the same batch writes the same names. A
+    batch without rows passes the stamp before it on.
     """
     read_stamp, write_stamp = _batch_stamps(target)
 
@@ -68,10 +70,12 @@ def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
             stamp = read_stamp(batch_id)
             if stamp is None:
                 latest = rows.agg(F.max("last_received").alias("s")).first().s
+                previous = read_stamp(batch_id - 1)
                 if latest is None:
+                    if previous is not None:
+                        write_stamp(batch_id, previous)
                     return
                 stamp = latest.replace(microsecond=0)
-                previous = read_stamp(batch_id - 1)
                 if previous is not None and stamp <= previous:
                     stamp = previous + dt.timedelta(seconds=1)
                 write_stamp(batch_id, stamp)
@@ -128,58 +132,18 @@ def latest_delivered(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_measure_ingest(readings: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
-    """Land a readings stream into ``target`` partitioned by day, exactly once.
+    """Land a readings stream into the day-partitioned table ``target``, exactly once.
 
-    The file sink records every committed batch in its metadata log, and
-    readers of ``target`` only see files listed there, so a stop and restart
-    neither loses nor repeats a row.
-    """
-    landed = with_day(readings)
-    return (landed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .partitionBy("day").outputMode("append")
-            .trigger(**(trigger or {"processingTime": "30 minutes"})).start(target))
-
-
-def late_drop_writer(target: str, lateness_micros: int, width="2 minutes") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function recording the readings the streaming rollup drops as late.
-
-    It follows Spark's rule for a windowed aggregation with a watermark: in
-    batch ``k`` a reading is dropped when its bucket ends at or before the
-    watermark of batch ``k - 1``, that is the latest event time of batches up
-    to ``k - 2`` minus the lateness bound. Both queries must read the same
-    source with the same batch limits. The latest event time after every batch
-    is recorded next to the report, so a restarted or re-run batch uses the
-    same watermark.
+    Every micro-batch is a load of its own, named by the query and the batch. A batch
+    that runs again after a failure replaces its own load, and nothing else in the
+    table, whether a batch job or another stream landed it.
     """
-    fs, base = filesystem(target)
-    marks = join_path(base, "_watermark")
-    w = width_micros(width)
+    query_id: Future[str] = Future()  # known once the query has started
 
-    def mark_path(batch_id: int) -> str:
-        return join_path(marks, f"{batch_id:012d}.json")
+    def land(batch: DataFrame, batch_id: int) -> None:
+        measure_ingest(batch, target, f"{query_id.result()}-{batch_id}")
 
-    def read_mark(batch_id: int):
-        if batch_id < 0:
-            return None
-        with fs.open_input_stream(mark_path(batch_id)) as f:
-            return json.loads(f.read().decode("utf-8"))["max_event_micros"]
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        fs.create_dir(marks, recursive=True)
-        previous = read_mark(batch_id - 1)
-        in_force = read_mark(batch_id - 2)
-        timed = batch.withColumn("_event", F.unix_micros(ntz_to_instant(F.col("measure_datetime"))))
-        top = timed.agg(F.max("_event").alias("m")).first().m
-        if in_force is not None:
-            bucket_end = micros_since(time_bucket("measure_datetime", width), "1970-01-01 00:00:00") + F.lit(w)
-            late = timed.where(bucket_end <= F.lit(in_force - lateness_micros)).drop("_event")
-        else:
-            late = timed.where(F.lit(False)).drop("_event")
-        late.write.mode("overwrite").parquet(join_path(target, f"batch_id={batch_id}"))
-        seen = [v for v in (previous, top) if v is not None]
-        current = max(seen) if seen else None
-        with fs.open_output_stream(mark_path(batch_id) + ".part") as f:
-            f.write(json.dumps({"max_event_micros": current}).encode("utf-8"))
-        fs.move(mark_path(batch_id) + ".part", mark_path(batch_id))
-
-    return record
+    query = (enforce_schema(readings, MEASURE_SCHEMA).writeStream.option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"processingTime": "30 minutes"})).foreachBatch(land).start())
+    query_id.set_result(query.id)
+    return query

@@ -4,19 +4,27 @@ Readings arrive in ``received_at`` order. Event time is the reading's own
 zoneless time, turned into an instant read as UTC (watermarks need
 ``timestamp``), so results do not depend on the session time zone. Buckets
 are Spark event-time windows offset so that they start on the same
-boundaries as the batch rollup; state holds one count and one exact total
-per point and bucket, and buckets older than the lateness bound are evicted.
+boundaries as the batch rollup; state holds one count and one total per point
+and bucket.
+
+Lateness is a property of the reading, not of what came before it: a reading
+counts when its own time and its arrival differ by at most the bound, and
+:func:`late_readings` has all others. Of the readings that count, none can lie
+more than twice the bound behind an earlier one, so a watermark of twice the
+bound evicts old buckets without ever dropping a reading, and a device clock
+set to a wrong year moves nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrofeed.functions import (bucket_offset, clamp_negative, instant_to_ntz, mean_of,
                                  ntz_to_instant, width_micros)
 from hydrofeed.operators.joins import equipped_points
 
+
 def window_offset(width) -> str:
     """``startTime`` that aligns Spark's windows with buckets counted from the origin."""
     return f"{bucket_offset(width)} microseconds"
@@ -26,18 +34,29 @@ def with_event_time(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_time", ntz_to_instant(F.col("measure_datetime")))
 
 
+def is_punctual(lateness) -> Column:
+    """Whether a reading arrived within ``lateness`` of its own time; false if either time is missing."""
+    gap = F.timestamp_diff("MICROSECOND", F.col("measure_datetime"), F.col("received_at"))
+    return F.coalesce(F.abs(gap) <= width_micros(lateness), F.lit(False))
+
+
+def late_readings(readings: DataFrame, lateness="2 hours") -> DataFrame:
+    """The readings that the streaming rollup leaves out, from a table or a stream."""
+    return readings.where(~is_punctual(lateness))
+
+
 def stream_bucket_stats(readings: DataFrame, points: DataFrame, equipment: DataFrame,
                         width="2 minutes", lateness="2 hours") -> DataFrame:
     """Per point and bucket: ``n``, ``total`` and ``last_received``, revised as readings arrive.
 
     Only points configured on existing equipment count (a stream-static join
-    with the small dimension). Readings later than ``lateness`` behind the
-    latest event time seen are dropped by the watermark.
+    with the small dimension), and only readings that arrived within
+    ``lateness`` of their own time.
     """
     equipped = equipped_points(points, equipment).select("pointconfig_id")
     w = width_micros(width)
-    joined = readings.join(equipped, "pointconfig_id", "inner")
-    timed = with_event_time(joined).withWatermark("event_time", lateness)
+    joined = readings.where(is_punctual(lateness)).join(equipped, "pointconfig_id", "inner")
+    timed = with_event_time(joined).withWatermark("event_time", f"{2 * width_micros(lateness)} microseconds")
     v = clamp_negative("calculated_measure")
     grouped = timed.groupBy("pointconfig_id", F.window("event_time", f"{w} microseconds",
                                                        f"{w} microseconds", window_offset(width)))

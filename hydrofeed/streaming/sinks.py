@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,9 +28,9 @@ def batch_log_writer(target: str) -> Callable[[DataFrame, int], None]:
 
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the last batch for every key of an update-mode log."""
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    ranked = log.withColumn("_rank", F.row_number().over(newest))
-    return ranked.where(F.col("_rank") == 1).drop("_rank", "batch_id")
+    columns = [c for c in log.columns if c != "batch_id"]
+    last = log.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("last"))
+    return last.select("last.*")
 
 
 def read_batch_log(spark: SparkSession, target: str, schema: str) -> DataFrame:

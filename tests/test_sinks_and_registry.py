@@ -53,7 +53,7 @@ def test_ingest_rerun_gives_same_table(spark, tmp_path: Path):
         "pointconfig_id long, measure_datetime timestamp_ntz, calculated_measure double, received_at timestamp_ntz")
     target = str(tmp_path / "landed")
     for _ in range(2):
-        ingest.measure_ingest(measure, target)
+        ingest.measure_ingest(measure, target, "full")
         got = sorted((r.measure_datetime, r.day) for r in ingest.read_landed(spark, target).collect())
         assert got == [(dt.datetime(2000, 1, 1, 0, 1), dt.date(2000, 1, 1))] + [
             (dt.datetime(2024, 1, 1, 0, 1), dt.date(2024, 1, 1))] * 2
@@ -211,3 +211,18 @@ def test_registry_without_type_is_refused(spark, tmp_path: Path):
     bad.write_text("Subnet;Sensor\nSUB_1;SEN_7\n")
     with pytest.raises(SchemaError, match="type"):
         read_registry(spark, str(bad))
+
+
+def test_nan_and_infinity_survive_delivery(spark, tmp_path: Path):
+    from hydrofeed.functions import NETWORKS
+    from hydrofeed.sinks import archives, delimited
+
+    at = dt.datetime(2024, 1, 1)
+    values = {"SEN_1": float("nan"), "SEN_2": float("inf"), "SEN_3": None, "SEN_4": 4e-7, "SEN_5": 1e13}
+    feed = spark.createDataFrame([(NETWORKS[0], name, at, v) for name, v in values.items()], FEED)
+    delimited.write_delimited(feed, str(tmp_path / "text"))
+    archives.write_archives(feed, str(tmp_path / "zip"), F.lit("a.zip"), F.lit("a.csv"), columns=("name", "timestamp", "Value"),
+                            order=("timestamp", "name"))
+    packed = archives.read_archives(spark, str(tmp_path / "zip"), ("name", "timestamp", "Value")).withColumn("Value", F.col("Value").cast("double"))
+    for back in (delimited.feed_files(spark, str(tmp_path / "text")), packed):
+        assert {r["name"]: repr(r["Value"]) for r in back.collect()} == {k: repr(v) for k, v in values.items()}

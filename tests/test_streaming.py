@@ -74,23 +74,69 @@ def test_stream_equals_batch_across_restart(spark, tmp_path: Path):
     assert (1, at(0), 3, 4.0) in expected
 
 
-def test_reading_later_than_bound_is_dropped(spark, tmp_path: Path):
-    # Spark filters late input against the previous batch's watermark: after
-    # batch 0 (latest 15:00) the watermark is 13:00, and it is in force for
-    # late rows from batch 2 on. A row is late when its bucket ends by then.
+def test_rollup_and_late_report_hold_every_reading_once(spark, tmp_path: Path):
+    """A clock a year ahead, a batch without rows and a restart lose nothing that arrived within the bound."""
     folder = tmp_path / "in"
     folder.mkdir()
     log, checkpoint = str(tmp_path / "log"), str(tmp_path / "ckpt")
-    release(spark, [(1, at(0), 1.0, at(1)), (1, at(300), 1.0, at(301))], folder, 0)
-    release(spark, [(1, at(250), 3.0, at(302))], folder, 1)
-    release(spark, [(1, at(0.5), 5.0, at(303)), (1, at(178.5), 4.0, at(303)), (1, at(180), 6.0, at(303))],
-            folder, 2)
-    run_stream(spark, folder, log, checkpoint, "2 hours")
-    state = {(r[0], r[1]): (r[2], r[3]) for r in final_state(spark, log)}
-    assert state[(1, at(0))] == (1, 1.0)
-    assert (1, at(178)) not in state
-    assert state[(1, at(180))] == (1, 6.0)
-    assert state[(1, at(250))] == (1, 3.0)
+    year = 365 * 24 * 60
+    batches = [
+        [(1, at(0), 1.0, at(1)), (1, at(year), 9.0, at(2)), (2, at(1), 2.0, at(121))],
+        [],
+        [(1, at(120), 3.0, at(122)), (1, at(4), 7.0, at(124)), (1, at(4), 7.0, at(124.5))],
+        [(1, at(130), 4.0, at(131)), (2, at(12), 5.0, at(132)), (2, at(12), 5.0, at(132.5))],
+    ]
+    for i, rows in enumerate(batches):
+        release(spark, rows, folder, i)
+        if i in (1, 3):
+            run_stream(spark, folder, log, checkpoint, "2 hours")
+    everything = spark.createDataFrame([r for b in batches for r in b], DDL)
+    late = sorted(tuple(r) for r in rollup.late_readings(everything, "2 hours").collect())
+    assert late == [(1, at(4), 7.0, at(124.5)), (1, at(year), 9.0, at(2)), (2, at(12), 5.0, at(132.5))]
+    assert final_state(spark, log) == [
+        (1, at(0), 1, 1.0), (1, at(4), 1, 7.0), (1, at(120), 1, 3.0), (1, at(130), 1, 4.0), (2, at(0), 1, 2.0), (2, at(12), 1, 5.0)]
+
+
+def test_export_keeps_deliveries_around_an_empty_batch(spark, tmp_path: Path):
+    from hydrofeed.streaming import export
+
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i, rows in enumerate([[(1, at(0), 4.0, at(30))], [], [(1, at(4), 8.0, at(30))]]):
+        release(spark, rows, folder, i)
+    points, equipment = dims(spark)
+    registry = spark.createDataFrame([("AGUA", "SUB_10", "SEN_1")], "type string, Subnet string, Sensor string")
+    target = str(tmp_path / "out")
+    stream = spark.readStream.schema(MEASURE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(folder))
+    q = export.stream_telemetry_export(stream, points, equipment, lambda: registry, target, str(tmp_path / "ck"),
+                                       "SRC", trigger={"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
+    got = sorted((r.timestamp, r.Value, r.stamp) for r in export.delivered_feed(spark, target).collect())
+    assert got == [(at(0), 4.0, "20240101103000"), (at(4), 8.0, "20240101103001")]
+
+
+def test_batch_and_stream_land_in_one_table(spark, tmp_path: Path):
+    """Loads share days; a repeated load replaces itself only."""
+    from hydrofeed.sinks import ingest
+    from hydrofeed.streaming import export
+
+    folder, target = tmp_path / "in", str(tmp_path / "landed")
+    folder.mkdir()
+    full = [(1, at(0), 1.0, at(1)), (1, at(0), 1.0, at(1)), (1, at(1440), 2.0, at(1441))]
+    increment, streamed = [(1, at(2), None, at(2000))], [[(2, at(3), 3.0, at(2001))], [(2, at(4), 4.0, at(2002))]]
+    for load, rows in (("full", full), ("late", increment), ("full", full)):
+        ingest.measure_ingest(spark.createDataFrame(rows, DDL), target, load)
+    for i, rows in enumerate(streamed):
+        release(spark, rows, folder, i)
+        stream = spark.readStream.schema(MEASURE_SCHEMA).parquet(str(folder))
+        q = export.stream_measure_ingest(stream, target, str(tmp_path / "ck"), trigger={"availableNow": True})
+        q.awaitTermination()
+        assert q.exception() is None
+    landed = ingest.read_landed(spark, target)
+    got = [tuple(r) for r in landed.collect()]
+    expected = [(*r, r[1].date()) for r in full + increment + streamed[0] + streamed[1]]
+    assert sorted(got, key=str) == sorted(expected, key=str)
 
 
 def test_export_names_stay_unique_when_arrivals_go_backwards(spark, tmp_path: Path):
