@@ -25,30 +25,23 @@ from hydrofeed.plans.telemetry import export_targets, label_buckets, targets_fit
 RESEND_TOLERANCE = 1e-9
 
 
-def with_runs(measure: DataFrame, from_ts: TimeLike, to_ts: TimeLike, every="30 minutes",
-              lookback="2 hours") -> DataFrame:
-    """The readings that any polling run of the period sees, with the ``first_run`` and ``last_run`` that do."""
-    start, end = as_datetime(from_ts), as_datetime(to_ts)
-    reach = dt.timedelta(microseconds=width_micros(lookback))
-    seen = filter_received_by(filter_time_range(measure, start - reach, end), end)
-    lo = F.greatest(F.col("received_at"), F.col("measure_datetime"), ntz_literal(start))
-    hi = F.least(add_micros(F.col("measure_datetime"), width_micros(lookback)), ntz_literal(end))
-    runs = seen.withColumn("first_run", first_run_after(lo, every)).withColumn("last_run", grid_floor(hi, every))
-    return runs.where("first_run <= last_run")
-
-
 def replay_runs(measure: DataFrame, points: DataFrame, equipment: DataFrame, registry: DataFrame,
                 from_ts: TimeLike, to_ts: TimeLike, every="30 minutes", lookback="2 hours",
                 width="2 minutes") -> DataFrame:
     """``run_ts, type, name, timestamp, Value`` for every run with ``from_ts <= run_ts <= to_ts``."""
-    value, step = clamp_negative("calculated_measure"), width_micros(every)
-    dealt = (with_runs(measure, from_ts, to_ts, every, lookback)
-             .select("pointconfig_id", time_bucket("measure_datetime", width).alias("timestamp"), "first_run", "last_run",
-                     value.alias("value")).repartition("pointconfig_id", "timestamp"))
-    sums = dealt.groupBy("pointconfig_id", "timestamp", "first_run", "last_run").agg(
-        F.count("value").alias("n"), F.sum("value").alias("total"))
+    start, end, reach, step = as_datetime(from_ts), as_datetime(to_ts), width_micros(lookback), width_micros(every)
+    seen = filter_received_by(filter_time_range(measure, start - dt.timedelta(microseconds=reach), end), end)
+    dealt = (seen.select("pointconfig_id", time_bucket("measure_datetime", width).alias("timestamp"), "measure_datetime",
+                         "received_at", clamp_negative("calculated_measure").alias("value"))
+             .repartition("pointconfig_id", "timestamp"))
+    visible_from = F.greatest("received_at", "measure_datetime", ntz_literal(start))
+    visible_to = F.least(add_micros(F.col("measure_datetime"), reach), ntz_literal(end))
+    sums = (dealt.groupBy("pointconfig_id", "timestamp", first_run_after(visible_from, every).alias("first_run"),
+                          grid_floor(visible_to, every).alias("last_run"))
+            .agg(F.count("value").alias("n"), F.sum("value").alias("total")))
     later = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_run"), F.col("last_run")) / step)
-    runs = sums.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), later)))
+    # A reading that came too late for its last run has no run at all.
+    runs = sums.withColumn("k", F.explode(F.when(later >= 0, F.sequence(F.lit(0).cast("long"), later))))
     stats = (runs.withColumn("run_ts", add_micros(F.col("first_run"), F.col("k") * step))
              .groupBy("pointconfig_id", "timestamp", "run_ts").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
     return label_buckets(stats, export_targets(points, equipment, registry), ("run_ts",), targets_fit(registry))
