@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from hydrofeed.operators.chunks import assign_chunks, chunk_plan
 from hydrofeed.operators.rollup import bucket_means, bucket_stats, merge_stats
 from hydrofeed.plans.telemetry import telemetry_feed
+from tests.helpers import assert_same_rows, spark_rows
 
 # Readings are generated, so every value here is made up for the test.
 DDL = "pointconfig_id long, measure_datetime timestamp_ntz, calculated_measure double, received_at timestamp_ntz"
@@ -45,9 +47,11 @@ def test_merged_partials_equal_direct_mean(spark, rows):
     df = frame(spark, rows).withColumn("arrival", F.to_date("received_at"))
     merged = merge_stats(bucket_stats(df, keys=("pointconfig_id", "arrival")), ["pointconfig_id", "bucket"])
     got = {(r.pointconfig_id, r.bucket): (r.n, r.mean) for r in merged.collect()}
-    assert got == direct_means(rows)
     once = {(r.pointconfig_id, r.bucket): (r.n, r.mean) for r in bucket_means(frame(spark, rows)).collect()}
-    assert once == got
+    expected = direct_means(rows)
+    for found in (got, once):  # sums of doubles differ from exact ones in the last digits
+        assert found.keys() == expected.keys()
+        assert all(found[k] == (n, pytest.approx(mean, rel=1e-9)) for k, (n, mean) in expected.items())
 
 
 @SETTINGS
@@ -62,7 +66,7 @@ def test_repeating_registry_rows_changes_nothing(spark, rows, copies):
     once = telemetry_feed(measure, points, equipment, spark.createDataFrame(base, ddl), T0, T0 + dt.timedelta(days=1))
     many = telemetry_feed(measure, points, equipment, spark.createDataFrame(base * copies, ddl), T0,
                           T0 + dt.timedelta(days=1))
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, many.collect()))
+    assert_same_rows(spark_rows(many), spark_rows(once))
 
 
 @SETTINGS
