@@ -51,7 +51,7 @@ def test_merged_partials_equal_direct_mean(spark, rows):
     expected = direct_means(rows)
     for found in (got, once):  # sums of doubles differ from exact ones in the last digits
         assert found.keys() == expected.keys()
-        assert all(found[k] == (n, pytest.approx(mean, rel=1e-9)) for k, (n, mean) in expected.items())
+        assert all(found[k] == (n, mean if mean is None else pytest.approx(mean, rel=1e-9)) for k, (n, mean) in expected.items())
 
 
 @SETTINGS
