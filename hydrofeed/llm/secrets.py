@@ -31,11 +31,24 @@ class Rule(NamedTuple):
         return f"{self.kind}-{hashlib.sha256(repr(self).encode()).hexdigest()[:12]}"
 
 
+# Between the lines of a key: line breaks, also as escapes such as \\n, quotes, indents and other marks of quoting.
+_GAP = r"""(?:\\[nrt]|[\s"'`>#|*,+\\])++"""
+_LINE = _GAP + "[A-Za-z0-9+/]{16,}+={0,2}+"
+_BREAK = r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*+"
+#: From the BEGIN of a key to its END; if that is missing, to the last line of base64, which may be shorter than the others.
+PRIVATE_KEY = "".join((
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:",
+    rf"(?:{_GAP}[A-Za-z][A-Za-z0-9-]*+:\x20*+[^\s\\]++)*+(?:",
+    rf"(?={_LINE})[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----",
+    r"""|[A-Za-z0-9+/=\s\\"'`<>&#;|*,]*+-----END [A-Z ]*PRIVATE KEY-----""",
+    rf"|(?:{_LINE})++(?:{_GAP}[A-Za-z0-9+/]++={{1,2}}+|{_BREAK}[A-Za-z0-9+/]++(?=[\s\\\"']|$))?+",
+    "))?+"))
+
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("bearer", r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )
 SPANS = "array<struct<start:bigint,end:bigint>>"
