@@ -24,6 +24,8 @@ SKETCH = 32
 SHARED = 13
 LIKELY = 0.4
 BLOCK = 4096
+#: Among more sets than this, an index of rare shingles costs less than comparing them all.
+INDEXED = 32
 FREQUENCY_BUCKETS = 1 << 18
 END = np.uint64(2**64 - 1)
 
@@ -91,6 +93,23 @@ def spanning_links(count: int, linked: Callable[[int, np.ndarray], np.ndarray])
     return links
 
 
+def crossing_links(table: pa.Table, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links between the members that ask and the others, one for each two components that they join.
+
+    ``known`` is the component that a member is known to be in. Of two members that are both
+    ``apart``, each of which asks the other's block, the smaller one compares.
+    """
+    node, known, asks, apart = (table[c].to_numpy().copy() for c in ("node", "known", "asks", "apart"))
+    asked, links = np.flatnonzero(~asks), []
+    for one in np.flatnonzero(asks):
+        others = asked[(known[asked] != known[one]) & (~apart[asked] | (node[asked] > node[one]))]
+        found = others[linked(one, others)] if len(others) else others
+        for root, at in zip(*np.unique(known[found], return_index=True), strict=True):
+            links.append((int(one), int(found[at])))
+            known[known == root] = known[one]
+    return links
+
+
 def likely(sketches: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
     """Whether the part that both sketches cover of their union suggests similar documents."""
     sizes = np.array([len(s) for s in sketches])
@@ -108,16 +127,44 @@ def likely(sketches: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray
     return linked
 
 
+def sharing_rare(codes: np.ndarray, first: np.ndarray, percent: int) -> Callable[[int], np.ndarray]:
+    """For one set, which sets share one of the shingles that are rarest among all of them.
+
+    Sets of a similarity of ``percent`` have that part of their shingles in common, so each
+    has a common one among the rest of its shingles and one more, taken in the same order.
+    """
+    often, rare = np.bincount(codes), []
+    for start, end in zip(first[:-1], first[1:], strict=True):
+        own = codes[start:end]
+        most = len(own) + len(own) * -percent // 100 + 1
+        rare.append(np.partition(often[own] << 32 | own, most - 1)[:most] & 0xFFFFFFFF)
+    owner = np.repeat(np.arange(len(rare)), [len(r) for r in rare])
+    lists = np.concatenate(rare)
+    order = np.argsort(lists, kind="stable")
+    lists, owner = lists[order], owner[order]
+
+    def sharing(one: int) -> np.ndarray:
+        found = np.zeros(len(rare), bool)
+        begin, end = np.searchsorted(lists, rare[one]), np.searchsorted(lists, rare[one], "right")
+        for a, b in zip(begin[end - begin > 1], end[end - begin > 1], strict=True):
+            found[owner[a:b]] = True
+        return found
+
+    return sharing
+
+
 def similar(sets: list[np.ndarray], percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
     """Whether whole sets have a Jaccard similarity of ``percent`` or more."""
     sizes = np.array([len(s) for s in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1] if len(sets) > 2 else np.concatenate(sets)
     first = np.concatenate([[0], np.cumsum(sizes)])
     marked = np.zeros(int(codes.max()) + 1 if len(sets) > 2 else 0, bool)
+    sharing = sharing_rare(codes, first, percent) if len(sets) > INDEXED else None
 
     def linked(one: int, others: np.ndarray) -> np.ndarray:
         small, large = np.minimum(sizes[one], sizes[others]), np.maximum(sizes[one], sizes[others])
-        close = np.flatnonzero(100 * small >= percent * large)  # sizes alone rule out the rest
+        close = 100 * small >= percent * large  # sizes alone rule out the rest
+        close = np.flatnonzero(close if sharing is None else close & sharing(one)[others])
         found = np.zeros(len(others), bool)
         own = codes[first[one]:first[one + 1]]
         marked_own = len(marked) > 0
@@ -139,38 +186,50 @@ def link_members(members: DataFrame, compare: Callable[[pa.Table], Callable], bl
     """Links (a, b) that join all members of each ``group`` that ``compare`` links, over any number of steps.
 
     ``members`` has group, node and what ``compare`` needs. No task holds more than about
-    ``block`` members of a group: larger ones are dealt into blocks that share one member, the
-    pivot. Members that end up apart from the pivot then meet every block.
+    ``block`` members of a group at first: larger ones are dealt into blocks that share one member,
+    the pivot. Members that end up apart from the pivot are dealt into blocks of their own, and
+    each of these meets each of the first ones, so that a task holds two blocks at most.
     """
-    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_copies()
-        for table, edges in whole_groups(batches, "group", "block"):
-            nodes, a, b = table["node"].to_numpy(), [], []
-            for start, end in zip(edges[:-1], edges[1:], strict=True):
-                if end - start > 1:
-                    for x, y in spanning_links(end - start, compare(table.slice(start, end - start))):
-                        a.append(nodes[start + x])
-                        b.append(nodes[start + y])
-            yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    def linked(dealt: DataFrame) -> DataFrame:
-        return dealt.repartition("group", "block").sortWithinPartitions("group", "block").mapInArrow(link, "a long, b long").where("a != b")
-
-    sizes = members.groupBy("group").agg(F.count("*").alias("members"), F.min("node").alias("pivot")).where("members > 1")
-    blocks = F.ceil(F.col("members") / block).cast("int")
-    sized = members.join(sizes.withColumn("blocks", blocks), "group")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = sized.withColumn("block", F.explode(F.when(F.col("node") == F.col("pivot"), every).otherwise(F.array(own))))
-    links = written(linked(dealt.drop("members", "pivot", "blocks")), "links")
-    large = sizes.where(F.col("members") > block)
+    def linking(find: Callable[[pa.Table], list[tuple[int, int]]]) -> Callable:
+        def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_copies()
+            for table, edges in whole_groups(batches, "group", "block"):
+                nodes, a, b = table["node"].to_numpy(), [], []
+                for start, end in zip(edges[:-1], edges[1:], strict=True):
+                    if end - start > 1:
+                        for x, y in find(table.slice(start, end - start)):
+                            a.append(nodes[start + x])
+                            b.append(nodes[start + y])
+                yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+        return link
+
+    def linked(dealt: DataFrame, find: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
+        found = dealt.repartition("group", "block").sortWithinPartitions("group", "block").mapInArrow(linking(find), "a long, b long")
+        return written(found.where("a != b"), "links")
+
+    ids = written(members.select("group", "node"), "members")
+    sizes = ids.groupBy("group").agg(F.count("*").alias("members"), F.min("node").alias("pivot")).where("members > 1")
+    sizes = sizes.withColumn("blocks", F.ceil(F.col("members") / block))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    dealt = members.join(sizes, "group").withColumn("block", F.explode(F.when(F.col("node") == F.col("pivot"), every).otherwise(F.array(own))))
+    links = linked(dealt.drop("members", "pivot", "blocks"), lambda t: spanning_links(t.num_rows, compare(t)))
+    large = sizes.where("blocks > 1")
     if large.isEmpty():
         return links
     roots = connected(links)
-    apart = (sized.where("blocks > 1").join(roots, "node", "left").join(roots.select(F.col("node").alias("pivot"), F.col("root").alias("main")), "pivot", "left")
-             .withColumn("apart", ~F.coalesce(F.col("root") == F.col("main"), F.col("node") == F.col("pivot"))))
-    again = apart.withColumn("block", F.explode(F.when(F.col("apart"), every).otherwise(F.array(own))))
-    return links.union(written(linked(again.select(dealt.drop("members", "pivot", "blocks").columns)), "links"))
+    main = large.join(roots.withColumnRenamed("node", "pivot"), "pivot", "left").select("group", "blocks", F.coalesce("root", "pivot").alias("main"))
+    places = written(ids.distinct().join(main, "group").join(roots, "node", "left").withColumn("known", F.coalesce("root", "node"))
+                     .select("group", "node", "known", (F.col("known") != F.col("main")).alias("apart"), "blocks", own.alias("own")), "places")
+    left = places.where("apart").groupBy("group").agg(F.ceil(F.count("*") / block).alias("parts"))
+    part = F.pmod(F.xxhash64(F.lit("apart"), "node"), F.col("parts"))
+    asking = F.when(F.col("apart"), F.transform(F.filter(every, lambda b: b != F.col("own")), lambda b: F.struct((part * F.col("blocks") + b).alias("block"), F.lit(True).alias("asks"))))
+    asked = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: F.struct((p * F.col("blocks") + F.col("own")).alias("block"), F.lit(False).alias("asks")))
+    meeting = F.explode(F.concat(asked, F.coalesce(asking, F.array().cast("array<struct<block:bigint,asks:boolean>>"))))
+    again = members.join(places.join(left, "group"), ["group", "node"]).withColumn("meeting", meeting)
+    again = again.select(*members.columns, "known", "apart", "meeting.block", "meeting.asks")
+    return links.union(linked(again, lambda t: crossing_links(t, compare(t))))
 
 
 def connected(links: DataFrame) -> DataFrame:

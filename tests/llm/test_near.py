@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from hydrofeed.llm.near import near_duplicates
+from hydrofeed.llm.near import link_members, near_duplicates
 from tests.llm.rows import DOCUMENTS, ODD, documents, prose
 
 
@@ -49,6 +49,17 @@ def test_groups_match_comparing_all_pairs(spark, words, block):
     assert {d.doc_id: (d.n_shingles, d.component_id, d.kept) for d in found} == by_hand(texts, words)
 
 
+def test_tasks_stay_small_when_few_members_are_linked(spark):
+    def compare(table):
+        assert table.num_rows <= 150, "a task holds more than two blocks"
+        values = table["value"].to_numpy()
+        return lambda one, others: values[others] == values[one]
+
+    members = spark.range(1200).selectExpr("id % 2 as `group`", "id as node", "id % 600 as value")
+    links = link_members(members, compare, block=50).collect()
+    assert sorted((min(x), max(x)) for x in links) == [(i, i + 600) for i in range(600)]
+
+
 def test_rows_without_id_and_shared_ids(spark):
     a, b = "one two three four five six", "other words that have nothing in common"
     df = spark.createDataFrame([(7, a), (None, a), (7, b), (2, b), (None, None), (None, "alone here")], DOCUMENTS)
