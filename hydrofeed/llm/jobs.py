@@ -80,11 +80,15 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Main language of each document, learned from three quarters of the labelled ones."""
+    """Main language of each document and all its languages with their shares, learned from three quarters of the labelled ones."""
     documents = read_table(spark, root, "documents")
     held_out = languages.fold(F.col("doc_id"), 4) == 2
     found = languages.identify_languages(documents, documents.where(~held_out))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    main = F.get("languages", F.lit(0))
+    shares = F.array_join(F.transform("languages", lambda x: F.concat_ws(":", x["lang"], x["share"].cast("string"))), ",")
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.coalesce(main["lang"], F.lit("und")).alias("lang_pred"),
+        F.coalesce(main["share"], F.lit(0.0)).alias("score"), shares.alias("languages"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,6 @@ from hydrofeed.llm.text import LOWER, SPACE, mix, slices, text_bytes
 BUCKETS = 1 << 16
 ROUNDS = 8
 FURTHER_ROUNDS = 3
-MOST_LANGUAGES = 3
 PENALTY = 1.0
 
 
@@ -94,8 +93,8 @@ def proportions(likelihood: np.ndarray, first: np.ndarray, begin: np.ndarray, ro
     return share, total
 
 
-def identify(column: pa.Array, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The main language of each text, its proportion, and whether the text has a letter."""
+def identify(column: pa.Array, tables: np.ndarray) -> np.ndarray:
+    """The proportion of every language in each text: 0 outside the selected set, and in a text without a letter."""
     codes, word, first = _grams(column)
     counts = np.diff(first)
     logs = np.zeros((first[-1], len(tables)))
@@ -105,37 +104,45 @@ def identify(column: pa.Array, tables: np.ndarray) -> tuple[np.ndarray, np.ndarr
     likelihood = likelihood.astype(np.float32)
     full, _ = proportions(likelihood, first, np.ones((len(counts), len(tables)), np.float32), ROUNDS)
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1, kind="stable")
-    best, value = full, np.full(len(counts), -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, len(tables)) + 1):
-        share, total = proportions(likelihood, first, np.where(rank < size, full + np.float32(1e-6), 0), FURTHER_ROUNDS if size > 1 else 0)
-        total -= PENALTY * (size - 1) * np.log(np.maximum(counts, 2))
-        better = total > value
-        best, value = np.where(better[:, None], share, best), np.where(better, total, value)
-    return best.argmax(axis=1), best.max(axis=1), counts > 0
+    best, value = np.zeros_like(full), np.where(counts > 0, -np.inf, np.inf)
+    for size in range(1, len(tables) + 1):
+        # No set has a log-likelihood above 0, so the penalty tells which texts a larger one may still suit.
+        penalty = PENALTY * (size - 1) * np.log(np.maximum(counts, 2))
+        left = np.flatnonzero(-penalty > value)
+        if not len(left):
+            break
+        words = likelihood[np.repeat(-penalty > value, counts)]
+        begin = np.where(rank[left] < size, full[left] + np.float32(1e-6), 0)
+        share, total = proportions(words, np.append(0, np.cumsum(counts[left])), begin, FURTHER_ROUNDS if size > 1 else 0)
+        total -= penalty[left]
+        better = total > value[left]
+        best[left[better]], value[left[better]] = share[better], total[better]
+    return best
 
 
 def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
-    """doc_id, lang_pred and score (the language's share of the text, 0 to 1) for every document.
+    """doc_id and ``languages`` of every document: lang and share of the text (0 to 1), the largest first.
 
     Learns from ``text`` and ``lang`` of ``labelled``; of ``documents``, only the text is
-    looked at. A text that is null or has no letter, or any text if no row is labelled, gets
-    ``und`` and 0.
+    looked at. A text that is null or has no letter, or any text if no row is labelled, has
+    no languages.
     """
     names, tables = learn_languages(labelled)
     shared = documents.sparkSession.sparkContext.broadcast(tables)
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=1 << 19):
-            if names:
-                which, score, found = identify(batch.column("text"), shared.value)
-            else:
-                which, score, found = (np.zeros(batch.num_rows, int) for _ in range(3))
+            shares = identify(batch.column("text"), shared.value) if names else np.zeros((batch.num_rows, 0))
+            order = np.argsort(-shares, axis=1, kind="stable")
+            shares = np.take_along_axis(shares, order, axis=1)
+            held = shares > 0
+            found = pa.StructArray.from_arrays(
+                [pa.array(names, pa.string()).take(pa.array(order[held], pa.int64())), pa.array(np.minimum(shares[held], 1).astype(float))], ["lang", "share"])
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "lang_pred": pa.array([names[i] if ok else "und" for i, ok in zip(which, found, strict=True)], pa.string()),
-                "score": np.where(found, np.minimum(score, 1), 0).astype(float)})
+                "doc_id": batch.column("doc_id"), "languages": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held.sum(axis=1))), pa.int32()), found)})
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(judge, "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(judge, "doc_id long, languages array<struct<lang:string,share:double>>")
 
 
 def fold(doc_id: Column, folds: int) -> Column:
