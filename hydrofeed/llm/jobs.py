@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrofeed.llm import contamination, languages, likelihood, near, packing, passages, quality, secrets, tokens, urls
+from hydrofeed.llm import contamination, languages, likelihood, near, packing, passages, quality, secrets, similarity, tokens, urls
 from hydrofeed.sources.tables import read_table
 
 URL_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"))
@@ -95,3 +95,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats passages of 13 words or more of earlier ones, and a checksum of the rest."""
     kept = passages.remove_repeated_passages(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree to 85 percent or more."""
+    return similarity.similar_groups(read_table(spark, root, "documents"))

@@ -48,7 +48,7 @@ def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return found[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
 
 
-def _marks(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
+def set_marks(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
     """A 128-bit digest of each shingle set."""
     return [blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in zip(first[:-1], first[1:], strict=True)]
 
@@ -253,6 +253,40 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
+def linked_exactly(rows: DataFrame, nodes: DataFrame, roots: DataFrame, words: int, percent: int, block: int = BLOCK) -> DataFrame:
+    """Nodes and their ``root`` by links of a Jaccard similarity of ``percent`` or more, on whole shingle sets.
+
+    ``roots`` (node, root) says which nodes may belong together; ``nodes`` has the node, mark and one
+    doc_id of each distinct set, and ``rows`` the documents' doc_id and text.
+    """
+    # Nodes that may belong together, with the whole text of one of their documents.
+    key = F.coalesce("doc_id", F.lit(-(2**63)))
+    wanted = nodes.join(roots, "node").select(key.alias("key"), "node", "mark", F.col("root").alias("group"))
+    texts = rows.withColumn("key", key).join(wanted, "key").select("group", "node", "mark", "text")
+
+    def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            hashes, first = shingle_sets(batch.column("text"), words)
+            # Another document of the same id has another mark.
+            own = pa.array([a == b for a, b in zip(set_marks(hashes, first), batch.column("mark").to_pylist(), strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("group"), batch.column("node"), batch.column("text")], ["group", "node", "text"]).filter(own)
+
+    def exactly(table: pa.Table):
+        hashes, first = shingle_sets(table["text"], words)
+        return similar(np.split(hashes, first[1:-1]), percent)
+
+    return connected(link_members(texts.mapInArrow(shingled, "group long, node long, text string"), exactly, block))
+
+
+def components(documents: DataFrame, nodes: DataFrame, same: DataFrame) -> DataFrame:
+    """Each document (doc_id, n_shingles, mark) with the smallest doc_id of the nodes that links join."""
+    groups = nodes.join(same, "node", "left").select("mark", "doc_id", F.coalesce("root", "node").alias("root"))
+    least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    found = groups.join(least, "root").select("mark", "component_id")
+    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+    return documents.join(found, "mark", "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """Each document with its group of near duplicates.
 
@@ -272,7 +306,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, blo
             counts = np.diff(first)
             retained = np.arange(len(hashes)) - np.repeat(first[:-1], counts) < SKETCH
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_shingles": counts.astype(np.int64), "mark": pa.array(_marks(hashes, first), pa.binary()),
+                "doc_id": batch.column("doc_id"), "n_shingles": counts.astype(np.int64), "mark": pa.array(set_marks(hashes, first), pa.binary()),
                 "sketch": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.minimum(counts, SKETCH))), pa.int32()), pa.array(hashes[retained].view(np.int64)))})
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -282,28 +316,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, blo
                     .withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     roots = connected(link_members(_lists(nodes), lambda t: likely([np.frombuffer(x, np.uint64) for x in t["sketch"].to_pylist()]), block))
-    # Nodes that may belong together, with the whole text of one of their documents.
-    key = F.coalesce("doc_id", F.lit(-(2**63)))
-    wanted = nodes.join(roots, "node").select(key.alias("key"), "node", "mark", F.col("root").alias("group"))
-    texts = rows.withColumn("key", key).join(wanted, "key").select("group", "node", "mark", "text")
-
-    def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            hashes, first = shingle_sets(batch.column("text"), words)
-            # Another document of the same id has another mark.
-            own = pa.array([a == b for a, b in zip(_marks(hashes, first), batch.column("mark").to_pylist(), strict=True)], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("group"), batch.column("node"), batch.column("text")], ["group", "node", "text"]).filter(own)
-
-    def exactly(table: pa.Table):
-        hashes, first = shingle_sets(table["text"], words)
-        return similar(np.split(hashes, first[1:-1]), percent)
-
-    same = connected(link_members(texts.mapInArrow(shingled, "group long, node long, text string"), exactly, block))
-    groups = nodes.join(same, "node", "left").select("mark", "doc_id", F.coalesce("root", "node").alias("root"))
-    least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = groups.join(least, "root").select("mark", "component_id")
-    component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return sketched.drop("sketch").join(found, "mark", "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    same = linked_exactly(rows, nodes, roots, words, percent, block)
+    return components(sketched.drop("sketch"), nodes, same)
 
 
 def _lists(nodes: DataFrame) -> DataFrame:
