@@ -4,21 +4,22 @@ Shingles are hashed into segments whose number depends on the band of sizes a se
 similar sets differ in so few shingles that in one of the segments that a set probes they agree, or
 differ by one shingle. Sets post what they hold of every segment, and for a few segments also what
 is left without each one of its shingles. Of these, a set probes the cheapest: a segment that many sets
-share is left out for the one-deletion neighbourhood of a rare one. What is found that way
-is verified on whole sets.
+share is left out for the one-deletion neighbourhood of a rare one. Of the sets that meet
+under a key, those go on whose outlines, shingle counts of a few buckets, are close enough. They
+are verified on whole sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrofeed.llm.near import components, connected, linked_exactly, set_marks, shingle_sets
+from hydrofeed.llm.near import components, connected, link_members, linked_exactly, set_marks, shingle_sets
 from hydrofeed.llm.text import mix, slices, written
 from hydrofeed.llm.tokens import release_copies
 
@@ -120,6 +121,33 @@ def signatures(hashes: np.ndarray, first: np.ndarray, percent: int, costs: np.nd
     return np.concatenate(owners), np.concatenate(keys)
 
 
+def outlines(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """For each set, how many shingles fall into each of a power of two of buckets, about one for every six shingles."""
+    sizes = np.diff(first)
+    buckets = np.exp2(np.floor(np.log2(np.maximum(sizes, 64)))).astype(np.int64) // 4
+    begin = np.append(0, np.cumsum(buckets))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    cell = begin[owner] + (hashes & (buckets[owner] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(cell, minlength=begin[-1]), 255).astype(np.uint8)
+    return [counts[a:b].tobytes() for a, b in zip(begin[:-1], begin[1:], strict=True)]
+
+
+def close_outlines(table: pa.Table, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Whether a set and others may be similar: the sum of their outlines' differences never exceeds that of the sets."""
+    probing, sizes = table["probes"].to_numpy(), table["n_shingles"].to_numpy()
+    flat = [np.frombuffer(x, np.uint8) for x in table["outline"].to_pylist()]
+    buckets = min(map(len, flat))
+    counts = np.stack([x.reshape(-1, buckets).sum(axis=0, dtype=np.int32) for x in flat])
+
+    def linked(one: int, others: np.ndarray) -> np.ndarray:
+        found = (probing[one] | probing[others]) & (100 * np.minimum(sizes[one], sizes[others]) >= percent * np.maximum(sizes[one], sizes[others]))
+        some = others[found]
+        found[found] = np.abs(counts[some] - counts[one]).sum(axis=1) <= (sizes[some] + sizes[one]) * (100 - percent) // (100 + percent)
+        return found
+
+    return linked
+
+
 def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """Each document with the group that links of similar documents join.
 
@@ -153,16 +181,18 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
             ends = np.searchsorted(owner[order], np.arange(len(first)))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_shingles": np.diff(first), "mark": pa.array(set_marks(hashes, first), pa.binary()),
+                "outline": pa.array(outlines(hashes, first), pa.binary()),
                 "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))})
 
-    posted = written(rows.mapInArrow(posting, "doc_id long, n_shingles long, mark binary, keys array<long>"), "posted")
+    posted = written(rows.mapInArrow(posting, "doc_id long, n_shingles long, mark binary, outline binary, keys array<long>"), "posted")
     # Equal sets are one node from here on, so copies are never compared.
-    nodes = written(posted.where("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"))
-                    .withColumn("node", F.monotonically_increasing_id()), "nodes")
-    entries = nodes.select("node", F.explode("keys").alias("key")).select("node", F.shiftright("key", 1).alias("key"), (F.col("key") % 2 != 0).alias("probes"))
-    # Under each key that is probed, all nodes meet one that probes it; no pairs are listed.
-    pivots = entries.where("probes").groupBy("key").agg(F.min("node").alias("pivot"))
-    links = entries.join(pivots, "key").where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    nodes = nodes.drop("keys")
-    same = linked_exactly(rows, nodes, connected(written(links, "candidates")), words, percent)
-    return components(posted.drop("keys"), nodes, same).drop("kept")
+    alike = posted.where("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n_shingles", "outline", "keys")).alias("set"))
+    nodes = written(alike.select("mark", "doc_id", "set.*", F.monotonically_increasing_id().alias("node")), "nodes")
+    entries = nodes.select("node", F.explode("keys").alias("key")).select("node", F.shiftright("key", 1).alias("group"), (F.col("key") % 2 != 0).alias("probes"))
+    # A set posts many keys and each of them once, so even the most common key has a small part of all rows.
+    same_key = Window.partitionBy("group")
+    met = entries.select("*", F.count("*").over(same_key).alias("n"), F.bool_or("probes").over(same_key).alias("probed")).where("n > 1 and probed")
+    members = written(met.select("group", "node", "probes"), "met").join(nodes.select("node", "n_shingles", "outline"), "node")
+    near = connected(link_members(members, lambda t: close_outlines(t, percent)))
+    same = linked_exactly(rows, nodes.select("mark", "doc_id", "node"), near, words, percent)
+    return components(posted.select("doc_id", "n_shingles", "mark"), nodes, same).drop("kept")
