@@ -184,15 +184,17 @@ def similar_groups(documents: DataFrame, words: int = 4, percent: int = 85) -> D
                 "outline": pa.array(outlines(hashes, first), pa.binary()),
                 "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[order].view(np.int64)))})
 
-    posted = written(rows.mapInArrow(posting, "doc_id long, n_shingles long, mark binary, outline binary, keys array<long>"), "posted")
-    # Equal sets are one node from here on, so copies are never compared.
-    alike = posted.where("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.first(F.struct("n_shingles", "outline", "keys")).alias("set"))
-    nodes = written(alike.select("mark", "doc_id", "set.*", F.monotonically_increasing_id().alias("node")), "nodes")
-    entries = nodes.select("node", F.explode("keys").alias("key")).select("node", F.shiftright("key", 1).alias("group"), (F.col("key") % 2 != 0).alias("probes"))
+    posted = rows.mapInArrow(posting, "doc_id long, n_shingles long, mark binary, outline binary, keys array<long>")
+    posted = written(posted.withColumn("row", F.monotonically_increasing_id()), "posted")
+    # Equal sets are one node from here on, the first row that has them, so copies are never compared.
+    nodes = posted.where("n_shingles > 0").groupBy("mark").agg(F.min("doc_id").alias("doc_id"), F.min("row").alias("node"))
+    nodes = written(nodes, "nodes")
+    sets = posted.withColumnRenamed("row", "node").join(nodes.select("node"), "node", "left_semi")
+    entries = sets.select("node", F.explode("keys").alias("key")).select("node", F.shiftright("key", 1).alias("group"), (F.col("key") % 2 != 0).alias("probes"))
     # A set posts many keys and each of them once, so even the most common key has a small part of all rows.
     same_key = Window.partitionBy("group")
     met = entries.select("*", F.count("*").over(same_key).alias("n"), F.bool_or("probes").over(same_key).alias("probed")).where("n > 1 and probed")
-    members = written(met.select("group", "node", "probes"), "met").join(nodes.select("node", "n_shingles", "outline"), "node")
+    members = written(met.select("group", "node", "probes"), "met").join(posted.select(F.col("row").alias("node"), "n_shingles", "outline"), "node")
     near = connected(link_members(members, lambda t: close_outlines(t, percent)))
-    same = linked_exactly(rows, nodes.select("mark", "doc_id", "node"), near, words, percent)
+    same = linked_exactly(rows, nodes, near, words, percent)
     return components(posted.select("doc_id", "n_shingles", "mark"), nodes, same).drop("kept")
