@@ -5,6 +5,7 @@ from hydrofeed.functions.columns import (
     bucket_offset,
     NETWORKS,
     SENSOR_PREFIX,
+    VALUE_TOLERANCE,
     add_micros,
     clamp_negative,
     grid_floor,
@@ -21,13 +22,14 @@ from hydrofeed.functions.columns import (
     sensor_label,
     snapshot_key,
     time_bucket,
+    values_differ,
     width_micros,
 )
 
 __all__ = [
-    "BUCKET_ORIGIN", "bucket_offset", "NETWORKS", "SENSOR_PREFIX", "add_micros", "clamp_negative",
+    "BUCKET_ORIGIN", "bucket_offset", "NETWORKS", "SENSOR_PREFIX", "VALUE_TOLERANCE", "add_micros", "clamp_negative",
     "mean_of", "grid_floor", "micros_since", "instant_to_ntz", "ntz_literal",
     "ntz_to_instant", "parse_period", "period_missing", "point_id_from_tag", "previous_month",
-    "seconds_between", "sensor_label", "snapshot_key", "time_bucket",
-    "width_micros"
+    "seconds_between", "sensor_label", "snapshot_key", "time_bucket", "values_differ",
+    "width_micros",
 ]

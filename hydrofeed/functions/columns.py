@@ -23,6 +23,9 @@ SENSOR_PREFIX = "SEN_"
 # The two networks that are exported: water and sewage.
 NETWORKS = ("AGUA", "ESGOTO")
 
+# Values of two deliveries are the same when their relative difference is at most this.
+VALUE_TOLERANCE = 1e-9
+
 _UNITS = {
     "microsecond": 1,
     "millisecond": 1_000,
@@ -128,6 +131,16 @@ def mean_of(total: Column, n: Column) -> Column:
     return F.try_divide(total, n.cast("double"))
 
 
+def values_differ(one: Column, other: Column, tolerance: float = VALUE_TOLERANCE) -> Column:
+    """Whether two delivered values disagree: NULL from any number, numbers by a relative difference above ``tolerance``.
+
+    NaN agrees with NaN and an infinity with itself only.
+    """
+    finite = (F.abs(one) < float("inf")) & (F.abs(other) < float("inf"))
+    close = finite & (F.abs(one - other) <= tolerance * F.greatest(F.abs(one), F.abs(other)))
+    return ~(one.eqNullSafe(other) | F.coalesce(close, F.lit(False)))
+
+
 def point_id_from_tag(tag: Column | str) -> Column:
     """Point id named by a registry tag: every ``SEN_`` removed, read as a base-10 long.
 

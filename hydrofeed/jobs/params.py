@@ -31,3 +31,7 @@ CONSUMPTION_PREFIX = "consumption"
 
 # Silence longer than this is reported as a gap.
 SILENCE_THRESHOLD = "1 hour"
+
+# Hours compared with the weeks before them, and how many deviations count as odd.
+ANOMALY_START = "2024-03-04 00:00:00"
+ANOMALY_DEVIATIONS = 4

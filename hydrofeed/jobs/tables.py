@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrofeed.sources import (read_equipment, read_mart, read_measure, read_points,
-                               read_registry_table, read_requests)
+                               read_registry_table, read_requests, read_table)
 
 
 @dataclass
@@ -31,6 +31,10 @@ class Tables:
     def registry(self) -> DataFrame:
         return read_registry_table(self.spark, self.root)
 
+    @property
+    def versions(self) -> DataFrame:
+        return read_table(self.spark, self.root, "registry_versions")
+
     @property
     def mart(self) -> DataFrame:
         return read_mart(self.spark, self.root)

@@ -16,14 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import add_micros, clamp_negative, grid_floor, ntz_literal, time_bucket, width_micros
+from hydrofeed.functions import (add_micros, clamp_negative, grid_floor, mean_of, ntz_literal, sensor_label, time_bucket,
+                                 values_differ, width_micros)
 from hydrofeed.operators.filters import TimeLike, as_datetime, filter_received_by, filter_time_range
 from hydrofeed.operators.quality import first_run_after
 from hydrofeed.plans.telemetry import export_targets, label_buckets, targets_fit
 
-# Values of two sendings are the same when their relative difference is at most this.
-RESEND_TOLERANCE = 1e-9
-
 
 def replay_runs(measure: DataFrame, points: DataFrame, equipment: DataFrame, registry: DataFrame,
                 from_ts: TimeLike, to_ts: TimeLike, every="30 minutes", lookback="2 hours",
@@ -50,9 +48,8 @@ def replay_runs(measure: DataFrame, points: DataFrame, equipment: DataFrame, reg
 def resend_revisions(replayed: DataFrame) -> DataFrame:
     """Buckets sent by several runs whose values were not all the same.
 
-    NULL differs from any number; numbers differ when their relative difference
-    exceeds :data:`RESEND_TOLERANCE`. Means are never negative, so comparing the
-    smallest and largest value covers every pair.
+    :func:`hydrofeed.functions.values_differ` says when two values differ. Means are never negative, so
+    comparing the smallest and largest value covers every pair.
     """
     v = F.col("Value")
     grouped = replayed.groupBy("type", "name", "timestamp").agg(
@@ -62,8 +59,39 @@ def resend_revisions(replayed: DataFrame) -> DataFrame:
         F.min(F.struct("run_ts", "Value")).alias("_first"),
         F.max(F.struct("run_ts", "Value")).alias("_last"))
     mixed_null = (F.col("_nulls") > 0) & (F.col("_nulls") < F.col("runs"))
-    spread = (F.col("_hi") - F.col("_lo")) > F.lit(RESEND_TOLERANCE) * F.abs(F.col("_hi"))
-    changed = grouped.where((F.col("runs") >= 2) & (mixed_null | F.coalesce(spread, F.lit(False))))
+    changed = grouped.where((F.col("runs") >= 2) & (mixed_null | values_differ(F.col("_lo"), F.col("_hi"))))
     return changed.select("type", "name", "timestamp", "runs",
                           F.col("_first.run_ts").alias("first_run_ts"), F.col("_last.run_ts").alias("last_run_ts"),
                           F.col("_first.Value").alias("first_value"), F.col("_last.Value").alias("last_value"))
+
+
+def feed_corrections(measure: DataFrame, points: DataFrame, equipment: DataFrame, registry: DataFrame,
+                     start: TimeLike, end: TimeLike, every="30 minutes", lookback="2 hours",
+                     width="2 minutes") -> DataFrame:
+    """Buckets with ``start <= timestamp < end`` that the receiver never got or holds with a wrong value.
+
+    Returns ``type, name, timestamp, Value, sent, sent_value``: the mean over all readings, whether any polling
+    run sent the bucket, and what the last one said. The readings of a bucket all lie between the same two
+    polling instants, so the last run whose lookback holds them is known from the bucket's own start. What
+    that run sent is the mean of the readings received by then, and no run needs to be replayed: one pass sums
+    both values of every bucket.
+    """
+    step = width_micros(every)
+    if step % width_micros(width) or width_micros(lookback) % step:
+        raise ValueError("the polling interval must be a multiple of the bucket width and divide the lookback")
+    first, last = as_datetime(start), as_datetime(end)
+    in_range = measure.where((F.col("measure_datetime") >= ntz_literal(first))
+                             & (F.col("measure_datetime") < ntz_literal(last + dt.timedelta(microseconds=width_micros(width)))))
+    value = clamp_negative("calculated_measure")
+    last_run = add_micros(grid_floor("measure_datetime", every), width_micros(lookback))
+    known = F.coalesce(F.col("received_at") <= last_run, F.lit(False))
+    sums = in_range.groupBy("pointconfig_id", time_bucket("measure_datetime", width).alias("timestamp")).agg(
+        F.count(value).alias("n"), F.sum(value).alias("total"), F.bool_or(known).alias("sent"),
+        F.count(F.when(known, value)).alias("sent_n"), F.sum(F.when(known, value)).alias("sent_total"))
+    right, sent_value = mean_of(F.col("total"), F.col("n")), mean_of(F.col("sent_total"), F.col("sent_n"))
+    wrong = sums.where((F.col("timestamp") >= ntz_literal(first)) & (F.col("timestamp") < ntz_literal(last))
+                       & (~F.col("sent") | values_differ(right, sent_value)))
+    targets = export_targets(points, equipment, registry)
+    rows = wrong.join(F.broadcast(targets) if targets_fit(registry) else targets, "pointconfig_id")
+    return rows.select("type", sensor_label("pointconfig_id").alias("name"), "timestamp", right.alias("Value"), "sent",
+                       sent_value.alias("sent_value"))

@@ -34,6 +34,8 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("Sensor", T.StringType()),
 ])
 
+VERSION_SCHEMA = T.StructType([T.StructField("published_at", T.TimestampNTZType()), *REGISTRY_SCHEMA.fields])
+
 MART_SCHEMA = T.StructType([
     T.StructField("datetime", T.DateType()),
     T.StructField("tag", T.StringType()),
@@ -54,6 +56,7 @@ SCHEMAS = {
     "pointconfig": POINT_SCHEMA,
     "equipmentinstallation": EQUIPMENT_SCHEMA,
     "sensor_registry": REGISTRY_SCHEMA,
+    "registry_versions": VERSION_SCHEMA,
     "consumption_mart": MART_SCHEMA,
     "period_requests": REQUEST_SCHEMA,
 }
