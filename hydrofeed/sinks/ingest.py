@@ -19,7 +19,7 @@ def with_day(measure: DataFrame) -> DataFrame:
 def measure_ingest(measure: DataFrame, target: str, load: str) -> None:
     """Write every reading into ``target``, partitioned by ``day`` and, below it, by ``load``.
 
-    ``load`` names this delivery of readings. Landing the same delivery again replaces
+    ``load`` names this delivery of readings; parts of one delivery are named ``<load>.<part>``. Landing the same delivery again replaces
     its own files; what other loads landed on the same days stays. There is no shuffle:
     each task writes its own rows of each day, so a hot day is spread over every task.
     """
@@ -28,6 +28,10 @@ def measure_ingest(measure: DataFrame, target: str, load: str) -> None:
      .partitionBy("day", "load").parquet(target))
 
 
-def read_landed(spark: SparkSession, target: str) -> DataFrame:
-    """The landed readings with their ``day``; time filters on them read only the days they need."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(target).drop("load")
+def read_landed(spark: SparkSession, target: str, loads: bool = False) -> DataFrame:
+    """The landed readings with their ``day``; time filters on them read only the days they need.
+
+    With ``loads`` each reading also names the ``load`` that brought it.
+    """
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(target)
+    return landed.withColumn("load", F.substring_index("load", ".", 1)) if loads else landed.drop("load")

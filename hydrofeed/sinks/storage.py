@@ -44,12 +44,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def filesystem(path: str):
-    """A ``pyarrow`` file system and the path inside it, for local and remote URIs."""
+    """A ``pyarrow`` file system and the path inside it, for plain paths and for URIs as Spark writes them."""
     from pyarrow import fs
 
-    if "://" not in path:
+    scheme, _, rest = path.partition(":")
+    if "/" in scheme or not rest:
         return fs.LocalFileSystem(), os.path.abspath(path)
-    return fs.FileSystem.from_uri(path)
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    # Hadoop's names for S3 stores
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
 
 
 def join_path(base: str, *parts: str) -> str:
