@@ -11,9 +11,7 @@ from hydrofeed.functions.columns import (
     grid_floor,
     mean_of,
     micros_since,
-    instant_to_ntz,
     ntz_literal,
-    ntz_to_instant,
     parse_period,
     period_missing,
     point_id_from_tag,
@@ -28,8 +26,8 @@ from hydrofeed.functions.columns import (
 
 __all__ = [
     "BUCKET_ORIGIN", "bucket_offset", "NETWORKS", "SENSOR_PREFIX", "VALUE_TOLERANCE", "add_micros", "clamp_negative",
-    "mean_of", "grid_floor", "micros_since", "instant_to_ntz", "ntz_literal",
-    "ntz_to_instant", "parse_period", "period_missing", "point_id_from_tag", "previous_month",
+    "mean_of", "grid_floor", "micros_since", "ntz_literal",
+    "parse_period", "period_missing", "point_id_from_tag", "previous_month",
     "seconds_between", "sensor_label", "snapshot_key", "time_bucket", "values_differ",
     "width_micros",
 ]

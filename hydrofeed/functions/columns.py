@@ -157,16 +157,6 @@ def sensor_label(point_id: Column | str) -> Column:
     return F.concat(F.lit(SENSOR_PREFIX), point_id.cast("string"))
 
 
-def ntz_to_instant(ts: Column) -> Column:
-    """Zoneless wall clock to an instant read as UTC, whatever the session zone."""
-    return F.timestamp_micros(micros_since(ts, "1970-01-01 00:00:00"))
-
-
-def instant_to_ntz(ts: Column) -> Column:
-    """Inverse of :func:`ntz_to_instant`."""
-    return add_micros(ntz_literal("1970-01-01 00:00:00"), F.unix_micros(ts))
-
-
 # Accepted spellings of a requested consumption period.
 _ISO_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 _ISO_DATETIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{2}):(\d{2}):(\d{2})\z"

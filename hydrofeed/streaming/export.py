@@ -10,13 +10,13 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import instant_to_ntz, mean_of, ntz_literal, sensor_label
+from hydrofeed.functions import mean_of, ntz_literal, sensor_label
 from hydrofeed.operators.registry import registered_points
 from hydrofeed.sinks import archives, naming
 from hydrofeed.sinks.ingest import measure_ingest
 from hydrofeed.sinks.storage import filesystem, join_path
 from hydrofeed.sources.tables import MEASURE_SCHEMA, enforce_schema
-from hydrofeed.streaming.rollup import stream_bucket_stats
+from hydrofeed.streaming.rollup import add_partials, revised_buckets
 
 FEED_ARCHIVE_COLUMNS = naming.TELEMETRY_HEADER
 
@@ -46,7 +46,7 @@ def _batch_stamps(target: str):
 
 def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
                         source: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function delivering the buckets a micro-batch revised.
+    """Function of (revised buckets, batch id) delivering what a micro-batch revised.
 
     The registry is loaded afresh for every batch, so edits apply from the next
     batch on without restarting the stream. Each network with rows gets one
@@ -62,7 +62,7 @@ def export_batch_writer(registry_loader: Callable[[], DataFrame], target: str,
         targets = registered_points(registry_loader()).select("type", F.col("point_id").alias("pointconfig_id"))
         rows = (batch.join(targets, "pointconfig_id", "inner")
                 .select("type", sensor_label("pointconfig_id").alias("name"),
-                        instant_to_ntz(F.col("window.start")).alias("timestamp"),
+                        F.col("bucket").alias("timestamp"),
                         mean_of(F.col("total"), F.col("n")).alias("Value"),
                         "last_received"))
         rows = rows.persist()
@@ -93,7 +93,9 @@ def stream_telemetry_export(readings: DataFrame, points: DataFrame, equipment: D
                             registry_loader: Callable[[], DataFrame] | str, target: str, checkpoint: str,
                             source: str, width="2 minutes", lateness="2 hours",
                             trigger: dict | None = None):
-    """Start the export stream: rollup in update mode, one delivery per network and batch.
+    """Start the export stream: one delivery per network and micro-batch, of all buckets that the batch revised.
+
+    The partial sums of all batches are kept beside ``checkpoint``, in ``<checkpoint>-buckets``.
 
     ``registry_loader`` is a function returning the current registry, or the
     path of the delimited registry file, read again for every micro-batch.
@@ -106,11 +108,14 @@ def stream_telemetry_export(readings: DataFrame, points: DataFrame, equipment: D
 
         def registry_loader() -> DataFrame:
             return read_registry(spark, path)
-    stats = stream_bucket_stats(readings, points, equipment, width, lateness)
-    writer = (stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"processingTime": "30 minutes"}))
-              .foreachBatch(export_batch_writer(registry_loader, target, source)))
-    return writer.start()
+    store, deliver = f"{checkpoint.rstrip('/')}-buckets", export_batch_writer(registry_loader, target, source)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        add_partials(batch, batch_id, points, equipment, store, width, lateness)
+        deliver(revised_buckets(batch.sparkSession, store, batch_id), batch_id)
+
+    return (readings.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "30 minutes"})).foreachBatch(revise).start())
 
 
 def delivered_feed(spark: SparkSession, target: str) -> DataFrame:

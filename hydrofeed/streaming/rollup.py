@@ -1,37 +1,26 @@
 """Streaming forms of the rollup and coverage.
 
-Readings arrive in ``received_at`` order. Event time is the reading's own
-zoneless time, turned into an instant read as UTC (watermarks need
-``timestamp``), so results do not depend on the session time zone. Buckets
-are Spark event-time windows offset so that they start on the same
-boundaries as the batch rollup; state holds one count and one total per point
-and bucket.
-
-Lateness is a property of the reading, not of what came before it: a reading
-counts when its own time and its arrival differ by at most the bound, and
-:func:`late_readings` has all others. Of the readings that count, none can lie
-more than twice the bound behind an earlier one, so a watermark of twice the
-bound evicts old buckets without ever dropping a reading, and a device clock
-set to a wrong year moves nothing.
+Every micro-batch adds its own sums and counts of the buckets it touches to a table of
+partial statistics, and a bucket's mean is that of all its partials. Nothing is dropped because
+newer readings came first, whatever order a source hands them over in, and no state grows with the
+stream: a revision reads only the days of the batch that caused it.
+
+Lateness is a property of the reading, not of what came before it: a reading counts
+when its own time and its arrival differ by at most the bound, and
+:func:`late_readings` has all others. The two together hold every reading.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from hydrofeed.functions import (bucket_offset, clamp_negative, instant_to_ntz, mean_of,
-                                 ntz_to_instant, width_micros)
+from hydrofeed.functions import clamp_negative, mean_of, time_bucket, width_micros
 from hydrofeed.operators.joins import equipped_points
 
-
-def window_offset(width) -> str:
-    """``startTime`` that aligns Spark's windows with buckets counted from the origin."""
-    return f"{bucket_offset(width)} microseconds"
-
-
-def with_event_time(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("event_time", ntz_to_instant(F.col("measure_datetime")))
+PARTIAL_SCHEMA = ("pointconfig_id bigint, bucket timestamp_ntz, n bigint, total double, last_received timestamp_ntz, "
+                  "day date, batch bigint")
 
 
 def is_punctual(lateness) -> Column:
@@ -45,31 +34,49 @@ def late_readings(readings: DataFrame, lateness="2 hours") -> DataFrame:
     return readings.where(~is_punctual(lateness))
 
 
-def stream_bucket_stats(readings: DataFrame, points: DataFrame, equipment: DataFrame,
-                        width="2 minutes", lateness="2 hours") -> DataFrame:
-    """Per point and bucket: ``n``, ``total`` and ``last_received``, revised as readings arrive.
+def add_partials(batch: DataFrame, batch_id: int, points: DataFrame, equipment: DataFrame, store: str,
+                 width="2 minutes", lateness="2 hours") -> None:
+    """Add a micro-batch's ``n``, ``total`` and ``last_received`` per point and bucket to ``store``.
 
-    Only points configured on existing equipment count (a stream-static join
-    with the small dimension), and only readings that arrived within
-    ``lateness`` of their own time.
+    Only points configured on existing equipment count, and only readings that arrived within
+    ``lateness`` of their own time. A batch that runs again replaces its own partials.
     """
     equipped = equipped_points(points, equipment).select("pointconfig_id")
-    w = width_micros(width)
-    joined = readings.where(is_punctual(lateness)).join(equipped, "pointconfig_id", "inner")
-    timed = with_event_time(joined).withWatermark("event_time", f"{2 * width_micros(lateness)} microseconds")
-    v = clamp_negative("calculated_measure")
-    grouped = timed.groupBy("pointconfig_id", F.window("event_time", f"{w} microseconds",
-                                                       f"{w} microseconds", window_offset(width)))
-    return grouped.agg(F.count(v).alias("n"), F.sum(v).alias("total"), F.max("received_at").alias("last_received"))
-
-
-def stream_bucket_avg(readings: DataFrame, points: DataFrame, equipment: DataFrame, width="2 minutes",
-                      lateness="2 hours") -> DataFrame:
-    """``point_id, bucket, n, mean`` kept up to date; run in update mode to get revisions."""
-    stats = stream_bucket_stats(readings, points, equipment, width, lateness)
-    return stats.select(F.col("pointconfig_id").alias("point_id"),
-                        instant_to_ntz(F.col("window.start")).alias("bucket"), "n",
-                        mean_of(F.col("total"), F.col("n")).alias("mean"))
+    value = clamp_negative("calculated_measure")
+    stats = (batch.where(is_punctual(lateness)).groupBy("pointconfig_id", time_bucket("measure_datetime", width).alias("bucket"))
+             .agg(F.count(value).alias("n"), F.sum(value).alias("total"), F.max("received_at").alias("last_received"))
+             .join(equipped, "pointconfig_id", "left_semi"))
+    dated = stats.withColumns({"day": F.to_date("bucket"), "batch": F.lit(batch_id).cast("long")})
+    (dated.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(store))
+
+
+def _merged(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("pointconfig_id", "bucket").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_received").alias("last_received"))
+
+
+def revised_buckets(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    """``pointconfig_id, bucket, n, total, last_received`` of the buckets that a micro-batch touched, over all batches so far."""
+    partials = spark.read.schema(PARTIAL_SCHEMA).parquet(store)
+    touched = partials.where(F.col("batch") == batch_id)
+    days = [r.day for r in touched.select("day").distinct().collect()]
+    return _merged(partials.where(F.col("day").isin(days)).join(touched.select("pointconfig_id", "bucket"), ["pointconfig_id", "bucket"], "left_semi"))
+
+
+def stream_bucket_avg(readings: DataFrame, points: DataFrame, equipment: DataFrame, store: str, checkpoint: str,
+                      width="2 minutes", lateness="2 hours", trigger: dict | None = None) -> StreamingQuery:
+    """Start the rollup of a readings stream into ``store``; :func:`current_means` reads it at any time."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_partials(batch, batch_id, points, equipment, store, width, lateness)
+
+    return (readings.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "30 minutes"}))
+            .foreachBatch(add).start())
+
+
+def current_means(spark: SparkSession, store: str) -> DataFrame:
+    """``point_id, bucket, n, mean`` of every bucket, as the readings received so far give it."""
+    return _merged(spark.read.schema(PARTIAL_SCHEMA).parquet(store)).select(
+        F.col("pointconfig_id").alias("point_id"), "bucket", "n", mean_of(F.col("total"), F.col("n")).alias("mean"))
 
 
 def stream_point_coverage(readings: DataFrame, points: DataFrame, equipment: DataFrame) -> DataFrame:

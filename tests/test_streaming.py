@@ -10,7 +10,7 @@ from pathlib import Path
 from hydrofeed.operators.joins import join_equipment
 from hydrofeed.operators.rollup import bucket_means
 from hydrofeed.sources.tables import MEASURE_SCHEMA
-from hydrofeed.streaming import rollup, sinks
+from hydrofeed.streaming import rollup
 
 # All readings below are made up for the test.
 DDL = "pointconfig_id long, measure_datetime timestamp_ntz, calculated_measure double, received_at timestamp_ntz"
@@ -40,15 +40,13 @@ def release(spark, rows, folder: Path, index: int) -> None:
 def run_stream(spark, folder: Path, log: str, checkpoint: str, lateness: str):
     points, equipment = dims(spark)
     stream = spark.readStream.schema(MEASURE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(folder))
-    df = rollup.stream_bucket_avg(stream, points, equipment, lateness=lateness)
-    q = sinks.start(df, checkpoint, sinks.batch_log_writer(log), trigger={"availableNow": True})
+    q = rollup.stream_bucket_avg(stream, points, equipment, log, checkpoint, lateness=lateness, trigger={"availableNow": True})
     q.awaitTermination()
     assert q.exception() is None
 
 
 def final_state(spark, log):
-    result = sinks.read_batch_log(spark, log, "point_id bigint, bucket timestamp_ntz, n bigint, mean double")
-    return sorted(tuple(r) for r in sinks.latest_per_key(result, ["point_id", "bucket"]).collect())
+    return sorted(tuple(r) for r in rollup.current_means(spark, log).collect())
 
 
 def test_stream_equals_batch_across_restart(spark, tmp_path: Path):
@@ -97,6 +95,27 @@ def test_rollup_and_late_report_hold_every_reading_once(spark, tmp_path: Path):
         (1, at(0), 1, 1.0), (1, at(4), 1, 7.0), (1, at(120), 1, 3.0), (1, at(130), 1, 4.0), (2, at(0), 1, 2.0), (2, at(12), 1, 5.0)]
 
 
+def test_old_batches_read_after_new_ones_still_count(spark, tmp_path: Path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i, rows in enumerate([[(1, at(3000), 1.0, at(3001))], [(1, at(600), 2.0, at(601))], [(1, at(0), 3.0, at(1)), (1, at(3000), 5.0, at(3002))]]):
+        release(spark, rows, folder, i)
+    run_stream(spark, folder, str(tmp_path / "log"), str(tmp_path / "ckpt"), "2 hours")
+    assert final_state(spark, str(tmp_path / "log")) == [(1, at(0), 1, 3.0), (1, at(600), 1, 2.0), (1, at(3000), 2, 3.0)]
+
+
+def test_files_are_checked_by_name_and_type():
+    import pyarrow as pa
+
+    from hydrofeed.streaming.files import footer_fault
+
+    good = {"received_at": pa.timestamp("ms"), "note": pa.string(), "pointconfig_id": pa.int64(), "calculated_measure": pa.float64(), "measure_datetime": pa.timestamp("us")}
+    assert footer_fault(pa.schema(good.items()), MEASURE_SCHEMA) is None
+    for name, kind in (("received_at", pa.timestamp("us", "UTC")), ("calculated_measure", pa.float32()), ("pointconfig_id", pa.month_day_nano_interval())):
+        assert footer_fault(pa.schema((good | {name: kind}).items()), MEASURE_SCHEMA) == name
+        assert footer_fault(pa.schema([x for x in good.items() if x[0] != name]), MEASURE_SCHEMA) == name
+
+
 def test_export_keeps_deliveries_around_an_empty_batch(spark, tmp_path: Path):
     from hydrofeed.streaming import export
 
