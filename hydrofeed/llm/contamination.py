@@ -4,6 +4,9 @@ By the q-gram lemma, a passage of m characters that differs from its source by a
 edits shares at least m + 1 - q * (e + 1) of the source's q-grams with it, and all of them
 lie within e diagonals of each other. Shared q-grams are counted in overlapping bands of
 diagonals; only regions that reach the bound are verified, by banded alignment.
+
+Long items are looked for as overlapping segments, so a document that quotes half of one is
+found too. Items of fewer than 16 characters match word for word.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.llm.text import LOWER, SPACE, from_bytes, mix, slices, text_bytes
+from hydrofeed.llm.text import LOWER, SPACE, from_bytes, mix, run_hashes, slices, text_bytes, windows, word_hashes, word_places
 from hydrofeed.llm.tokens import worker_copy
 
 Q = 8
 EDIT_SHARE = 0.1
+SEGMENT_BYTES = (80, 240)
 BLOCK_BYTES = 4 << 20
 FILTER_BITS = 22
 #: Case and kind of white space don't matter to a match; lengths stay as they are.
@@ -47,16 +51,57 @@ def _qgrams(data: np.ndarray) -> np.ndarray:
     return codes
 
 
+def segments(text: bytes) -> list[bytes]:
+    """A long item as overlapping pieces of a third of its length, each begun half a piece after the last one."""
+    least, most = SEGMENT_BYTES
+    size = min(max(len(text) // 3, least), most)
+    if len(text) < 3 * least:
+        return [text]
+    starts = [*range(0, len(text) - size, size // 2), len(text) - size]
+    return [text[at:at + size] for at in starts]
+
+
+class Phrases:
+    """Short items, found as the same words in a row."""
+
+    def __init__(self, texts: list[np.ndarray], item: np.ndarray):
+        offsets = np.append(0, np.cumsum([len(t) for t in texts])).astype(np.int64)
+        starts, ends, first = word_places(data := np.concatenate([np.zeros(0, np.uint8), *texts]), offsets)
+        words = np.diff(first)
+        codes = run_hashes(word_hashes(data, starts, ends), first[:-1], first[1:])
+        self.of_length = {}
+        for n in np.unique(words[words > 0]):
+            chosen = np.flatnonzero(words == n)
+            chosen = chosen[np.argsort(codes[chosen])]
+            self.of_length[int(n)] = codes[chosen], item[chosen]
+
+    def search(self, data: np.ndarray, offsets: np.ndarray) -> Hits:
+        found = [np.zeros((5, 0), np.int64)]
+        if self.of_length:
+            starts, ends, first = word_places(data, offsets)
+            hashes = word_hashes(data, starts, ends)
+        for n, (codes, item) in self.of_length.items():
+            at, row, run = windows(hashes, first, n)
+            low, high = (np.searchsorted(codes, run, side) for side in ("left", "right"))
+            many = high - low
+            which = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+            at = np.repeat(at, many)
+            found.append(np.stack([np.repeat(row, many), item[which], starts[at], ends[at + n - 1], np.zeros_like(at)]))
+        return Hits(*np.concatenate(found, axis=1))
+
+
 class Items:
-    """A block of benchmark items with the places of their q-grams."""
+    """A block of benchmark items, or segments of them, with the places of their q-grams."""
 
     def __init__(self, texts: list[bytes], edit_share: float):
         self.texts = [FOLDED[np.frombuffer(t, np.uint8)] for t in texts]
+        short = np.array([len(t) < 2 * Q for t in texts], bool)
+        self.phrases = Phrases([self.texts[i] for i in np.flatnonzero(short)], np.flatnonzero(short))
         self.length = np.array([len(t) for t in self.texts], np.int64)
         # Short items allow fewer edits, so that one shared q-gram is always left.
         self.edits = np.minimum((self.length * edit_share).astype(np.int64), (self.length - Q) // Q)
         self.need = self.length + 1 - Q * (self.edits + 1)
-        codes = [_qgrams(t) for t in self.texts]
+        codes = [_qgrams(t[:0] if x else t) for t, x in zip(self.texts, short, strict=True)]
         every = np.concatenate(codes)
         order = np.argsort(every, kind="stable")
         self.codes = every[order]
@@ -76,8 +121,8 @@ class Items:
         place, row, low, count = place[fits], row[fits], low[fits], (high - low)[fits]
         which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         place, row, item = np.repeat(place, count), np.repeat(row, count), self.item[which]
-        pair = row * len(self.texts) + item
-        many = (np.bincount(pair) >= np.tile(self.need, len(offsets))[:pair.max(initial=-1) + 1])[pair]
+        _, pair, often = np.unique(row * len(self.texts) + item, return_inverse=True, return_counts=True)
+        many = often[pair] >= self.need[item]
         place, row, item, which = place[many], row[many], item[many], which[many]
         within = self.at[which]
         diagonal = place - within
@@ -94,7 +139,8 @@ class Items:
             enough = np.diff(np.append(once[begins], once[-1:] + 1)) >= self.need[key[1, begins]]
             base = (2 * key[2, begins] - shift) * width[order][begins]
             found.append(np.stack([key[0, begins], key[1, begins], base])[:, enough])
-        return self.verify(data, offsets, np.unique(np.concatenate(found, axis=1), axis=1))
+        edited = self.verify(data, offsets, np.unique(np.concatenate(found, axis=1), axis=1))
+        return Hits(*map(np.concatenate, zip(edited, self.phrases.search(data, offsets), strict=True)))
 
     def verify(self, data: np.ndarray, offsets: np.ndarray, regions: np.ndarray) -> Hits:
         """Align each item with the band of diagonals that begins at ``base``, all regions at once."""
@@ -162,23 +208,34 @@ class Items:
 
 
 def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[int, bytes]]]:
-    """The benchmark's items, folded to bytes, in blocks of bounded size.
-
-    Items under two q-grams (16 bytes) would match by chance and are left out.
-    """
-    items = benchmark.where(F.octet_length(F.col("text").cast("string")) >= 2 * Q).select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    """The benchmark's items, long ones as their segments, in blocks of bounded size; an item lies in one block."""
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     block, size = [], 0
     for row in items.toLocalIterator():
-        text = row["text"].encode()
-        if block and size + len(text) > block_bytes:
+        parts = segments(row["text"].encode())
+        if block and size + sum(map(len, parts)) > block_bytes:
             yield block
             block, size = [], 0
-        block.append((row["item_id"], text))
-        size += len(text)
+        block += [(row["item_id"], part) for part in parts]
+        size += sum(map(len, parts))
     if block:
         yield block
 
 
+def _joined(hits: Hits, ids: np.ndarray) -> Hits:
+    """Hits of one item that overlap or meet in a document as one, with the most edits of any; ``item`` becomes its id."""
+    order = np.lexsort((hits.end, hits.start, ids[hits.item], hits.row))
+    row, item, start, end, edits = (x[order] for x in (hits.row, ids[hits.item], hits.start, hits.end, hits.edits))
+    if not len(order):
+        return Hits(row, item, start, end, edits)
+    other = np.append(True, (row[1:] != row[:-1]) | (item[1:] != item[:-1]))
+    # Ends so far within the same item and document, kept apart by an offset for each of those.
+    apart = (np.cumsum(other) - 1) * (int(end.max()) + 1)
+    reach = np.maximum.accumulate(end + apart) - apart
+    new = np.flatnonzero(other | np.append(True, start[1:] >= reach[:-1]))
+    return Hits(row[new], item[new], start[new], np.maximum.reduceat(end, new), np.maximum.reduceat(edits, new))
+
+
 def _search(documents: DataFrame, block: list[tuple[int, bytes]], edit_share: float, each: Callable, schema) -> DataFrame:
     """``each(batch, hits, item ids)`` for all documents, with the hits of one block of items."""
     shared, key = documents.sparkSession.sparkContext.broadcast(block), uuid.uuid4().hex
@@ -193,22 +250,25 @@ def _search(documents: DataFrame, block: list[tuple[int, bytes]], edit_share: fl
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
-    """A row for each passage of a document that matches a whole benchmark item.
+    """A row for each passage of a document that matches a benchmark item, or a good part of a long one.
 
     Returns doc_id, item_id, start and end (characters, end exclusive), edits, and passage (the text
     found). A match has at most ``edit_share`` edits for each byte of the item, apart from case and kind
-    of white space. The benchmark is sent to the executors in blocks of bounded size; each block
-    is one pass over the documents. Null and short texts (under 16 bytes) match nothing; an item without an
-    id is reported as -1; repeated rows are reported each.
+    of white space. Items of 240 bytes or more are found by :func:`segments`, each with its own budget; their overlapping
+    matches are one row with the most edits of any. Items under 16 bytes match as whole words in a row. The
+    benchmark is sent to the executors in blocks of bounded size; each block is one pass over the documents. A
+    null text and one without a word match nothing; an item without an id is reported as -1; repeated
+    documents are reported each, repeated items once.
     """
     schema = "doc_id long, item_id long, start long, end long, edits long, passage string"
 
     def report(batch, hits, ids):
         data, offsets = text_bytes(batch.column("text"))
+        hits = _joined(hits, ids)
         characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         begin, end = _whole_characters(data, hits)
         return pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id").take(pa.array(hits.row)), "item_id": ids[hits.item],
+            "doc_id": batch.column("doc_id").take(pa.array(hits.row)), "item_id": hits.item,
             "start": characters[begin] - characters[offsets[hits.row]], "end": characters[end] - characters[offsets[hits.row]], "edits": hits.edits,
             "passage": pa.array([data[a:b].tobytes().decode() for a, b in zip(begin, end, strict=True)], pa.string())})
 

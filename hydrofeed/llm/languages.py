@@ -141,7 +141,9 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "languages": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(held.sum(axis=1))), pa.int32()), found)})
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    # Symbols, digits and emoji of any script are no letters.
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.when(text.rlike(r"\p{L}"), text).alias("text"))
     return rows.mapInArrow(judge, "doc_id long, languages array<struct<lang:string,share:double>>")
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import types as T
 
-from hydrofeed.llm.contamination import find_benchmark_passages, item_blocks, remove_benchmark_passages
+from hydrofeed.llm.contamination import find_benchmark_passages, item_blocks, remove_benchmark_passages, segments
 from tests.llm.rows import ODD, documents, prose
 
 ITEMS = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("text", T.StringType())])
@@ -41,12 +41,12 @@ def test_finds_every_passage_within_the_budget(spark):
     benchmark = spark.createDataFrame(rows, ITEMS)
     assert len(list(item_blocks(benchmark, 200))) > 2
     found = find_benchmark_passages(df, benchmark).collect()
-    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items)
-                if edits(fold(item), fold(t)) <= min(len(item) // 10, (len(item) - 8) // 8)}
+    expected = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) for part in segments(fold(item))
+                if edits(part, fold(t)) <= min(len(part) // 10, (len(part) - 8) // 8)}
     assert {(h.doc_id, h.item_id) for h in found} == expected and len(expected) > 20
     for h in found:
         assert texts[h.doc_id][h.start:h.end] == h.passage
-        assert edits(fold(items[h.item_id]), fold(h.passage)) <= h.edits
+        assert any(edits(part, fold(h.passage)) <= h.edits for part in segments(fold(items[h.item_id])))
     assert sum(h.doc_id == len(texts) - 1 and h.item_id == 0 for h in found) == 3
 
     left = {d.doc_id: d.text for d in remove_benchmark_passages(df, benchmark).collect()}
@@ -55,3 +55,27 @@ def test_finds_every_passage_within_the_budget(spark):
     assert not any(edits(fold(item), fold(left.get(d))) <= len(item) // 12 for d in hit for item in items)
     assert len(texts) - 1 not in left and remove_benchmark_passages(df, benchmark).columns == df.columns
     assert find_benchmark_passages(df, benchmark.limit(0)).collect() == []
+
+
+def test_short_items_and_halves_of_long_ones(spark):
+    long = " ".join(prose(9, seed=8, vocabulary=900, longest=60))[:900].strip()
+    items = spark.createDataFrame([(1, "Blue fox"), (2, "42"), (3, long), (4, " "), (5, "blue fox")], ITEMS)
+    texts = ["the blue\tFOX ran", "blue foxes, 421", "x 42", "before " + long[:450] + " after", "before " + long[450:], long[:120], ""]
+    found = {(h.doc_id, h.item_id, h.passage) for h in find_benchmark_passages(documents(spark, texts), items).collect()}
+    assert {f for f in found if f[1] != 3} == {(0, 1, "blue\tFOX"), (0, 5, "blue\tFOX"), (2, 2, "42")}
+    assert sorted(d for d, i, _ in found if i == 3) == [3, 4] and all(len(p) > 250 for _, i, p in found if i == 3)
+    left = {d.doc_id: d.text for d in remove_benchmark_passages(documents(spark, texts), items).collect()}
+    assert left[0] == "the  ran" and left[1] == texts[1] and left[2] == "x " and len(left[3]) < 220
+
+
+def test_many_items_need_little_memory():
+    import tracemalloc
+
+    from hydrofeed.llm.contamination import Items
+
+    r = np.random.default_rng(3)
+    items = Items([bytes(x) for x in r.integers(97, 123, (50000, 60), np.uint8)], 0.1)
+    data = r.integers(97, 123, 10000 * 50).astype(np.uint8)
+    tracemalloc.start()
+    items.search(data, np.arange(0, len(data) + 1, 50))
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
