@@ -9,6 +9,7 @@ Findings are then joined to all documents. Everything is a DataFrame operation.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +53,26 @@ RULES = (
     Rule("bearer", r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
 )
 SPANS = "array<struct<start:bigint,end:bigint>>"
+#: Characters that masking reads at a time, so that a piece of a text is found without reading the text from its start.
+BLOCK = 4096
+
+
+def running(rows: Column, field: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """``rows`` with ``field`` combined with that of all rows before.
+
+    Every step doubles the rows that a row has taken in, so n rows take n log n steps of work; adding to a
+    growing array row by row would take n squared. ``combine`` meets NULL where no row is left.
+    """
+    def reach_back(so_far: Column, by: Column) -> Column:
+        taken_in = F.transform(so_far, lambda row, i: row.withField(field, combine(row[field], F.get(so_far, i - by)[field])))
+        return F.when(F.size(so_far) > by, taken_in).otherwise(so_far)
+
+    return F.aggregate(F.array(*(F.lit(1 << k) for k in range(31))), rows, reach_back)
+
+
+def worked_out_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` without working out ``value`` again wherever it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def find_spans(text: Column, rule: Rule) -> Column:
@@ -59,16 +80,13 @@ def find_spans(text: Column, rule: Rule) -> Column:
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     part = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else found
-    # A match begins where the text between the matches so far and the earlier matches end.
+    # A match ends where the texts between the matches and the matches up to it end.
     between = F.split(text, rule.pattern, -1)
-    lengths = F.zip_with(F.slice(between, 1, F.size(found)), F.arrays_zip(found.alias("whole"), part.alias("part")), lambda gap, m: F.struct(
-        F.length(gap).cast("long").alias("gap"), F.length(m["whole"]).cast("long").alias("size"), (F.length(m["part"]) >= rule.shortest).alias("counts")))
-    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
-    placed = F.aggregate(lengths, nothing, lambda so_far, m: F.struct(
-        (so_far["at"] + m["gap"] + m["size"]).alias("at"),
-        F.when(m["counts"], F.concat(so_far["spans"], F.array(F.struct((so_far["at"] + m["gap"]).alias("start"), (so_far["at"] + m["gap"] + m["size"]).alias("end")))))
-        .otherwise(so_far["spans"]).alias("spans")), lambda x: x["spans"])
-    return F.when(F.regexp(text, pattern), placed).otherwise(F.array().cast(SPANS))
+    matches = F.zip_with(F.slice(between, 1, F.size(found)), F.arrays_zip(found.alias("whole"), part.alias("part")), lambda gap, m: F.struct(
+        (F.length(gap) + F.length(m["whole"])).cast("long").alias("end"), F.length(m["whole"]).alias("size"), (F.length(m["part"]) >= rule.shortest).alias("counts")))
+    placed = running(matches, "end", lambda end, before: end + F.coalesce(before, F.lit(0)))
+    spans = F.transform(F.filter(placed, lambda m: m["counts"]), lambda m: F.struct((m["end"] - m["size"]).alias("start"), m["end"].alias("end")))
+    return F.when(F.regexp(text, pattern), spans).otherwise(F.array().cast(SPANS))
 
 
 def scan_contents(documents: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -109,20 +127,36 @@ def find_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: t
 
     # One row for each content and nothing between the files and the join, so that Spark can split a content that many documents share.
     found = known.where(F.size("findings") > 0).select(F.col("content").alias(content), F.transform(
-        F.array_sort(F.array_distinct(F.flatten(F.transform("findings", placed)))), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias(spans))
+        F.sort_array(F.flatten(F.transform(F.array_distinct("findings"), placed))), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias(spans))
     address = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
     return (documents.withColumn(content, address).join(found, content, "left")
             .withColumn("secrets", F.coalesce(spans, F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>"))).drop(content, spans))
 
 
+def _text_between(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters from ``start`` up to ``end`` of a text cut into ``blocks``; reads only the blocks that they lie in."""
+    first, last = F.floor(start / BLOCK), F.floor((end - 1) / BLOCK)
+    near = F.array_join(F.slice(blocks, (first + 1).cast("int"), (last - first + 1).cast("int")), "")
+    return F.when(end > start, F.substring(near, (start - first * BLOCK + 1).cast("int"), (end - start).cast("int"))).otherwise("")
+
+
+def _masked(text: Column, secrets: Column) -> Column:
+    def joined(blocks: Column, reached: Column) -> Column:
+        numbered = F.transform(reached, lambda s, i: F.struct(F.coalesce(F.get(reached, i - 1)["end"], F.lit(0)).alias("before"), s["start"].alias("start"), s["kind"].alias("kind")))
+        apart = F.filter(numbered, lambda s: s["start"] >= s["before"])
+        pieces = F.transform(apart, lambda s: F.concat(_text_between(blocks, s["before"], s["start"]), F.lit("["), s["kind"], F.lit("]")))
+        return F.concat(F.array_join(pieces, ""), _text_between(blocks, F.element_at(reached, -1)["end"], F.length(text).cast("long")))
+
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+    return worked_out_once(cut, lambda blocks: worked_out_once(running(secrets, "end", F.greatest), lambda reached: joined(blocks, reached)))
+
+
 def mask_secrets(documents: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents with every secret in ``text`` replaced by its kind in brackets; overlapping ones together."""
+    """The documents with every secret in ``text`` replaced by its kind in brackets; overlapping ones together.
+
+    All rows and columns stay as they are otherwise: null and empty texts, repeated rows and texts without a secret.
+    """
     aside = free_name(documents, "secrets")
     found = find_secrets(documents.withColumnRenamed("secrets", aside) if aside != "secrets" else documents, ledger, rules)
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("secrets", start, lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(
-        s["end"].alias("at"), F.when(s["start"] < done["at"], done["text"]).otherwise(F.concat(
-            done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")), F.lit("["), s["kind"], F.lit("]"))).alias("text"))),
-        lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
-    found = found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).drop("secrets")
+    found = found.withColumn("text", F.when(F.size("secrets") > 0, _masked(F.col("text"), F.col("secrets"))).otherwise(F.col("text"))).drop("secrets")
     return found.withColumnRenamed(aside, "secrets").select(documents.columns)
