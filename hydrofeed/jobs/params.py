@@ -32,6 +32,13 @@ CONSUMPTION_PREFIX = "consumption"
 # Silence longer than this is reported as a gap.
 SILENCE_THRESHOLD = "1 hour"
 
+# A sensor is stuck once it sent one value for this long, at this many instants or more.
+STUCK_THRESHOLD = "1 hour"
+STUCK_INSTANTS = 3
+
+# Points with this word in their name measure flow.
+FLOW_WORD = "vazão"
+
 # Hours compared with the weeks before them, and how many deviations count as odd.
 ANOMALY_START = "2024-03-04 00:00:00"
 ANOMALY_DEVIATIONS = 4

@@ -10,6 +10,7 @@ from hydrofeed.jobs.tables import Tables
 from hydrofeed.operators import approx, quality
 from hydrofeed.operators.filters import filter_time_range
 from hydrofeed.operators.joins import join_equipment
+from hydrofeed.operators.stuck import stuck_periods
 from hydrofeed.plans.telemetry import export_targets, targets_fit
 
 
@@ -28,6 +29,12 @@ def sensor_silence_gaps(spark: SparkSession, tables_dir: str, start=P.EXPORT_STA
     return quality.silence_gaps(readings, threshold)
 
 
+def stuck_sensor_periods(spark: SparkSession, tables_dir: str, start=P.EXPORT_START, end=P.EXPORT_END,
+                         threshold=P.STUCK_THRESHOLD, fewest=P.STUCK_INSTANTS) -> DataFrame:
+    """Periods in which a sensor kept sending one value, as a stuck transmitter does."""
+    return stuck_periods(filter_time_range(Tables(spark, tables_dir).measure, start, end), threshold, fewest)
+
+
 def missed_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings no 30-minute polling run exported because they arrived too late."""
     return quality.missed_late_readings(Tables(spark, tables_dir).measure)

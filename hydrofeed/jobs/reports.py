@@ -60,3 +60,9 @@ def subnet_consumption_coverage(spark: SparkSession, tables_dir: str, first_day=
     """Each sub-network's metered consumption beside its reporting sensors, day by day."""
     t = Tables(spark, tables_dir)
     return subnets.consumption_coverage(t.mart, t.measure, t.points, t.equipment, t.registry, first_day, last_day)
+
+
+def subnet_loss_trend(spark: SparkSession, tables_dir: str, word=P.FLOW_WORD) -> DataFrame:
+    """Each sub-network's measured flow against its metered consumption, month by month."""
+    t = Tables(spark, tables_dir)
+    return subnets.loss_trend(t.measure, t.points, t.equipment, t.registry, t.mart, word)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import ntz_literal
+from hydrofeed.functions import clamp_negative, ntz_literal
 from hydrofeed.operators.filters import TimeLike, as_datetime, filter_time_range
 from hydrofeed.operators.joins import equipped_points
+from hydrofeed.operators.medians import exact_medians
 from hydrofeed.operators.registry import network_rows, resolve_point_ids
 
 
@@ -59,3 +60,30 @@ def consumption_coverage(mart: DataFrame, measure: DataFrame, points: DataFrame,
     sensors = reported.join(targets, "pointconfig_id").groupBy(F.col("Subnet").alias("subnet"), "day").agg(F.count("*").alias("sensors"))
     metered = metered.select(F.col("tag").alias("subnet"), F.col("datetime").alias("day"), "ref_date", "volume")
     return sensors.join(metered, ["subnet", "day"], "full").select("subnet", "day", "ref_date", "volume", F.coalesce("sensors", F.lit(0)).alias("sensors"))
+
+
+def loss_trend(measure: DataFrame, points: DataFrame, equipment: DataFrame, registry: DataFrame, mart: DataFrame, word: str) -> DataFrame:
+    """Per ``subnet`` and ``month``: measured flow beside metered consumption. A ratio that rises points to growing losses.
+
+    Returns ``subnet, month, points, flow, volume, ratio, change`` for months that have both. Flow points are
+    water sensors with ``word`` in their name, whatever its case and accents; ``flow`` adds up their median readings,
+    ``volume`` is the mean daily consumption. ``change`` compares ``ratio`` with that of the calendar month before.
+    Subnets and consumption tags are compared without regard to case and surrounding spaces.
+    """
+    def tidy(name: str) -> Column:
+        return F.upper(F.trim(name))
+
+    # The collation compares letters alone, so it needs no table of accents and no Unicode form.
+    named = points.where(F.contains(F.collate("name", "UNICODE_CI_AI"), F.collate(F.lit(word), "UNICODE_CI_AI")))
+    filed = resolve_point_ids(network_rows(registry, ["AGUA"])).select(tidy("Subnet").alias("subnet"), F.col("point_id").alias("pointconfig_id")).distinct()
+    targets = filed.join(equipped_points(named, equipment, checked=False).select("pointconfig_id"), "pointconfig_id")
+    readings = measure.join(targets, "pointconfig_id", "left_semi").select(
+        "pointconfig_id", F.trunc("measure_datetime", "month").alias("month"), clamp_negative("calculated_measure").alias("value"))
+    flows = exact_medians(readings, ["pointconfig_id", "month"], "value").join(targets, "pointconfig_id")
+    flows = flows.groupBy("subnet", "month").agg(F.count("*").alias("points"), F.sum("median").alias("flow"))
+    metered = latest_consumption(mart.withColumn("tag", tidy("tag"))).groupBy(F.col("tag").alias("subnet"), F.trunc("datetime", "month").alias("month"))
+    both = flows.join(metered.agg(F.avg("volume").alias("volume")).where("volume is not null"), ["subnet", "month"])
+    both = both.withColumn("ratio", F.when(F.col("volume") > 0, F.col("flow") / F.col("volume")))
+    before = F.lag(F.struct("month", "ratio")).over(Window.partitionBy("subnet").orderBy("month"))
+    change = F.when(F.add_months("before.month", 1) == F.col("month"), F.try_divide("ratio", "before.ratio") - 1)
+    return both.withColumn("before", before).select("subnet", "month", "points", "flow", "volume", "ratio", change.alias("change"))
