@@ -1,9 +1,8 @@
 """Joins of readings to the asset hierarchy: reading -> point -> equipment.
 
 Dimensions are joined to each other first and the fact table meets the
-result once. The joined dimension is broadcast only after a row count of the
-table that bounds it is checked (:mod:`hydrofeed.operators.sizing`); beyond
-the limit Spark's sort-merge join is used, with skewed keys split by adaptive
+result once. The joined dimension is broadcast only after its bytes are
+checked (:mod:`hydrofeed.operators.sizing`); beyond the limit Spark's sort-merge join is used, with skewed keys split by adaptive
 skew handling.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.operators.sizing import broadcast_if_small, fits_broadcast
+from hydrofeed.operators.sizing import broadcast_if_small
 
 
 def point_attributes(points: DataFrame) -> DataFrame:
@@ -24,14 +23,13 @@ def equipped_points(points: DataFrame, equipment: DataFrame, checked: bool = Tru
     """Points whose equipment exists: point id, point and equipment names and ids.
 
     A point with NULL or unknown equipment is absent. With ``checked`` the
-    result is broadcast when the points table is small enough: equipment ids
-    are unique, so there are at most as many rows as points. Callers that join
-    it further with other dimensions pass ``False`` and check there instead.
+    result is broadcast when it is small enough. Callers that join it
+    further with other dimensions pass ``False`` and check there instead.
     """
     eq = equipment.select(F.col("id").alias("equipmentinstallation_id"), F.col("name").alias("equipment_name"))
     joined = point_attributes(points).join(eq, "equipmentinstallation_id", "inner").select(
         "pointconfig_id", "point_name", "equipmentinstallation_id", "equipment_name")
-    return F.broadcast(joined) if checked and fits_broadcast(points) else joined
+    return broadcast_if_small(joined) if checked else joined
 
 
 def join_points(measure: DataFrame, points: DataFrame) -> DataFrame:

@@ -2,27 +2,34 @@
 
 Spark estimates the size of a join of small tables by multiplying their
 sizes, so a list of export targets built from three small tables looks
-large and the readings get shuffled to meet it. Here the dimension's rows
-are counted first (a bounded probe that reads at most ``limit + 1`` rows of a
-small table) and it is broadcast only when it is within the limit; beyond
-it the planner's shuffle join is kept, with adaptive skew handling.
+large and the readings get shuffled to meet it. Here the dimension's bytes
+are added up first, names of any length included, and it is broadcast only
+when they are within the limit; beyond it the planner's shuffle join is kept,
+with adaptive skew handling. Both joins give the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Largest dimension, in rows, that is broadcast to every task. Targets and
-# points are a few narrow columns, so this stays far below executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest dimension, in bytes, that is sent to every executor.
+BROADCAST_BYTES = 128 * 1024 * 1024
+#: Bytes that a row and each of its columns take beside the text in them.
+FIELD_BYTES = 16
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` has at most ``limit`` rows (reads at most ``limit + 1`` of them)."""
-    return not df.isStreaming and df.limit(limit + 1).count() <= limit
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether ``df`` takes at most ``limit`` bytes; reads no more rows than could fit."""
+    if df.isStreaming:
+        return False
+    fixed = FIELD_BYTES * (len(df.columns) + 1)
+    texts = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    row = sum(texts, F.lit(fixed).cast("long"))
+    return (df.limit(limit // fixed + 1).agg(F.sum(row)).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it takes at most ``limit`` bytes, else ``df`` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, limit) else df

@@ -50,7 +50,7 @@ def export_targets(points: DataFrame, equipment: DataFrame, registry: DataFrame,
 def targets_fit(registry: DataFrame) -> bool:
     """Whether the export targets built from ``registry`` may be broadcast.
 
-    Counting the registry (one scan of a small table) bounds the targets
+    The size of the registry (one scan of a small table) bounds the targets
     without running the joins that build them.
     """
     return fits_broadcast(registry)

@@ -8,7 +8,7 @@ import io
 import re
 
 from hydrofeed.jobs import replay, telemetry
-from hydrofeed.operators.sizing import broadcast_if_small
+from hydrofeed.operators.sizing import broadcast_if_small, fits_broadcast
 from tests.conftest import data_root
 
 
@@ -46,6 +46,8 @@ def test_broadcast_needs_a_checked_size(spark):
     assert "broadcast" in plan_text(spark.range(100).join(broadcast_if_small(small), "id")).lower()
     unchecked = broadcast_if_small(small, limit=5)
     assert unchecked is small
+    long_names = spark.range(3).selectExpr("id", "repeat('é', 1000) as name")
+    assert fits_broadcast(long_names, 6200) and not fits_broadcast(long_names, 6000) and fits_broadcast(long_names.limit(0), 0)
 
 
 def test_numbering_across_many_partitions(spark):
