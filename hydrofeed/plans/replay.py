@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydrofeed.functions import (add_micros, clamp_negative, grid_floor, mean_of, ntz_literal, sensor_label, time_bucket,
+from hydrofeed.functions import (NETWORKS, add_micros, clamp_negative, grid_floor, mean_of, ntz_literal, sensor_label, time_bucket,
                                  values_differ, width_micros)
 from hydrofeed.operators.filters import TimeLike, as_datetime, filter_received_by, filter_time_range
 from hydrofeed.operators.quality import first_run_after
@@ -65,6 +65,42 @@ def resend_revisions(replayed: DataFrame) -> DataFrame:
                           F.col("_first.Value").alias("first_value"), F.col("_last.Value").alias("last_value"))
 
 
+def deliveries_against_runs(delivered: DataFrame, replayed: DataFrame, from_ts: TimeLike, to_ts: TimeLike,
+                            every="30 minutes", lookback="2 hours") -> DataFrame:
+    """How far continuous deliveries agree with the polling runs from ``from_ts`` to ``to_ts``, run by run.
+
+    ``delivered`` has ``delivered_at, type, name, timestamp, Value`` for every row ever delivered; ``replayed`` is what
+    :func:`replay_runs` gives for the same period. At a run, the receiver holds the value delivered last by then.
+    Returns ``run_ts, type, sent, equal, different, missing, extra`` for every run and network, zeros included: rows
+    of the run, those held with the same value, with another, or not at all, and buckets of the run's lookback that
+    are held although the run lacks them.
+
+    A delivery concerns only the few runs whose lookback holds its bucket. It is dealt to these, so that both sides
+    meet by equal keys in one shuffle, without a range join or a window over a sensor.
+    """
+    start, end, step = ntz_literal(as_datetime(from_ts)), ntz_literal(as_datetime(to_ts)), width_micros(every)
+
+    def runs_between(first, last):
+        count = F.floor(F.timestamp_diff("MICROSECOND", first, last) / step)
+        return F.explode(F.when(count >= 0, F.transform(F.sequence(F.lit(0).cast("long"), count), lambda k: add_micros(first, k * step))))
+
+    keys = ("run_ts", "type", "name", "timestamp")
+    first_seen = first_run_after(F.greatest("delivered_at", "timestamp", start), every)
+    last_seen = F.least(add_micros(F.col("timestamp"), width_micros(lookback)), end)
+    held = delivered.withColumn("run_ts", runs_between(first_seen, last_seen)).select(
+        *keys, F.struct("delivered_at", "Value").alias("held"), F.lit(None).cast("struct<Value: double>").alias("due"))
+    due = replayed.select(*keys, F.lit(None).cast(held.schema["held"].dataType).alias("held"), F.struct("Value").alias("due"))
+    pairs = held.unionByName(due).groupBy(*keys).agg(F.max("held").alias("held"), F.max("due").alias("due"))
+    is_held, is_due, differs = F.col("held").isNotNull(), F.col("due").isNotNull(), values_differ(F.col("held.Value"), F.col("due.Value"))
+    counts = pairs.groupBy("run_ts", "type").agg(
+        F.count_if(is_due).alias("sent"), F.count_if(is_due & is_held & ~differs).alias("equal"),
+        F.count_if(is_due & is_held & differs).alias("different"), F.count_if(is_due & ~is_held).alias("missing"),
+        F.count_if(is_held & ~is_due).alias("extra"))
+    runs = replayed.sparkSession.range(1).select(runs_between(first_run_after(start, every), end).alias("run_ts"))
+    networks = F.explode(F.array(*[F.lit(n) for n in NETWORKS])).alias("type")
+    return runs.select("run_ts", networks).join(counts, ["run_ts", "type"], "left").fillna(0)
+
+
 def feed_corrections(measure: DataFrame, points: DataFrame, equipment: DataFrame, registry: DataFrame,
                      start: TimeLike, end: TimeLike, every="30 minutes", lookback="2 hours",
                      width="2 minutes") -> DataFrame:

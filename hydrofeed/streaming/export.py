@@ -129,6 +129,15 @@ def delivered_feed(spark: SparkSession, target: str) -> DataFrame:
         F.regexp_extract("path", r"_(\d{14})\.zip$", 1).alias("stamp"), F.col("path").alias("zip_name"))
 
 
+def delivered_batches(spark: SparkSession, target: str) -> DataFrame:
+    """``batch_id, type, name, timestamp, Value``: every delivered row with the micro-batch that delivered it."""
+    stamps = spark.read.schema("stamp timestamp_ntz").json(join_path(target, "_batches"))
+    # A batch without rows repeats the stamp before it, so the first batch with a stamp made the delivery.
+    batches = stamps.groupBy(naming.telemetry_stamp(F.col("stamp")).alias("stamp")).agg(
+        F.min(F.regexp_extract("_metadata.file_name", r"^(\d+)", 1).cast("long")).alias("batch_id"))
+    return delivered_feed(spark, target).join(batches, "stamp").select("batch_id", "type", "name", "timestamp", "Value")
+
+
 def latest_delivered(spark: SparkSession, target: str) -> DataFrame:
     """For each (type, name, timestamp) the value of the last delivery holding it."""
     rows = delivered_feed(spark, target)
