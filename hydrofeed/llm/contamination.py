@@ -51,6 +51,11 @@ def _qgrams(data: np.ndarray) -> np.ndarray:
     return codes
 
 
+def _spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``count`` numbers from each ``first`` on, and the place of the ``first`` that each belongs to."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()), np.repeat(np.arange(len(first)), count)
+
+
 def segments(text: bytes) -> list[bytes]:
     """A long item as overlapping pieces of a third of its length, each begun half a piece after the last one."""
     least, most = SEGMENT_BYTES
@@ -83,10 +88,9 @@ class Phrases:
         for n, (codes, item) in self.of_length.items():
             at, row, run = windows(hashes, first, n)
             low, high = (np.searchsorted(codes, run, side) for side in ("left", "right"))
-            many = high - low
-            which = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-            at = np.repeat(at, many)
-            found.append(np.stack([np.repeat(row, many), item[which], starts[at], ends[at + n - 1], np.zeros_like(at)]))
+            which, pick = _spread(low, high - low)
+            at = at[pick]
+            found.append(np.stack([row[pick], item[which], starts[at], ends[at + n - 1], np.zeros_like(at)]))
         return Hits(*np.concatenate(found, axis=1))
 
 
@@ -104,9 +108,13 @@ class Items:
         codes = [_qgrams(t[:0] if x else t) for t, x in zip(self.texts, short, strict=True)]
         every = np.concatenate(codes)
         order = np.argsort(every, kind="stable")
-        self.codes = every[order]
-        self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
-        self.at = np.concatenate([np.arange(len(c)) for c in codes])[order]
+        item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])[order]
+        at = np.concatenate([np.arange(len(c)) for c in codes])[order]
+        # Places in a row with one q-gram, as in a line of dashes, are one entry.
+        new = (np.diff(every[order]) != 0) | (np.diff(item) != 0) | (np.diff(at) != 1)
+        first = np.flatnonzero(np.append(True, new)[:len(order)])
+        self.codes, self.item, self.at = every[order][first], item[first], at[first]
+        self.run = np.diff(np.append(first, len(order)))
         self.listed = np.zeros(1 << FILTER_BITS, bool)
         self.listed[(mix(every) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
 
@@ -114,49 +122,62 @@ class Items:
         data = FOLDED[data]
         codes = _qgrams(data)
         place = np.flatnonzero(self.listed[(mix(codes) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-        low, high = (np.searchsorted(self.codes, codes[place], side) for side in ("left", "right"))
         row = np.searchsorted(offsets, place, "right") - 1
-        # A text's own repeats of a q-gram and an item's make a few pairs, which are counted once per place.
-        fits = (high > low) & (place + Q <= offsets[row + 1])
-        place, row, low, count = place[fits], row[fits], low[fits], (high - low)[fits]
-        which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        place, row, item = np.repeat(place, count), np.repeat(row, count), self.item[which]
-        _, pair, often = np.unique(row * len(self.texts) + item, return_inverse=True, return_counts=True)
-        many = often[pair] >= self.need[item]
-        place, row, item, which = place[many], row[many], item[many], which[many]
-        within = self.at[which]
-        diagonal = place - within
-        width = self.edits[item] + 1
+        place = place[place + Q <= offsets[row + 1]]
+        codes = codes[place]
+        first = np.flatnonzero(np.append(True, (np.diff(place) != 1) | (np.diff(codes) != 0))[:len(place)])
+        run, place, codes = np.diff(np.append(first, len(place))), place[first], codes[first]
+        low, high = (np.searchsorted(self.codes, codes, side) for side in ("left", "right"))
+        which, pick = _spread(low, high - low)
+        place, run, item = place[pick], run[pick], self.item[which]
+        row = np.searchsorted(offsets, place, "right") - 1
+        _, pair = np.unique(row * len(self.texts) + item, return_inverse=True)
+        many = np.bincount(pair, self.run[which])[pair] >= self.need[item]
+        place, run, row, item, which = (x[many] for x in (place, run, row, item, which))
+        begin, end, width = self.at[which], self.at[which] + self.run[which], self.edits[item] + 1
         found = []
         for shift in (0, 1):  # bands of two widths, begun at every width
-            band = (diagonal // width + shift) // 2
-            order = np.lexsort((within, band, item, row))
-            key = np.stack([row, item, band])[:, order]
+            low, high = ((diagonal // width + shift) // 2 for diagonal in (place - end + 1, place + run - 1 - begin))
+            band, pick = _spread(low, high - low + 1)
+            base = (2 * band - shift) * width[pick]
+            # The item's q-grams that the text has on this band.
+            least = np.maximum(begin[pick], place[pick] - base - 2 * width[pick] + 1)
+            past = np.minimum(end[pick], (place + run)[pick] - base)
+            order = np.lexsort((least, base, item[pick], row[pick]))
+            key, least, past = np.stack([row[pick], item[pick], base])[:, order], least[order], past[order]
             new = np.append(True, (key[:, 1:] != key[:, :-1]).any(axis=0))[:len(order)]
             begins = np.flatnonzero(new)
             # Each q-gram of the item counts once, however often the text repeats it.
-            once = np.cumsum(new | np.append(True, np.diff(within[order]) != 0)[:len(order)])
-            enough = np.diff(np.append(once[begins], once[-1:] + 1)) >= self.need[key[1, begins]]
-            base = (2 * key[2, begins] - shift) * width[order][begins]
-            found.append(np.stack([key[0, begins], key[1, begins], base])[:, enough])
+            apart = (np.cumsum(new) - 1) * int(self.length.max())
+            reach = np.maximum.accumulate(past + apart)
+            once = np.maximum(reach - np.maximum(np.append(0, reach[:-1])[:len(order)], least + apart), 0)
+            enough = np.diff(np.append(0, np.cumsum(once))[np.append(begins, len(order))]) >= self.need[key[1, begins]]
+            found.append(key[:, begins][:, enough])
         edited = self.verify(data, offsets, np.unique(np.concatenate(found, axis=1), axis=1))
         return Hits(*map(np.concatenate, zip(edited, self.phrases.search(data, offsets), strict=True)))
 
     def verify(self, data: np.ndarray, offsets: np.ndarray, regions: np.ndarray) -> Hits:
         """Align each item with the band of diagonals that begins at ``base``, all regions at once."""
         row, item, base = regions
-        hits, rest = [], []
+        low, high, reach = offsets[row], offsets[row + 1], 3 * int(self.edits.max()) + 2
+        hits, rest, alike, texts = [np.zeros((5, 0), np.int64)], [], [], {}
         for i in range(len(row)):
-            begin = max(base[i], offsets[row[i]])
-            at = data[begin:min(base[i] + 2 * self.edits[item[i]] + 2 + self.length[item[i]], offsets[row[i] + 1])].tobytes().find(self.texts[item[i]].tobytes())
-            if at < 0:
-                rest.append(i)
-            else:  # word for word, no need to align
-                hits.append(Hits(*np.array([[row[i]], [item[i]], [begin + at], [begin + at + self.length[item[i]]], [0]])))
-        row, item, base = regions[:, rest]
-        for at in range(0, len(row), 512):
-            hits.append(self._align(data, offsets, row[at:at + 512], item[at:at + 512], base[at:at + 512]))
-        best = np.concatenate([np.stack(h) for h in hits], axis=1) if hits else np.zeros((5, 0), np.int64)
+            begin = max(base[i], low[i])
+            at = data[begin:min(base[i] + 2 * self.edits[item[i]] + 2 + self.length[item[i]], high[i])].tobytes().find(self.texts[item[i]].tobytes())
+            if at >= 0:  # word for word, no need to align
+                hits.append(np.array([[row[i]], [item[i]], [begin + at], [begin + at + self.length[item[i]]], [0]]))
+                continue
+            # Regions of the same text, as in a long line of dashes, are aligned once.
+            begin, end = max(base[i] - self.edits[item[i]], low[i]), min(base[i] + self.length[item[i]] + reach, high[i])
+            rest.append(i)
+            alike.append(texts.setdefault((item[i], begin - base[i], end - base[i], data[begin:end].tobytes()), i))
+        once, which = np.unique(np.array(alike, np.int64), return_inverse=True)
+        aligned = [self._align(data, offsets, row[x], item[x], base[x]) for x in np.split(once, range(512, len(once), 512)) if len(x)]
+        if aligned:
+            start, end, edits = np.concatenate(aligned, axis=1)[:, which]
+            moved = base[rest] - base[once][which]
+            hits.append(np.stack([row[rest], item[rest], start + moved, end + moved, edits])[:, edits <= self.edits[item[rest]]])
+        best = np.concatenate(hits, axis=1)
         best = best[:, np.lexsort((best[4], best[2], best[1], best[0]))]
         # Bands overlap, so a passage may be found twice: the one with fewer edits stays.
         keep: list[int] = []
@@ -168,8 +189,8 @@ class Items:
                 keep.append(i)
         return Hits(*best[:, keep])
 
-    def _align(self, data, offsets, row, item, base) -> Hits:
-        """Fewest edits between each whole item and any passage on its band, by dynamic programming over the item."""
+    def _align(self, data, offsets, row, item, base) -> np.ndarray:
+        """Start, end and edits of the passage on each band that is nearest to the whole item, by dynamic programming over the item."""
         length, edits = self.length[item], self.edits[item]
         span = int(2 * edits.max()) + 2 + 2 * int(edits.max())  # two widths, and edits to either side
         first = base - edits
@@ -203,8 +224,7 @@ class Items:
         end_cost = np.where(end <= high, end_cost, far)
         best = end_cost.argmin(axis=1)
         pick = np.arange(len(row))
-        good = end_cost[pick, best] <= edits
-        return Hits(*(x[good].astype(np.int64) for x in (row, item, end_start[pick, best], end[pick, best], end_cost[pick, best])))
+        return np.stack([end_start[pick, best], end[pick, best], end_cost[pick, best]])
 
 
 def item_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[int, bytes]]]:

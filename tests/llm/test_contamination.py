@@ -79,3 +79,18 @@ def test_many_items_need_little_memory():
     tracemalloc.start()
     items.search(data, np.arange(0, len(data) + 1, 50))
     assert tracemalloc.get_traced_memory()[1] < 200 << 20
+
+
+def test_long_lines_of_one_character_need_little_memory():
+    import tracemalloc
+
+    from hydrofeed.llm.contamination import Items
+
+    line = b"What does the sum of both columns come to?\n" + b"-" * 200 + b"\nGive the total in full."
+    items = Items([line, b"=" * 90], 0.1)
+    text = b"-" * 500_000 + line.replace(b"both", b"all") + b"-" * 500_000 + b"=" * 95
+    tracemalloc.start()
+    hits = items.search(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20
+    assert [(i, e) for i, e in zip(hits.item, hits.edits, strict=True)] == [(0, 4), (1, 0)]
+    assert text[hits.start[0]:hits.end[0]].startswith(b"What") and text[hits.start[0]:hits.end[0]].endswith(b"full.")
