@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrofeed.functions import width_micros
+from hydrofeed.operators.sizing import partitions_for
 
 
 def _series(rows: DataFrame, keys: list[str], order: str, new: Column) -> DataFrame:
@@ -26,8 +27,8 @@ def stuck_periods(measure: DataFrame, threshold="1 hour", fewest: int = 3) -> Da
     value = F.col("calculated_measure")
     readings = measure.where(value.isNotNull()).select(
         "pointconfig_id", F.to_date("measure_datetime").alias("day"), "measure_datetime", F.when(value <= 0, 0.0).otherwise(value).alias("value"))
-    # One shuffle serves all steps within a day.
-    instants = readings.repartition("pointconfig_id", "day").groupBy("pointconfig_id", "day", "measure_datetime").agg(
+    # One shuffle serves all steps within a day; its tasks stay as small however many readings there are.
+    instants = readings.repartition(partitions_for(readings), "pointconfig_id", "day").groupBy("pointconfig_id", "day", "measure_datetime").agg(
         F.min("value").alias("low"), F.max("value").alias("high"))
     # NULL stands for an instant whose readings disagree.
     known = instants.select("pointconfig_id", "day", "measure_datetime", F.when(F.col("low") == F.col("high"), F.col("low")).alias("value"))
