@@ -21,7 +21,6 @@ reader inflate the fragments of one archive in parallel.
 
 from __future__ import annotations
 
-import csv
 import io
 import json
 import uuid
@@ -29,12 +28,13 @@ import zlib
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrofeed.sinks.fragments import (COPY_CHUNK, arrow_schema, header_line, sorted_fragments,
                                        write_fragments)
-from hydrofeed.sinks.storage import ensure_on_executors, filesystem, join_path
+from hydrofeed.sinks.storage import dealt_evenly, ensure_on_executors, filesystem, join_path
 from hydrofeed.sinks.zipformat import FINAL_BLOCK, central_directory, crc32_combine, deflate_fragment, local_header
 
 MANIFEST_SCHEMA = "zip_name string, member_name string, rows long, bytes long"
@@ -136,8 +136,7 @@ def write_archives(df: DataFrame, target: str, zip_name: Column, member_name: Co
             "fragments": [{"path": f.path, "size": f.size, "raw": f.raw} for f in frags]}),))
     manifest = []
     if plans:
-        plan_df = spark.createDataFrame(plans, "plan string")
-        plan_df = plan_df.repartition(min(len(plans), spark.sparkContext.defaultParallelism))
+        plan_df = dealt_evenly(spark, plans, "plan string")
         manifest = plan_df.mapInArrow(_assembler(target, staging), MANIFEST_SCHEMA).collect()
     fs, stage = filesystem(staging)
     if fs.get_file_info(stage).type.name == "Directory":
@@ -203,22 +202,18 @@ def _archive_pieces(target: str) -> list[tuple[str, str, int, int, bool]]:
 
 def _piece_reader(target: str, names: Sequence[str]):
     schema = pa.schema([("path", pa.string()), ("member_name", pa.string())] + [(c, pa.string()) for c in names])
+    fields = [f"f{i}" for i in range(len(names))]  # Arrow's names for columns without a header
+    as_text = csv.ConvertOptions(column_types=dict.fromkeys(fields, pa.string()), include_columns=fields, strings_can_be_null=True, null_values=[""])
+    dialect = csv.ParseOptions(delimiter=";", newlines_in_values=True)
 
-    def emit(rows):
-        return pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
-
-    def lines(rel, member, text, skip_header):
-        reader = csv.reader(text, delimiter=";")
+    def lines(rel, member, stream, skip_header):
         if skip_header:
-            next(reader, None)
-        rows = []
-        for line in reader:
-            rows.append([rel, member] + [v if v != "" else None for v in line])
-            if len(rows) >= 10_000:
-                yield emit(rows)
-                rows = []
-        if rows:
-            yield emit(rows)
+            stream.readline()
+        if not stream.peek(1):
+            return
+        with csv.open_csv(stream, csv.ReadOptions(autogenerate_column_names=True), dialect, as_text) as reader:
+            for batch in reader:
+                yield pa.RecordBatch.from_arrays([pa.repeat(rel, batch.num_rows), pa.repeat(member, batch.num_rows), *batch.columns], schema=schema)
 
     def read(batches):
         import zipfile
@@ -229,13 +224,12 @@ def _piece_reader(target: str, names: Sequence[str]):
                 with fs.open_input_file(join_path(base, rel)) as handle:
                     if offset >= 0:
                         stream = io.BufferedReader(_Inflater(handle, offset, size), COPY_CHUNK)
-                        yield from lines(rel, member, io.TextIOWrapper(stream, encoding="utf-8", newline=""), skip)
+                        yield from lines(rel, member, stream, skip)
                         continue
                     with zipfile.ZipFile(handle) as zf:
                         for name in zf.namelist():
                             with zf.open(name) as f:
-                                text = io.TextIOWrapper(f, encoding="utf-8", newline="")
-                                yield from lines(rel, name, text, True)
+                                yield from lines(rel, name, io.BufferedReader(f, COPY_CHUNK), True)
 
     return read
 
@@ -251,8 +245,7 @@ def read_archives(spark: SparkSession, target: str, columns: Sequence[str]) -> D
     names = list(columns)
     schema = "path string, member_name string, " + ", ".join(f"`{c}` string" for c in names)
     pieces = _archive_pieces(target)
-    listing = spark.createDataFrame(pieces, "path string, member string, offset long, size long, skip boolean")
-    listing = listing.repartition(max(1, min(len(pieces), spark.sparkContext.defaultParallelism)))
+    listing = dealt_evenly(spark, pieces, "path string, member string, offset long, size long, skip boolean")
     return listing.mapInArrow(_piece_reader(target, names), schema)
 
 
@@ -260,8 +253,7 @@ def archive_line_counts(spark: SparkSession, target: str) -> DataFrame:
     """``path, rows``: data lines (header excluded) of every archive under ``target``."""
     ensure_on_executors(spark)
     pieces = _archive_pieces(target)
-    listing = spark.createDataFrame(pieces, "path string, member string, offset long, size long, skip boolean")
-    listing = listing.repartition(max(1, min(len(pieces), spark.sparkContext.defaultParallelism)))
+    listing = dealt_evenly(spark, pieces, "path string, member string, offset long, size long, skip boolean")
     lines = listing.mapInArrow(_piece_reader(target, ["_line"]), "path string, member_name string, _line string")
     counted = lines.groupBy("path").agg(F.count(F.lit(1)).alias("rows"))
     listed = spark.createDataFrame([(p,) for p in list_archives(target)], "path string")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrofeed.sinks.fragments import COPY_CHUNK, arrow_schema, header_line, sorted_fragments, write_fragments
-from hydrofeed.sinks.storage import ensure_on_executors, filesystem, join_path
+from hydrofeed.sinks.storage import dealt_evenly, ensure_on_executors, filesystem, join_path
 
 # Options for reading the delivered files back with Spark's CSV reader.
 CSV_OPTIONS = {
@@ -92,8 +92,7 @@ def write_delimited(df: DataFrame, path: str, keys: Sequence[str] = ("type",),
                           "fragments": [f.path for f in frags]}),) for k, frags in grouped.items()]
     result = []
     if plans:
-        plan_df = spark.createDataFrame(plans, "plan string")
-        plan_df = plan_df.repartition(min(len(plans), spark.sparkContext.defaultParallelism))
+        plan_df = dealt_evenly(spark, plans, "plan string")
         result = plan_df.mapInArrow(_concatenate(path, staging), RESULT_SCHEMA).collect()
     _, stage = filesystem(staging)
     if fs.get_file_info(stage).type.name == "Directory":

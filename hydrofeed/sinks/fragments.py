@@ -2,10 +2,11 @@
 
 A delivery must be one file, yet no task should have to hold or render a
 whole delivery. Rows are range-sorted by delivery key and delivery order, so
-each task holds contiguous slices; it renders each slice as delimited text
+each task holds contiguous slices. Spark renders each row as delimited text
 (the dialect of Python's ``csv`` module: ``;``, CRLF, minimal quoting with
-doubled quotes, NULL as empty, ``yyyy-MM-dd HH:mm:ss`` timestamps) into a
-fragment file, optionally deflated, and reports one small row per fragment.
+doubled quotes, NULL as empty, ``yyyy-MM-dd HH:mm:ss`` timestamps); the task
+writes the text of a slice into a fragment file, optionally deflated, and
+reports one small row per fragment.
 A later step joins the fragments of a delivery in order.
 """
 
@@ -18,11 +19,11 @@ import zlib
 from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import BooleanType, StringType, TimestampNTZType, TimestampType
 
 from hydrofeed.sinks.storage import filesystem, join_path
 from hydrofeed.sinks.zipformat import FragmentWriter
@@ -36,11 +37,21 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return pa.schema([(n, kinds[t]) for n, t in (f.strip().split(" ") for f in ddl.split(","))])
 
 
-def render_rows(frame, columns: Sequence[str]) -> bytes:
-    buf = io.StringIO()
-    frame.to_csv(buf, columns=list(columns), sep=";", header=False, index=False, lineterminator="\r\n",
-                 na_rep="", date_format="%Y-%m-%d %H:%M:%S", quoting=csv.QUOTE_MINIMAL, doublequote=True)
-    return buf.getvalue().encode("utf-8")
+def line_of(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A row's delimited text with its line end, as one expression, so that no row passes through Python by itself."""
+    fields = []
+    for name in columns:
+        kind, text = df.schema[name].dataType, F.col(name).cast("string")
+        if isinstance(kind, (TimestampType, TimestampNTZType)):
+            text = F.substring_index(text, ".", 1)
+        elif isinstance(kind, BooleanType):
+            text = F.initcap(text)
+        elif isinstance(kind, StringType):
+            text = F.when(text.rlike('[;"\\r\\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+        fields.append(F.coalesce(text, F.lit("")))
+    if len(fields) == 1:  # an empty line would be no row
+        fields = [F.when(fields[0] == "", '""').otherwise(fields[0])]
+    return F.concat(F.concat_ws(";", *fields), F.lit("\r\n"))
 
 
 def header_line(names: Sequence[str]) -> bytes:
@@ -65,7 +76,7 @@ class PlainWriter:
         pass
 
 
-def _fragment_writer(staging: str, columns: Sequence[str], compress: bool):
+def _fragment_writer(staging: str, compress: bool):
     def write(batches):
         from pyspark import TaskContext
 
@@ -84,12 +95,11 @@ def _fragment_writer(staging: str, columns: Sequence[str], compress: bool):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            frame = batch.to_pandas(integer_object_nulls=True, date_as_object=True)
-            keys = frame["_key"]
-            cuts = [0, *(np.flatnonzero(keys.to_numpy()[1:] != keys.to_numpy()[:-1]) + 1).tolist(), len(frame)]
-            for lo, hi in zip(cuts, cuts[1:]):
-                piece = frame.iloc[lo:hi]
-                key = piece["_key"].iat[0]
+            runs = pc.run_end_encode(batch.column("_key"))
+            cuts = [0, *runs.run_ends.to_pylist()]
+            # The lines of each delivery in this batch, joined.
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), batch.column("_line").cast(pa.binary())), b"")
+            for key, text, lo, hi in zip(runs.values.to_pylist(), texts, cuts, cuts[1:]):
                 if current is None or current["key"] != key:
                     if current is not None:
                         close(current)
@@ -98,9 +108,9 @@ def _fragment_writer(staging: str, columns: Sequence[str], compress: bool):
                     path = join_path(folder, f"{part:08d}-{attempt}-{uuid.uuid4().hex}.frag")
                     stream = fs.open_output_stream(path)
                     writer = FragmentWriter(stream) if compress else PlainWriter(stream)
-                    current = {"key": key, "member": piece["_member"].iat[0], "path": path, "stream": stream,
+                    current = {"key": key, "member": batch.column("_member")[lo].as_py(), "path": path, "stream": stream,
                                "writer": writer, "rows": 0}
-                current["writer"].write(render_rows(piece, columns))
+                current["writer"].write(text.as_py())
                 current["rows"] += hi - lo
         if current is not None:
             close(current)
@@ -116,10 +126,8 @@ def write_fragments(rows: DataFrame, staging: str, columns: Sequence[str], order
     Returns one small row per fragment; their number is bounded by the number
     of sorted partitions plus the number of deliveries.
     """
-    numbers = {f.name for f in rows.schema.fields if isinstance(f.dataType, FractionalType)}
-    # As text, NaN stays apart from NULL.
-    ordered = rows.orderBy("_key", *order).select(*(F.col(c).cast("string") if c in numbers else c for c in rows.columns))
-    return ordered.mapInArrow(_fragment_writer(staging, columns, compress), FRAGMENT_SCHEMA).collect()
+    ordered = rows.orderBy("_key", *order).select("_key", "_member", line_of(rows, columns).alias("_line"))
+    return ordered.mapInArrow(_fragment_writer(staging, compress), FRAGMENT_SCHEMA).collect()
 
 
 def sorted_fragments(fragments: list) -> dict[str, list]:

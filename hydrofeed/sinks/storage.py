@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OWN_ROOTS: dict[str, str] = {}
 
@@ -60,6 +60,16 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def dealt_evenly(spark: SparkSession, files: list[tuple], schema: str) -> DataFrame:
+    """A small list of work on files as a DataFrame whose tasks get about equal shares of it.
+
+    Several tasks for each core, so that a core that is done early takes another one. Dealing a short list out by
+    ``repartition`` gives some tasks many entries and others none.
+    """
+    shares = max(1, min(len(files), 8 * spark.sparkContext.defaultParallelism))
+    return spark.createDataFrame(spark.sparkContext.parallelize(files, shares), schema)
+
+
 _SHIPPED: set[str] = set()
 
 
