@@ -11,9 +11,10 @@ from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrofeed.operators.sizing import partitions_for
 from hydrofeed.sinks.archives import list_archives
 from hydrofeed.sinks.naming import TELEMETRY_HEADER
-from hydrofeed.sinks.storage import ensure_on_executors, filesystem, join_path, scratch_path
+from hydrofeed.sinks.storage import dealt_evenly, ensure_on_executors, filesystem, join_path, scratch_path
 
 LINES = pa.schema([("path", pa.string()), ("damaged", pa.bool_()), *((c, pa.string()) for c in TELEMETRY_HEADER)])
 
@@ -56,12 +57,15 @@ def restore_sent(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     kept = scratch_path(spark, "restored")
     # Listed by name, since Spark's own file sources pass over empty files, which are damaged archives too.
     names = [(join_path(folder, name),) for name in list_archives(folder)]
-    listed = spark.createDataFrame(names, "path string")
-    listed.repartition(max(1, min(len(names), spark.sparkContext.defaultParallelism))).mapInArrow(_read_sent, "path string, damaged boolean, name string, timestamp string, Value string").write.parquet(kept)
+    dealt_evenly(spark, names, "path string").mapInArrow(_read_sent, "path string, damaged boolean, name string, timestamp string, Value string").write.parquet(kept)
     lines = spark.read.parquet(kept).withColumn("archive", F.element_at(F.split("path", "/"), -1))
     parts = r"^(.+?)-.*_(\d{14})\.zip$"
     sent = lines.where("not damaged").select(
-        F.regexp_extract("archive", parts, 1).alias("type"), "name", F.to_timestamp_ntz("timestamp", F.lit("yyyy-MM-dd HH:mm:ss")).alias("timestamp"),
+        F.regexp_extract("archive", parts, 1).alias("type"), "name", F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
         F.to_timestamp_ntz(F.regexp_extract("archive", parts, 2), F.lit("yyyyMMddHHmmss")).alias("sent_at"), F.col("Value").cast("double").alias("Value"))
-    held = sent.groupBy("type", "name", "timestamp").agg(F.max(F.struct("sent_at", "Value")).alias("last"), F.size(F.collect_set("sent_at")).cast("long").alias("archives"))
-    return held.select("type", "name", "timestamp", "last.Value", "last.sent_at", "archives"), lines.where("damaged").select("archive")
+    # One shuffle serves both steps: what each archive says of a bucket, and the latest of them.
+    dealt = sent.repartition(partitions_for(lines, 2_000_000), "name", "timestamp")
+    said = dealt.groupBy("type", "name", "timestamp", "sent_at").agg(F.max("Value").alias("Value"))
+    held = said.groupBy("type", "name", "timestamp").agg(
+        F.max_by("Value", "sent_at").alias("Value"), F.max("sent_at").alias("sent_at"), F.count("sent_at").alias("archives"))
+    return held, lines.where("damaged").select("archive")
