@@ -5,8 +5,9 @@ Read the other way round, a reading is sent by the runs at the polling
 instants between ``max(received_at, measure_datetime)`` and
 ``measure_datetime + 2h``: at most five. Readings are first summed per point,
 bucket, first and last run; only these sums are expanded to their runs (a bounded
-explode, no join against a run table) and summed again per run. Both steps use the
-same partitioning by point and bucket, so the readings are shuffled once.
+explode, no join against a run table) and summed again per run. All steps, the comparison of
+a bucket's runs included, use the same partitioning by sensor name and bucket, so the readings are
+shuffled once, into as many tasks as keep each one small.
 """
 
 from __future__ import annotations
@@ -56,13 +57,11 @@ def resend_revisions(replayed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.count_if(v.isNull()).alias("_nulls"),
         F.min(v).alias("_lo"), F.max(v).alias("_hi"),
-        F.min(F.struct("run_ts", "Value")).alias("_first"),
-        F.max(F.struct("run_ts", "Value")).alias("_last"))
+        F.min("run_ts").alias("first_run_ts"), F.max("run_ts").alias("last_run_ts"),
+        F.min_by("Value", "run_ts").alias("first_value"), F.max_by("Value", "run_ts").alias("last_value"))
     mixed_null = (F.col("_nulls") > 0) & (F.col("_nulls") < F.col("runs"))
     changed = grouped.where((F.col("runs") >= 2) & (mixed_null | values_differ(F.col("_lo"), F.col("_hi"))))
-    return changed.select("type", "name", "timestamp", "runs",
-                          F.col("_first.run_ts").alias("first_run_ts"), F.col("_last.run_ts").alias("last_run_ts"),
-                          F.col("_first.Value").alias("first_value"), F.col("_last.Value").alias("last_value"))
+    return changed.select("type", "name", "timestamp", "runs", "first_run_ts", "last_run_ts", "first_value", "last_value")
 
 
 def deliveries_against_runs(delivered: DataFrame, replayed: DataFrame, from_ts: TimeLike, to_ts: TimeLike,
