@@ -21,6 +21,7 @@ from hydrofeed.functions import (NETWORKS, add_micros, clamp_negative, grid_floo
                                  values_differ, width_micros)
 from hydrofeed.operators.filters import TimeLike, as_datetime, filter_received_by, filter_time_range
 from hydrofeed.operators.quality import first_run_after
+from hydrofeed.operators.sizing import partitions_for
 from hydrofeed.plans.telemetry import export_targets, label_buckets, targets_fit
 
 
@@ -30,19 +31,20 @@ def replay_runs(measure: DataFrame, points: DataFrame, equipment: DataFrame, reg
     """``run_ts, type, name, timestamp, Value`` for every run with ``from_ts <= run_ts <= to_ts``."""
     start, end, reach, step = as_datetime(from_ts), as_datetime(to_ts), width_micros(lookback), width_micros(every)
     seen = filter_received_by(filter_time_range(measure, start - dt.timedelta(microseconds=reach), end), end)
-    dealt = (seen.select("pointconfig_id", time_bucket("measure_datetime", width).alias("timestamp"), "measure_datetime",
-                         "received_at", clamp_negative("calculated_measure").alias("value"))
-             .repartition("pointconfig_id", "timestamp"))
+    sensor = ("pointconfig_id", "name")
+    dealt = (seen.select("pointconfig_id", sensor_label("pointconfig_id").alias("name"), time_bucket("measure_datetime", width).alias("timestamp"),
+                         "measure_datetime", "received_at", clamp_negative("calculated_measure").alias("value"))
+             .repartition(partitions_for(seen), "name", "timestamp"))
     visible_from = F.greatest("received_at", "measure_datetime", ntz_literal(start))
     visible_to = F.least(add_micros(F.col("measure_datetime"), reach), ntz_literal(end))
-    sums = (dealt.groupBy("pointconfig_id", "timestamp", first_run_after(visible_from, every).alias("first_run"),
+    sums = (dealt.groupBy(*sensor, "timestamp", first_run_after(visible_from, every).alias("first_run"),
                           grid_floor(visible_to, every).alias("last_run"))
             .agg(F.count("value").alias("n"), F.sum("value").alias("total")))
     later = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_run"), F.col("last_run")) / step)
     # A reading that came too late for its last run has no run at all.
     runs = sums.withColumn("k", F.explode(F.when(later >= 0, F.sequence(F.lit(0).cast("long"), later))))
     stats = (runs.withColumn("run_ts", add_micros(F.col("first_run"), F.col("k") * step))
-             .groupBy("pointconfig_id", "timestamp", "run_ts").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+             .groupBy(*sensor, "timestamp", "run_ts").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
     return label_buckets(stats, export_targets(points, equipment, registry), ("run_ts",), targets_fit(registry))
 
 

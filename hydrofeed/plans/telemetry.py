@@ -71,11 +71,12 @@ def feed_rows(readings: DataFrame, targets: DataFrame, width="2 minutes",
 
 def label_buckets(stats: DataFrame, targets: DataFrame, extra_keys: Sequence[str] = (),
                   small: bool | None = None) -> DataFrame:
-    """Feed rows from the ``n`` and ``total`` of each point and ``timestamp``."""
+    """Feed rows from the ``n`` and ``total`` of each point and ``timestamp``; a ``name`` that they have is kept."""
     if small is None:
         small = fits_broadcast(targets)
     rows = stats.join(F.broadcast(targets) if small else targets, "pointconfig_id", "inner")
-    return rows.select(*extra_keys, "type", sensor_label("pointconfig_id").alias("name"), "timestamp",
+    name = F.col("name") if "name" in stats.columns else sensor_label("pointconfig_id").alias("name")
+    return rows.select(*extra_keys, "type", name, "timestamp",
                        mean_of(F.col("total"), F.col("n")).alias("Value"))
 
 
