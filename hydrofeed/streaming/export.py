@@ -124,7 +124,7 @@ def delivered_feed(spark: SparkSession, target: str) -> DataFrame:
     parts = F.regexp_extract(F.col("path"), r"^([^-/]+)-.*_(\d{14})\.zip$", 0)
     return lines.where(parts != "").select(
         F.regexp_extract("path", r"^([^-/]+)-", 1).alias("type"), "name",
-        F.to_timestamp_ntz("timestamp", F.lit("yyyy-MM-dd HH:mm:ss")).alias("timestamp"),
+        F.col("timestamp").cast("timestamp_ntz").alias("timestamp"),
         F.col("Value").cast("double").alias("Value"),
         F.regexp_extract("path", r"_(\d{14})\.zip$", 1).alias("stamp"), F.col("path").alias("zip_name"))
 
@@ -141,8 +141,8 @@ def delivered_batches(spark: SparkSession, target: str) -> DataFrame:
 def latest_delivered(spark: SparkSession, target: str) -> DataFrame:
     """For each (type, name, timestamp) the value of the last delivery holding it."""
     rows = delivered_feed(spark, target)
-    last = rows.groupBy("type", "name", "timestamp").agg(F.max(F.struct("stamp", "Value")).alias("_l"))
-    return last.select("type", "name", "timestamp", F.col("_l.Value").alias("Value"))
+    # No two deliveries of a network share a stamp. As a number it can be compared without sorting the rows.
+    return rows.groupBy("type", "name", "timestamp").agg(F.max_by("Value", F.col("stamp").cast("long")).alias("Value"))
 
 
 def stream_measure_ingest(readings: DataFrame, target: str, checkpoint: str, trigger: dict | None = None):
