@@ -18,9 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hydrofeed.functions import clamp_negative, mean_of, time_bucket, width_micros
 from hydrofeed.operators.joins import equipped_points
+from hydrofeed.operators.sizing import partitions_for
 
 PARTIAL_SCHEMA = ("pointconfig_id bigint, bucket timestamp_ntz, n bigint, total double, last_received timestamp_ntz, "
                   "day date, batch bigint")
+#: Most files into which a batch's partials of one day are dealt.
+FILES_A_DAY = 8
 
 
 def is_punctual(lateness) -> Column:
@@ -47,7 +50,10 @@ def add_partials(batch: DataFrame, batch_id: int, points: DataFrame, equipment:
              .agg(F.count(value).alias("n"), F.sum(value).alias("total"), F.max("received_at").alias("last_received"))
              .join(equipped, "pointconfig_id", "left_semi"))
     dated = stats.withColumns({"day": F.to_date("bucket"), "batch": F.lit(batch_id).cast("long")})
-    (dated.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(store))
+    # A day's partials go to one file, or to a few if the batch is large, so that no task grows with it.
+    tasks = partitions_for(batch, fewest=1)
+    share = F.pmod("pointconfig_id", F.lit(min(tasks, FILES_A_DAY)))
+    (dated.repartition(max(tasks, batch.sparkSession.sparkContext.defaultParallelism), "day", share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(store))
 
 
 def _merged(partials: DataFrame) -> DataFrame:
