@@ -6,8 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrofeed.operators.sizing import partitions_for
 from hydrofeed.sinks.ingest import with_day
-from hydrofeed.sinks.storage import scratch_path
 
 CURRENT_SCHEMA = ("pointconfig_id bigint, measure_datetime timestamp_ntz, calculated_measure double, "
                   "received_at timestamp_ntz, first_received_at timestamp_ntz, day date")
@@ -33,10 +33,10 @@ def merge_current(readings: DataFrame, target: str) -> None:
     except AnalysisException as error:  # the first load makes the table
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    merged = new.groupBy("pointconfig_id", "measure_datetime", "day").agg(
+    # One shuffle serves the merge and the files: ranges hold whole instants of a few days each.
+    dealt = new.repartitionByRange(partitions_for(new), "day", "pointconfig_id", "measure_datetime")
+    merged = dealt.groupBy("day", "pointconfig_id", "measure_datetime").agg(
         F.max(F.struct("received_at", "calculated_measure")).alias("last"), F.min("first_received_at").alias("first_received_at"))
-    # Days can't be overwritten while they are read, so the merged rows are written aside first.
-    aside = scratch_path(spark, "merged")
-    merged.select("pointconfig_id", "measure_datetime", "last.calculated_measure", "last.received_at", "first_received_at", "day").write.parquet(aside)
-    (read_current(spark, aside).repartitionByRange("day", "pointconfig_id", "measure_datetime")
+    # Overwriting single days replaces them only once all new files are written, so they may be read until then.
+    (merged.select("pointconfig_id", "measure_datetime", "last.calculated_measure", "last.received_at", "first_received_at", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target))
