@@ -6,7 +6,7 @@ import datetime as dt
 import random
 
 from hydrofeed.sources import EQUIPMENT_SCHEMA, MEASURE_SCHEMA, POINT_SCHEMA
-from hydrofeed.streaming.outages import station_alarms, update_alarms
+from hydrofeed.streaming.outages import arrival_slices, station_alarms, update_alarms
 
 START, HOUR = dt.datetime(2024, 1, 1), dt.timedelta(hours=1)
 POINTS = [(1, "a", 10), (2, "b", 10), (3, "c", 11), (4, "d", 12), (5, "no station", None), (6, "lost station", 99), (7, "never sent", 13)]
@@ -41,3 +41,10 @@ def test_alarms_after_every_batch(spark, tmp_path):
     assert len(found) > 10 and lasting > 3
     log = spark.read.parquet(f"{store}/alarms").where("back_at is null")
     assert log.count() == log.select("equipment_id", "last_seen").distinct().count()
+
+
+def test_arrivals_of_an_hour_are_two_times(spark):
+    points, equipment = spark.createDataFrame(POINTS, POINT_SCHEMA), spark.createDataFrame(EQUIPMENT, EQUIPMENT_SCHEMA)
+    batch = spark.createDataFrame([(1 + i % 2, START, 1.0, START + dt.timedelta(seconds=i)) for i in range(3000)], MEASURE_SCHEMA)
+    found = arrival_slices(batch, points, equipment, 3_600_000_000).select("equipment_id", "first", "last").collect()
+    assert [tuple(r) for r in found] == [(10, START, START + dt.timedelta(seconds=2999))]
