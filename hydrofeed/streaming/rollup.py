@@ -22,6 +22,7 @@ from hydrofeed.operators.sizing import partitions_for
 
 PARTIAL_SCHEMA = ("pointconfig_id bigint, bucket timestamp_ntz, n bigint, total double, last_received timestamp_ntz, "
                   "day date, batch bigint")
+BUCKET = ("pointconfig_id", "bucket")
 #: Most files into which a batch's partials of one day are dealt.
 FILES_A_DAY = 8
 
@@ -45,19 +46,22 @@ def add_partials(batch: DataFrame, batch_id: int, points: DataFrame, equipment:
     ``lateness`` of their own time. A batch that runs again replaces its own partials.
     """
     equipped = equipped_points(points, equipment).select("pointconfig_id")
-    value = clamp_negative("calculated_measure")
-    stats = (batch.where(is_punctual(lateness)).groupBy("pointconfig_id", time_bucket("measure_datetime", width).alias("bucket"))
-             .agg(F.count(value).alias("n"), F.sum(value).alias("total"), F.max("received_at").alias("last_received"))
+    tasks = partitions_for(batch, fewest=1)
+    shares = max(tasks, batch.sparkSession.sparkContext.defaultParallelism)
+    readings = batch.where(is_punctual(lateness)).select(
+        "pointconfig_id", time_bucket("measure_datetime", width).alias("bucket"), clamp_negative("calculated_measure").alias("value"), "received_at")
+    stats = (readings.repartition(shares, *BUCKET).groupBy(*BUCKET)
+             .agg(F.count("value").alias("n"), F.sum("value").alias("total"), F.max("received_at").alias("last_received"))
              .join(equipped, "pointconfig_id", "left_semi"))
     dated = stats.withColumns({"day": F.to_date("bucket"), "batch": F.lit(batch_id).cast("long")})
     # A day's partials go to one file, or to a few if the batch is large, so that no task grows with it.
-    tasks = partitions_for(batch, fewest=1)
     share = F.pmod("pointconfig_id", F.lit(min(tasks, FILES_A_DAY)))
-    (dated.repartition(max(tasks, batch.sparkSession.sparkContext.defaultParallelism), "day", share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(store))
+    (dated.repartition(shares, "day", share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(store))
 
 
 def _merged(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("pointconfig_id", "bucket").agg(
+    """The statistics of each bucket over its partials, dealt to as many tasks as keep the buckets of one few."""
+    return partials.repartition(partitions_for(partials), *BUCKET).groupBy(*BUCKET).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_received").alias("last_received"))
 
 

@@ -17,7 +17,7 @@ from hydrofeed.sinks.current import merge_current, read_current
 from hydrofeed.sinks.fragments import line_of
 from hydrofeed.sinks.storage import dealt_evenly, filesystem, scratch_path, shared_root
 from hydrofeed.sources import EQUIPMENT_SCHEMA, MEASURE_SCHEMA, POINT_SCHEMA, REGISTRY_SCHEMA
-from hydrofeed.streaming.rollup import add_partials
+from hydrofeed.streaming.rollup import add_partials, current_means
 from tests.test_plans import plan_text
 
 DAY = dt.datetime(2024, 1, 10)
@@ -60,6 +60,13 @@ def test_partials_of_a_day_are_written_by_several_tasks(spark, readings):
     assert len(list(Path(filesystem(store)[1]).glob("day=2024-01-10/batch=0/*.parquet"))) > 1
 
 
+def test_buckets_need_more_tasks_for_more_partials(spark, readings):
+    store = scratch_path(spark, "partials")
+    add_partials(readings, 0, *assets(spark)[:2], store)
+    buckets = current_means(spark, store).count()
+    assert f", {-(-buckets // 10)})" in plan_text(current_means(spark, store))
+
+
 def test_short_lists_are_dealt_evenly(spark):
     sizes = dealt_evenly(spark, [(i,) for i in range(60)], "n int").groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert sizes.max() - sizes.min() <= 1 and dealt_evenly(spark, [], "n int").count() == 0
