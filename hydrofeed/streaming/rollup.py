@@ -59,18 +59,18 @@ def add_partials(batch: DataFrame, batch_id: int, points: DataFrame, equipment:
     (dated.repartition(shares, "day", share).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(store))
 
 
-def _merged(partials: DataFrame) -> DataFrame:
+def _merged(partials: DataFrame, *further: Column) -> DataFrame:
     """The statistics of each bucket over its partials, dealt to as many tasks as keep the buckets of one few."""
     return partials.repartition(partitions_for(partials), *BUCKET).groupBy(*BUCKET).agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_received").alias("last_received"))
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_received").alias("last_received"), *further)
 
 
 def revised_buckets(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
     """``pointconfig_id, bucket, n, total, last_received`` of the buckets that a micro-batch touched, over all batches so far."""
     partials = spark.read.schema(PARTIAL_SCHEMA).parquet(store)
-    touched = partials.where(F.col("batch") == batch_id)
-    days = [r.day for r in touched.select("day").distinct().collect()]
-    return _merged(partials.where(F.col("day").isin(days)).join(touched.select("pointconfig_id", "bucket"), ["pointconfig_id", "bucket"], "left_semi"))
+    own = F.col("batch") == batch_id
+    days = [r.day for r in partials.where(own).select("day").distinct().collect()]
+    return _merged(partials.where(F.col("day").isin(days)), F.bool_or(own).alias("touched")).where("touched").drop("touched")
 
 
 def stream_bucket_avg(readings: DataFrame, points: DataFrame, equipment: DataFrame, store: str, checkpoint: str,

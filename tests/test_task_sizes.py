@@ -17,7 +17,7 @@ from hydrofeed.sinks.current import merge_current, read_current
 from hydrofeed.sinks.fragments import line_of
 from hydrofeed.sinks.storage import dealt_evenly, filesystem, scratch_path, shared_root
 from hydrofeed.sources import EQUIPMENT_SCHEMA, MEASURE_SCHEMA, POINT_SCHEMA, REGISTRY_SCHEMA
-from hydrofeed.streaming.rollup import add_partials, current_means
+from hydrofeed.streaming.rollup import add_partials, current_means, revised_buckets
 from tests.test_plans import plan_text
 
 DAY = dt.datetime(2024, 1, 10)
@@ -67,6 +67,16 @@ def test_buckets_need_more_tasks_for_more_partials(spark, readings):
     assert f", {-(-buckets // 10)})" in plan_text(current_means(spark, store))
 
 
+def test_revised_buckets_are_found_without_a_join(spark, readings):
+    store = scratch_path(spark, "partials")
+    for batch_id, part in enumerate((readings, readings.where("calculated_measure < 100"))):
+        add_partials(part, batch_id, *assets(spark)[:2], store)
+    revised = revised_buckets(spark, store, 1)
+    assert "Join" not in plan_text(revised)
+    minute = F.col("bucket") < F.lit(DAY + dt.timedelta(minutes=100)).cast("timestamp_ntz")
+    assert revised.count() == current_means(spark, store).where(minute).count() > 0
+
+
 def test_short_lists_are_dealt_evenly(spark):
     sizes = dealt_evenly(spark, [(i,) for i in range(60)], "n int").groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert sizes.max() - sizes.min() <= 1 and dealt_evenly(spark, [], "n int").count() == 0
