@@ -9,6 +9,7 @@ Pieces then find their place by their rank among the pieces of the same length.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -25,6 +26,9 @@ from hydrofeed.llm.text import slices, text_bytes, written
 from hydrofeed.llm.tokens import CACHED_UNITS, byte_units, distinct, worker_copy
 
 SEQUENCE_LENGTH = 1024
+#: A unit without white space but for one space before it.
+WORD = re.compile(r" ?\S+")
+WORDS_AT_ONCE = 512
 
 
 class Slots(NamedTuple):
@@ -80,32 +84,59 @@ class UnitEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.clear()
-
-    def clear(self) -> None:
+        a, line, b, all_three = self.encode(["a", "\n", " b", "a\n b"])
+        self.line_break = line[0] if len(line) == 1 and all_three == a + line + b else None
         self.known: dict[str, int] = {}
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids = pa.array([], pa.large_binary())
+
+    def keep(self, units: list[str]) -> None:
+        """Forget all units but these."""
+        units = [u for u in units if u in self.known]
+        self.ids = self.ids.take(pa.array([self.known[u] for u in units], pa.int64()))
+        self.known = dict(zip(units, range(len(units)), strict=True))
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of any texts, and where each text's end."""
+        found = [ids for at in range(0, len(texts), 4096) for ids in self.encode(texts[at:at + 4096])]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+
+    def joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words, and where each word's end. The library is asked once for many words, a line for each.
+
+        A line break between words is a token of its own, which no word contains. Should a special token take it in,
+        the words are encoded one by one.
+        """
+        lines = [np.array(x, np.uint32) for x in self.encode(["\n".join([*words[at:at + WORDS_AT_ONCE], ""]) for at in range(0, len(words), WORDS_AT_ONCE)])]
+        ids = np.concatenate([np.zeros(0, np.uint32), *lines])
+        breaks = np.flatnonzero(ids == self.line_break)
+        if len(breaks) != len(words):
+            return self.apart(words)
+        return np.delete(ids, breaks), breaks - np.arange(len(breaks))
 
     def add(self, units: list[str]) -> None:
         """Encode units that aren't known yet."""
-        found = []
-        for at in range(0, len(units), 4096):
-            found += [x.ids for x in self.tokenizer.encode_batch_fast(units[at:at + 4096], add_special_tokens=False)]
-        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        words, others = [], []
+        for u in units:
+            (words if self.line_break is not None and WORD.fullmatch(u) else others).append(u)
+        added = [binary(ids, ends).cast(pa.large_binary()) for ids, ends in (self.joined(words), self.apart(others))]
+        self.known.update(zip(chain(words, others), range(len(self.known), len(self.known) + len(units)), strict=True))
+        self.ids = pa.concat_arrays([self.ids, *added])
 
     def texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' ids end to end, and where each text's begin (one more entry at the end)."""
-        if len(self.known) > CACHED_UNITS:
-            self.clear()
         units, first = byte_units(*text_bytes(column))
         names, which = distinct(units)
+        if len(self.known) > CACHED_UNITS:
+            self.keep(names)
         self.add([u for u in names if u not in self.known])
-        unit = np.array([self.known[u] for u in names], np.int64)[which]
-        begin = self.starts[unit]
-        before = np.concatenate([[0], np.cumsum(self.starts[unit + 1] - begin)])
-        return self.ids[np.repeat(begin - before[:-1], np.diff(before)) + np.arange(before[-1])], before[first]
+        unit = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[which]
+        found = self.ids.take(pa.array(unit))
+        _, places, data = found.buffers()
+        before = np.frombuffer(places, np.int64)[found.offset:found.offset + len(unit) + 1] // 4
+        return np.frombuffer(data or b"", np.uint32)[before[0]:before[-1]], (before - before[0])[first]
 
 
 def binary(ids: np.ndarray, ends: np.ndarray) -> pa.Array:

@@ -3,8 +3,10 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hydrofeed.llm import packing
 from hydrofeed.llm.packing import pack_documents, plan_packs
 from tests.llm.rows import ODD, documents, prose
 
@@ -44,3 +46,19 @@ def test_plan_gives_each_rank_one_place():
             places.update((sequence + k, offset + j) for k in range(end - first) for j in range(length))
     assert set(places.values()) == {1} and sum(places.values()) == sum(k * v for k, v in histogram.items())
     assert max(offset for _, offset in places) < 100
+
+
+@pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR is not set")
+def test_words_are_encoded_together_and_frequent_ones_kept(monkeypatch):
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = packing.UnitEncoder(f.read())
+    asked, encode = [], encoder.encode
+    monkeypatch.setattr(encoder, "encode", lambda texts: asked.extend(texts) or encode(texts))
+    monkeypatch.setattr(packing, "CACHED_UNITS", 100)
+    # Made up for the test: white space of several kinds, and the vocabulary's special token within a text.
+    odd = ["", None, " ", "a\n\n b", "x<|endoftext|>y <|endoftext|>", "tab\there\r\n", "no break 　wide", "  two  spaces ", "don't (stop)!", "\x1cfile\x85next"]
+    for i in range(3):
+        texts = [*odd, "often " + " ".join(f"w{i}x{k}" for k in range(300))]
+        ids, first = encoder.texts(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == encode([t or "" for t in texts])
+    assert len(asked) < 100 and sum("often" in t for t in asked) == 1
