@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrofeed.operators.sizing import partitions_for
 from hydrofeed.sources.tables import MEASURE_SCHEMA, enforce_schema
 
 LANDED_SCHEMA = ("pointconfig_id bigint, measure_datetime timestamp_ntz, calculated_measure double, "
@@ -20,10 +21,12 @@ def measure_ingest(measure: DataFrame, target: str, load: str) -> None:
     """Write every reading into ``target``, partitioned by ``day`` and, below it, by ``load``.
 
     ``load`` names this delivery of readings; parts of one delivery are named ``<load>.<part>``. Landing the same delivery again replaces
-    its own files; what other loads landed on the same days stays. There is no shuffle:
-    each task writes its own rows of each day, so a hot day is spread over every task.
+    its own files; what other loads landed on the same days stays. A task sorts its rows by day before it writes
+    them, so the readings are dealt out in ranges of bounded size: a hot day is spread over several tasks, and a
+    large load makes few files for each day.
     """
-    landed = with_day(measure).withColumn("load", F.lit(load))
+    ranges = with_day(measure).repartitionByRange(partitions_for(measure, fewest=1), "day", "pointconfig_id", "measure_datetime", "received_at")
+    landed = ranges.withColumn("load", F.lit(load))
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "load").parquet(target))
 

@@ -15,6 +15,7 @@ from hydrofeed.operators.stuck import stuck_periods
 from hydrofeed.plans.replay import replay_runs, resend_revisions
 from hydrofeed.sinks.current import merge_current, read_current
 from hydrofeed.sinks.fragments import line_of
+from hydrofeed.sinks.ingest import measure_ingest, read_landed
 from hydrofeed.sinks.storage import dealt_evenly, filesystem, scratch_path, shared_root
 from hydrofeed.sources import EQUIPMENT_SCHEMA, MEASURE_SCHEMA, POINT_SCHEMA, REGISTRY_SCHEMA
 from hydrofeed.streaming.rollup import add_partials, current_means, revised_buckets
@@ -54,6 +55,14 @@ def test_a_load_is_written_once(spark, readings):
     assert read_current(spark, target).count() == readings.select("pointconfig_id", "measure_datetime").distinct().count()
 
 
+def test_a_task_lands_few_readings(spark, readings):
+    target = scratch_path(spark, "landed")
+    measure_ingest(readings, target, "full")
+    landed = read_landed(spark, target)
+    sizes = landed.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] <= 20 and sizes[1] == 3000 and landed.drop("day").exceptAll(readings).isEmpty()
+
+
 def test_partials_of_a_day_are_written_by_several_tasks(spark, readings):
     store = scratch_path(spark, "partials")
     add_partials(readings, 0, *assets(spark)[:2], store)
