@@ -18,6 +18,7 @@ from hydrofeed.sinks.fragments import line_of
 from hydrofeed.sinks.ingest import measure_ingest, read_landed
 from hydrofeed.sinks.storage import dealt_evenly, filesystem, scratch_path, shared_root
 from hydrofeed.sources import EQUIPMENT_SCHEMA, MEASURE_SCHEMA, POINT_SCHEMA, REGISTRY_SCHEMA
+from hydrofeed.streaming.files import stream_file_ingest
 from hydrofeed.streaming.rollup import add_partials, current_means, revised_buckets
 from tests.test_plans import plan_text
 
@@ -63,6 +64,16 @@ def test_a_task_lands_few_readings(spark, readings):
     assert sizes[0] <= 20 and sizes[1] == 3000 and landed.drop("day").exceptAll(readings).isEmpty()
 
 
+def test_a_task_lands_few_readings_of_large_files(spark, readings):
+    arriving, target, report, checkpoint = (scratch_path(spark, n) for n in ("arriving", "landed", "files", "ckpt"))
+    readings.coalesce(2).write.parquet(arriving)
+    query = stream_file_ingest(spark, arriving, target, report, checkpoint, trigger={"availableNow": True})
+    query.awaitTermination()
+    assert query.exception() is None
+    sizes = read_landed(spark, target).groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] <= 20 and sizes[1] == 3000
+
+
 def test_partials_of_a_day_are_written_by_several_tasks(spark, readings):
     store = scratch_path(spark, "partials")
     add_partials(readings, 0, *assets(spark)[:2], store)
